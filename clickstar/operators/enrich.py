@@ -14,13 +14,14 @@ from clickstar.operators.events import UNKNOWN_TERRITORY, fill_defaults
 from clickstar.operators.joins import broadcast_if_small
 
 
-def territory_codes(dim_territory: DataFrame) -> DataFrame:
-    """(code, territory_id) with one row per lower-cased country code."""
-    return (
+def territory_codes(dim_territory: DataFrame, cache: bool = False) -> DataFrame:
+    """(code, territory_id) with one row per lower-cased country code, ready to broadcast."""
+    codes = (
         dim_territory.filter(F.col("country_code").isNotNull() & (F.col("territory_id") != UNKNOWN_TERRITORY))
         .select(F.lower("country_code").alias("_code"), F.col("territory_id").alias("_territory_id"))
         .dropDuplicates(["_code"])
     )
+    return broadcast_if_small(codes.cache() if cache else codes)
 
 
 def lookup_territory(events: DataFrame, dim_territory: DataFrame, url: str = "current_url") -> DataFrame:
@@ -28,8 +29,9 @@ def lookup_territory(events: DataFrame, dim_territory: DataFrame, url: str = "cu
 
     A left equi-join on the code against the territory dimension, broadcast
     when its size allows (a country list is a few hundred rows).
+    ``dim_territory`` may also be a ready ``territory_codes`` frame.
     """
-    codes = broadcast_if_small(territory_codes(dim_territory))
+    codes = dim_territory if "_code" in dim_territory.columns else territory_codes(dim_territory)
     e = events.withColumn("country_code", url_country_code(F.col(url)))
     joined = e.join(codes, e["country_code"] == codes["_code"], "left")
     return joined.withColumn(

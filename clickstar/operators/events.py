@@ -88,5 +88,9 @@ def encode_documents(docs: DataFrame) -> DataFrame:
     integer, ``option`` as an array of objects and everything else as JSON
     strings.  Non-ASCII text is written as is.
     """
-    body = F.to_json(F.struct(*[F.col(c) for c in EVENT_FIELD_NAMES]), {"ignoreNullFields": "false"})
-    return docs.select("_id", body.alias("json"))
+    return docs.select("_id", document_json().alias("json"))
+
+
+def document_json() -> Column:
+    """The 20 event fields of the current row as one JSON object, nulls explicit."""
+    return F.to_json(F.struct(*[F.col(c) for c in EVENT_FIELD_NAMES]), {"ignoreNullFields": "false"})

@@ -92,19 +92,33 @@ FOREIGN_KEYS = [
 ]
 
 
+def key_set(dim: DataFrame, name: str, cache: bool = False) -> DataFrame:
+    """The distinct keys of dimension ``name`` ready for the key check.
+
+    De-duplicated, so the check never multiplies facts, and broadcast when
+    its size allows; ``cache`` keeps it for repeated checks (micro-batches).
+    """
+    key = dict(FOREIGN_KEYS)[name]
+    keys = dim.select(F.col(key).alias(f"_k_{name}")).dropDuplicates().withColumn(f"_has_{name}", F.lit(True))
+    if cache:
+        keys = keys.cache()
+    return broadcast_if_small(keys)
+
+
 def check_foreign_keys(facts: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
     """Add ``missing``: the dimensions (product, territory, date, os, browser) lacking the key.
 
-    ``dims`` maps each dimension name to a DataFrame holding its key column.
-    Every key set is de-duplicated, so the joins never multiply facts, and is
-    broadcast when its size allows; otherwise the join shuffles.
+    ``dims`` maps each dimension name to its rows, or to a ready ``key_set``.
+    Each check is a left join on one key column; dimensions small enough are
+    broadcast, larger ones shuffle.
     """
     out = facts
     present = {}
     for name, key in FOREIGN_KEYS:
         flag = f"_has_{name}"
-        keys = dims[name].select(F.col(key).alias(f"_k_{name}")).dropDuplicates().withColumn(flag, F.lit(True))
-        keys = broadcast_if_small(keys)
+        keys = dims[name]
+        if flag not in keys.columns:
+            keys = key_set(keys, name)
         out = out.join(keys, out[key] == keys[f"_k_{name}"], "left").drop(f"_k_{name}")
         present[name] = F.col(flag).isNotNull()
     missing = failed_rules(present, [n for n, _ in FOREIGN_KEYS])

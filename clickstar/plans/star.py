@@ -18,10 +18,10 @@ from clickstar.functions.agents import load_rules
 from clickstar.functions.keys import grain_fact_id
 from clickstar.functions.text import parse_int32
 from clickstar.operators.dimensions import dim_date, dim_product, dim_territory, family_members
-from clickstar.operators.enrich import grain_rows
+from clickstar.operators.enrich import grain_rows, territory_codes
 from clickstar.operators.events import decode_events
 from clickstar.operators.facts import legacy_id_column
-from clickstar.operators.quality import CONFORM_RULES, check_foreign_keys, failed_rules, flag_validity
+from clickstar.operators.quality import CONFORM_RULES, check_foreign_keys, failed_rules, flag_validity, key_set
 from clickstar.schemas import FACT_URL_MAX_CHARS, GRAIN, PROJECTED_FIELDS
 from clickstar.sources import read_table
 from clickstar.sources.country_csv import read_country_csv
@@ -39,6 +39,23 @@ class Lookups:
     os_rules: list[tuple[str, str]]
     dim_product: DataFrame
     dim_date: DataFrame
+    territory_keys: DataFrame | None = None
+
+
+def prepared(lookups: Lookups) -> Lookups:
+    """The same lookups with their join sides built, cached and size-checked once.
+
+    Use for repeated loads (micro-batches), so each batch does not rebuild
+    and re-measure the static dimensions.
+    """
+    return Lookups(
+        dim_territory=territory_codes(lookups.dim_territory, cache=True),
+        browser_rules=lookups.browser_rules,
+        os_rules=lookups.os_rules,
+        dim_product=key_set(lookups.dim_product, "product", cache=True),
+        dim_date=key_set(lookups.dim_date, "date", cache=True),
+        territory_keys=key_set(lookups.dim_territory, "territory", cache=True),
+    )
 
 
 def lookups_from_tables(spark: SparkSession, tables_dir: str) -> Lookups:
@@ -46,11 +63,11 @@ def lookups_from_tables(spark: SparkSession, tables_dir: str) -> Lookups:
     countries = read_country_csv(read_table(spark, tables_dir, "territory_csv"))
     rules = read_table(spark, tables_dir, "agent_rules")
     return Lookups(
-        dim_territory=dim_territory(countries).cache(),
+        dim_territory=dim_territory(countries),
         browser_rules=load_rules(rules, "browser"),
         os_rules=load_rules(rules, "os"),
-        dim_product=dim_product(read_table(spark, tables_dir, "product_entries")).cache(),
-        dim_date=dim_date(spark).cache(),
+        dim_product=dim_product(read_table(spark, tables_dir, "product_entries")),
+        dim_date=dim_date(spark),
     )
 
 
@@ -137,7 +154,7 @@ def rejected_conversion(conformed: DataFrame) -> DataFrame:
 def key_dimensions(lookups: Lookups, browsers: DataFrame, oses: DataFrame) -> dict[str, DataFrame]:
     return {
         "product": lookups.dim_product,
-        "territory": lookups.dim_territory,
+        "territory": lookups.territory_keys if lookups.territory_keys is not None else lookups.dim_territory,
         "date": lookups.dim_date,
         "os": oses,
         "browser": browsers,
@@ -183,15 +200,24 @@ def star_batch(
     stored_browsers: DataFrame,
     stored_oses: DataFrame,
     fact_key: str = "grain",
+    decoded: bool = False,
+    persist: bool = True,
 ) -> tuple[BatchResult, list[DataFrame]]:
     """Plan one batch of the star load without writing anything.
 
     Returns the outputs and the DataFrames persisted for reuse, which the
     caller releases after writing.  ``stored_*`` are the members already in
     the warehouse; the key check accepts those plus this batch's members.
+    With ``decoded``, ``messages`` already holds event fields and a
+    ``raw_value``, and is only validated.  Without ``persist`` nothing is
+    cached, for plans that are executed once.
     """
-    flagged = judge(messages).persist(StorageLevel.MEMORY_AND_DISK)
-    rows = valid_grain_rows(flagged, lookups).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def keep(df: DataFrame) -> DataFrame:
+        return df.persist(StorageLevel.MEMORY_AND_DISK) if persist else df
+
+    flagged = keep(flag_validity(messages) if decoded else judge(messages))
+    rows = keep(valid_grain_rows(flagged, lookups))
     browsers = family_members(rows, "browser_id", "browser_name")
     oses = family_members(rows, "os_id", "os_name")
     conformed = conform_events(rows)
@@ -200,7 +226,7 @@ def star_batch(
         stored_browsers.select("browser_id").unionByName(browsers.select("browser_id")),
         stored_oses.select("os_id").unionByName(oses.select("os_id")),
     )
-    checked = check_foreign_keys(accepted_counts(conformed), dims).persist(StorageLevel.MEMORY_AND_DISK)
+    checked = keep(check_foreign_keys(accepted_counts(conformed), dims))
     rejected = rejected_conversion(conformed).unionByName(rejected_keys(checked))
     result = BatchResult(
         quarantine=quarantine_rows(flagged),

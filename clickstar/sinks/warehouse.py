@@ -134,6 +134,11 @@ class Warehouse:
             return rows.drop("batch_id")
         return rows.filter(F.col("batch_id").isin(self._visible_batches())).drop("batch_id")
 
+    def members_before(self, table: str, batch_id: int) -> DataFrame:
+        """Members stored by batches before ``batch_id`` (seeded members included)."""
+        rows = self._read(table, _with_batch(WAREHOUSE_SCHEMAS[table]))
+        return rows.filter(F.col("batch_id") < F.lit(int(batch_id))).drop("batch_id")
+
     def committed_batches(self) -> list[int]:
         """Batches whose writes all completed, in ascending order."""
         return sorted(int(n) for n in fs.list_names(self.spark, self.path("_batches")) if n.lstrip("-").isdigit())
@@ -207,11 +212,7 @@ class Warehouse:
         first in byte order is kept.
         """
         id_col, name_col = MEMBER_COLUMNS[table]
-        earlier = (
-            self._read(table, _with_batch(WAREHOUSE_SCHEMAS[table]))
-            .filter(F.col("batch_id") < F.lit(int(batch_id)))
-            .select(id_col)
-        )
+        earlier = self.members_before(table, batch_id).select(id_col)
         new = (
             members.select(F.col(id_col).cast("int").alias(id_col), name_col)
             .join(earlier, id_col, "left_anti")
@@ -247,6 +248,14 @@ class Warehouse:
         )
         rows.write.mode("overwrite").parquet(f"{self.path('stream_offsets')}/batch_id={int(batch_id)}")
 
+    def import_offsets(self, checkpoint: DataFrame) -> None:
+        """Adopt an offsets log in checkpoint-table form (batch_id, topic, topic_partition, end_offset, committed)."""
+        checkpoint.select("batch_id", "topic", "topic_partition", "end_offset", "committed").write.mode(
+            "overwrite"
+        ).partitionBy("batch_id").parquet(self.path("stream_offsets"))
+        for (b,) in checkpoint.filter(F.col("committed")).select("batch_id").distinct().toLocalIterator():
+            self.commit_batch(b)
+
     def commit_batch(self, batch_id: int) -> None:
         """Mark a batch as fully written; readers ignore batches without the mark."""
         fs.write_text(self.spark, f"{self.path('_batches')}/{int(batch_id)}", "")
