@@ -26,6 +26,7 @@ from clickstar.sources import topic as topic_source
 from clickstar.streaming import aggregates
 from clickstar.streaming.load import (
     load_batch,
+    load_batches,
     run_to_end,
     start_star_stream,
     stream_table,
@@ -136,8 +137,7 @@ def load_committed(spark: SparkSession, tables_dir: str, name: str) -> tuple[War
     wh = new_warehouse(spark, tables_dir, name)
     lookups = _lookups(spark, tables_dir, wh)
     tagged, ids = committed_batches(spark, tables_dir)
-    for b in ids:
-        load_batch(wh, tagged.filter(F.col("batch_id") == b).drop("batch_id"), b, lookups)
+    load_batches(wh, tagged, ids, lookups)
     return wh, ids, tagged
 
 
@@ -165,15 +165,24 @@ def replay_committed_batch(spark: SparkSession, tables_dir: str, replay_batch: i
 
 
 def append_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantine every invalid message, batch by batch, replaying one batch; read back."""
+    """Quarantine every invalid message, batch by batch, replaying one batch; read back.
+
+    Batches are the checkpoint's committed ranges plus one batch for the
+    messages after them; all are written in one pass, then the first batch
+    is written again as a replay would.
+    """
     wh = new_warehouse(spark, tables_dir, "append_quarantine")
     tagged, ids = committed_batches(spark, tables_dir)
     msgs = star.source_messages(spark, tables_dir)
     rest_id = (max(ids) + 1) if ids else 0
-    rest = msgs.join(tagged.select(*star.MESSAGE_KEY), star.MESSAGE_KEY, "left_anti")
-    batches = [(b, tagged.filter(F.col("batch_id") == b).drop("batch_id")) for b in ids] + [(rest_id, rest)]
-    for b, part in [*batches, batches[0]]:
-        wh.append_quarantine(star.quarantine_rows(star.judge(part)), b)
+    rest = msgs.join(tagged.select(*star.MESSAGE_KEY), star.MESSAGE_KEY, "left_anti").withColumn(
+        "batch_id", F.lit(rest_id).cast("long")
+    )
+    all_batches = tagged.unionByName(rest)
+    wh.append_quarantine(star.quarantine_rows(star.judge(all_batches)))
+    replay = all_batches.filter(F.col("batch_id") == min([*ids, rest_id]))
+    wh.append_quarantine(star.quarantine_rows(star.judge(replay)))
+    for b in [*ids, rest_id]:
         wh.commit_batch(b)
     return wh.read("invalid_table")
 

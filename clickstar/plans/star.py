@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from clickstar.functions.agents import load_rules
 from clickstar.functions.keys import grain_fact_id
 from clickstar.functions.text import parse_int32
-from clickstar.operators.dimensions import dim_date, dim_product, dim_territory, family_members
+from clickstar.operators.dimensions import dim_date, dim_product, dim_territory
 from clickstar.operators.enrich import grain_rows, territory_codes
 from clickstar.operators.events import decode_events
 from clickstar.operators.facts import legacy_id_column
@@ -28,6 +28,7 @@ from clickstar.sources.country_csv import read_country_csv
 from clickstar.sources.topic import messages_of
 
 MESSAGE_KEY = ["topic_partition", "msg_offset"]
+BATCH = "batch_id"
 
 
 @dataclass
@@ -85,9 +86,16 @@ def valid_events(messages: DataFrame) -> DataFrame:
     return judge(messages).filter(F.col("valid"))
 
 
+def batch_columns(df: DataFrame) -> list[str]:
+    """["batch_id"] when rows carry the batch they belong to, else []."""
+    return [BATCH] if BATCH in df.columns else []
+
+
 def quarantine_rows(flagged: DataFrame) -> DataFrame:
     """Invalid events as stored in quarantine: projected fields, raw value, reasons."""
-    return flagged.filter(~F.col("valid")).select(*PROJECTED_FIELDS, "raw_value", "reasons")
+    return flagged.filter(~F.col("valid")).select(
+        *batch_columns(flagged), *PROJECTED_FIELDS, "raw_value", "reasons"
+    )
 
 
 def valid_grain_rows(flagged: DataFrame, lookups: Lookups) -> DataFrame:
@@ -120,7 +128,7 @@ def conform_events(rows: DataFrame) -> DataFrame:
 def accepted_counts(conformed: DataFrame) -> DataFrame:
     """Views per stored-type grain among events that converted."""
     ok = conformed.filter(F.size("reasons") == 0)
-    return ok.groupBy(*GRAIN).agg(F.count(F.lit(1)).cast("long").alias("total_view"))
+    return ok.groupBy(*batch_columns(conformed), *GRAIN).agg(F.count(F.lit(1)).cast("long").alias("total_view"))
 
 
 REJECTED_COLUMNS = [
@@ -141,8 +149,10 @@ def rejected_conversion(conformed: DataFrame) -> DataFrame:
     """Fact rows refused at conversion, with their raw id text and reasons."""
     bad = conformed.filter(F.size("reasons") > 0)
     raw_grain = ["raw_product_id", "territory_id", "date_id", "os_id", "browser_id", "current_url", "referrer_url", "raw_store_id"]
-    counted = bad.groupBy(*raw_grain, "reasons").agg(F.count(F.lit(1)).cast("long").alias("total_view"))
+    by = batch_columns(conformed)
+    counted = bad.groupBy(*by, *raw_grain, "reasons").agg(F.count(F.lit(1)).cast("long").alias("total_view"))
     return counted.select(
+        *by,
         F.col("raw_product_id").alias("product_id"),
         *raw_grain[1:-1],
         F.col("raw_store_id").alias("store_id"),
@@ -165,6 +175,7 @@ def rejected_keys(checked: DataFrame) -> DataFrame:
     """Fact rows refused by the key check; reasons are the missing names prefixed 'unknown_'."""
     bad = checked.filter(F.size("missing") > 0)
     return bad.select(
+        *batch_columns(checked),
         F.col("product_id").cast("string").alias("product_id"),
         "territory_id",
         "date_id",
@@ -182,7 +193,7 @@ def accepted_facts(checked: DataFrame, fact_key: str = "grain") -> DataFrame:
     """Fact rows that passed every check, with their id (full-grain or legacy)."""
     ok = checked.filter(F.size("missing") == 0)
     fid = grain_fact_id(GRAIN) if fact_key == "grain" else legacy_id_column()
-    return ok.select(fid.alias("id"), *GRAIN, "total_view")
+    return ok.select(*batch_columns(checked), fid.alias("id"), *GRAIN, "total_view")
 
 
 @dataclass
@@ -206,7 +217,9 @@ def star_batch(
     """Plan one batch of the star load without writing anything.
 
     Returns the outputs and the DataFrames persisted for reuse, which the
-    caller releases after writing.  ``stored_*`` are the members already in
+    caller releases after writing.  When ``messages`` carry a ``batch_id``
+    column, several batches are planned at once and every output carries
+    the batch its rows belong to.  ``stored_*`` are the members already in
     the warehouse; the key check accepts those plus this batch's members.
     With ``decoded``, ``messages`` already holds event fields and a
     ``raw_value``, and is only validated.  Without ``persist`` nothing is
@@ -218,8 +231,9 @@ def star_batch(
 
     flagged = keep(flag_validity(messages) if decoded else judge(messages))
     rows = keep(valid_grain_rows(flagged, lookups))
-    browsers = family_members(rows, "browser_id", "browser_name")
-    oses = family_members(rows, "os_id", "os_name")
+    by = batch_columns(rows)
+    browsers = rows.select(*by, F.col("browser_id").cast("int"), "browser_name").distinct()
+    oses = rows.select(*by, F.col("os_id").cast("int"), "os_name").distinct()
     conformed = conform_events(rows)
     dims = key_dimensions(
         lookups,

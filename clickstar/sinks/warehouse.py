@@ -104,7 +104,13 @@ class Warehouse:
         for name in STATIC_TABLES:
             empty = self.spark.createDataFrame([], WAREHOUSE_SCHEMAS[name])
             empty.write.mode("ignore").parquet(self.path(name))
-        for name in [*BATCH_TABLES, "fact_view/delta", "fact_view/snapshot", "stream_offsets", "_batches"]:
+        batch_tables = {**{t: WAREHOUSE_SCHEMAS[t] for t in BATCH_TABLES}, "fact_view/delta": WAREHOUSE_SCHEMAS["fact_view"], "stream_offsets": OFFSETS_SCHEMA}
+        for name, schema in batch_tables.items():
+            # An empty seed partition fixes the partitioned layout from the start,
+            # so readers created before the first batch see batch_id as a partition.
+            empty = self.spark.createDataFrame([], schema)
+            empty.write.mode("ignore").parquet(f"{self.path(name)}/batch_id={SEED_BATCH}")
+        for name in ["fact_view/snapshot", "_batches"]:
             fs.mkdirs(self.spark, self.path(name))
         fs.write_text(self.spark, f"{self.base}/_READY", "")
         return self
@@ -187,11 +193,27 @@ class Warehouse:
 
     # ------------------------------------------------------------ writing
 
-    def _write_batch(self, table: str, rows: DataFrame, batch_id: int) -> None:
+    def _write_batches(self, table: str, rows: DataFrame) -> None:
+        """Write rows that carry ``batch_id`` into their batch partitions.
+
+        Dynamic partition overwrite replaces exactly the partitions of the
+        batches present, so a replay rewrites its own output and leaves every
+        other batch alone; many batches load in one job.
+        """
         schema = WAREHOUSE_SCHEMAS.get(table)
-        if schema is not None:
-            rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        rows.write.mode("overwrite").parquet(f"{self.path(table)}/batch_id={int(batch_id)}")
+        cols = [F.col(f.name).cast(f.dataType) for f in schema.fields] if schema is not None else [
+            F.col(c) for c in rows.columns if c != "batch_id"
+        ]
+        (
+            rows.select(*cols, F.col("batch_id").cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(self.path(table))
+        )
+
+    def _write_batch(self, table: str, rows: DataFrame, batch_id: int) -> None:
+        self._write_batches(table, rows.withColumn("batch_id", F.lit(int(batch_id))))
 
     def load_dimension(self, table: str, rows: DataFrame) -> None:
         """Add the rows of a static dimension whose key is not stored yet.
@@ -204,22 +226,30 @@ class Warehouse:
         new = typed.join(self.read(table).select(key), key, "left_anti")
         new.write.mode("append").parquet(self.path(table))
 
-    def insert_members(self, table: str, members: DataFrame, batch_id: int) -> None:
+    def insert_members(self, table: str, members: DataFrame, batch_id: int | None = None) -> None:
         """Store members (id, name) whose id is not held by an earlier batch.
 
-        Only earlier batches are compared, so a replayed batch writes the same
-        members again instead of losing them.  Two new names with one id: the
-        first in byte order is kept.
+        ``members`` carries ``batch_id``, or all belong to ``batch_id``.
+        Only batches before the first one loaded are compared, so a replayed
+        batch writes the same members again instead of losing them.  A new
+        id goes to the first batch that has it; two new names with one id:
+        the first in byte order is kept.
         """
         id_col, name_col = MEMBER_COLUMNS[table]
-        earlier = self.members_before(table, batch_id).select(id_col)
-        new = (
-            members.select(F.col(id_col).cast("int").alias(id_col), name_col)
-            .join(earlier, id_col, "left_anti")
-            .groupBy(id_col)
-            .agg(F.min(name_col).alias(name_col))
+        if batch_id is not None:
+            members = members.withColumn("batch_id", F.lit(int(batch_id)))
+        first = members.agg(F.min("batch_id")).first()[0]
+        if first is None:
+            return
+        earlier = self.members_before(table, first).select(id_col)
+        cand = members.select("batch_id", F.col(id_col).cast("int").alias(id_col), name_col).join(
+            earlier, id_col, "left_anti"
+        )
+        firsts = cand.groupBy(id_col).agg(F.min("batch_id").alias("batch_id"))
+        new = cand.join(firsts, [id_col, "batch_id"], "inner").groupBy("batch_id", id_col).agg(
+            F.min(name_col).alias(name_col)
         )
-        self._write_batch(table, new, batch_id)
+        self._write_batches(table, new)
 
     def seed_members(self, table: str, members: DataFrame) -> None:
         """Store members found in an existing warehouse (written as batch -1)."""
@@ -232,27 +262,42 @@ class Warehouse:
             f"{self.path('fact_view/snapshot')}/covers={SEED_BATCH}"
         )
 
-    def append_quarantine(self, rows: DataFrame, batch_id: int) -> None:
-        self._write_batch("invalid_table", rows, batch_id)
+    def _batched(self, rows: DataFrame, batch_id: int | None) -> DataFrame:
+        return rows if batch_id is None else rows.withColumn("batch_id", F.lit(int(batch_id)))
+
+    def append_quarantine(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Store invalid events of one batch (or of the batches named in ``batch_id``)."""
+        self._write_batches("invalid_table", self._batched(rows, batch_id))
 
-    def append_rejected(self, rows: DataFrame, batch_id: int) -> None:
-        self._write_batch("rejected_facts", rows, batch_id)
+    def append_rejected(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        self._write_batches("rejected_facts", self._batched(rows, batch_id))
 
-    def write_fact_delta(self, facts: DataFrame, batch_id: int) -> None:
-        self._write_batch("fact_view/delta", facts.select(*FACT_COLUMNS), batch_id)
+    def write_fact_delta(self, facts: DataFrame, batch_id: int | None = None) -> None:
+        rows = self._batched(facts, batch_id)
+        schema = WAREHOUSE_SCHEMAS["fact_view"]
+        (
+            rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields], F.col("batch_id").cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(self.path("fact_view/delta"))
+        )
 
-    def record_offsets(self, offsets: DataFrame, batch_id: int) -> None:
-        """Record the end offset per partition read by a batch (topic, topic_partition, end_offset)."""
-        rows = offsets.select(
-            "topic", "topic_partition", F.col("end_offset").cast("long"), F.lit(True).alias("committed")
+    def record_offsets(self, offsets: DataFrame, batch_id: int | None = None) -> None:
+        """Record the end offset per partition read by each batch (topic, topic_partition, end_offset)."""
+        rows = self._batched(offsets, batch_id).select(
+            "topic", "topic_partition", F.col("end_offset").cast("long"), F.lit(True).alias("committed"), "batch_id"
+        )
+        (
+            rows.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(self.path("stream_offsets"))
         )
-        rows.write.mode("overwrite").parquet(f"{self.path('stream_offsets')}/batch_id={int(batch_id)}")
 
     def import_offsets(self, checkpoint: DataFrame) -> None:
         """Adopt an offsets log in checkpoint-table form (batch_id, topic, topic_partition, end_offset, committed)."""
-        checkpoint.select("batch_id", "topic", "topic_partition", "end_offset", "committed").write.mode(
-            "overwrite"
-        ).partitionBy("batch_id").parquet(self.path("stream_offsets"))
+        self.record_offsets(checkpoint.select("batch_id", "topic", "topic_partition", "end_offset"))
         for (b,) in checkpoint.filter(F.col("committed")).select("batch_id").distinct().toLocalIterator():
             self.commit_batch(b)
 

@@ -35,42 +35,55 @@ def warehouse_lookups(wh: Warehouse, browser_rules, os_rules) -> Lookups:
 
 
 def batch_end_offsets(messages: DataFrame) -> DataFrame:
-    """First offset not yet read, per topic partition of a batch."""
-    return messages.groupBy("topic", "topic_partition").agg((F.max("msg_offset") + 1).alias("end_offset"))
+    """First offset not yet read, per batch and topic partition."""
+    return messages.groupBy("batch_id", "topic", "topic_partition").agg(
+        (F.max("msg_offset") + 1).alias("end_offset")
+    )
 
 
-def load_batch(
-    wh: Warehouse, messages: DataFrame, batch_id: int, lookups: Lookups, decoded: bool = False
+def load_batches(
+    wh: Warehouse, messages: DataFrame, batch_ids: list[int], lookups: Lookups, decoded: bool = False
 ) -> None:
-    """Load one batch of raw messages into the warehouse under ``batch_id``.
+    """Load raw messages tagged with ``batch_id`` into the warehouse, all batches in one pass.
 
     Order: quarantine, members (before facts), rejected facts, fact counts,
-    offsets, then the completion mark.  Replaying the same id rewrites the
-    same partitions with the same rows.  ``decoded`` input already holds
-    event fields (as a document export does).
+    offsets, then a completion mark per batch.  Replaying batches rewrites
+    exactly their partitions with the same rows.  ``decoded`` input already
+    holds event fields (as a document export does).
     """
+    if not batch_ids:
+        return
+    first = min(batch_ids)
     result, held = star_batch(
         messages,
         lookups,
-        wh.members_before("dim_browser", batch_id),
-        wh.members_before("dim_os", batch_id),
+        wh.members_before("dim_browser", first),
+        wh.members_before("dim_os", first),
         wh.fact_key,
         decoded=decoded,
     )
     try:
-        wh.append_quarantine(result.quarantine, batch_id)
-        wh.insert_members("dim_browser", result.browsers, batch_id)
-        wh.insert_members("dim_os", result.oses, batch_id)
-        wh.append_rejected(result.rejected, batch_id)
-        wh.write_fact_delta(result.facts, batch_id)
+        wh.append_quarantine(result.quarantine)
+        wh.insert_members("dim_browser", result.browsers)
+        wh.insert_members("dim_os", result.oses)
+        wh.append_rejected(result.rejected)
+        wh.write_fact_delta(result.facts)
         if "msg_offset" in held[0].columns:
-            wh.record_offsets(batch_end_offsets(held[0]), batch_id)
-        wh.commit_batch(batch_id)
+            wh.record_offsets(batch_end_offsets(held[0]))
+        for b in sorted(batch_ids):
+            wh.commit_batch(b)
     finally:
         for df in held:
             df.unpersist()
 
 
+def load_batch(
+    wh: Warehouse, messages: DataFrame, batch_id: int, lookups: Lookups, decoded: bool = False
+) -> None:
+    """Load one batch of raw messages under ``batch_id`` (the body of ``foreachBatch``)."""
+    load_batches(wh, messages.withColumn("batch_id", F.lit(int(batch_id)).cast("long")), [batch_id], lookups, decoded)
+
+
 def start_star_stream(
     wh: Warehouse,
     stream: DataFrame,
