@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from clickstar.functions.calendar import calendar_columns
 from clickstar.functions.keys import hour_key, surrogate_key
@@ -48,6 +49,7 @@ def dim_territory(countries: DataFrame) -> DataFrame:
     ``countries`` holds the rows of the country file.  Each alias of
     ``TERRITORY_ALIASES`` absent from the file is added with the other
     columns of its source country, and the unknown member -1 is added.
+    An alias whose key the file already has is not added.
     """
     base = countries.select(
         surrogate_key(F.lower("alpha_2")).alias("territory_id"),
@@ -58,19 +60,24 @@ def dim_territory(countries: DataFrame) -> DataFrame:
         "sub_region",
         "intermediate_region",
     )
-    out = base
+    cols = ["country_code", "country_name", "iso_3166_2", "region", "sub_region", "intermediate_region"]
+    rows = base.withColumn("_alias", F.lit(False))
     for alias, source in TERRITORY_ALIASES:
-        copied = base.filter(F.col("country_code") == F.lit(source)).limit(1).select(
+        copied = base.filter(F.col("country_code") == F.lit(source)).select(
             surrogate_key(F.lit(alias.lower())).alias("territory_id"),
             F.lit(alias).alias("country_code"),
-            "country_name",
-            "iso_3166_2",
-            "region",
-            "sub_region",
-            "intermediate_region",
+            *cols[1:],
+            F.lit(True).alias("_alias"),
         )
-        present = base.filter(F.lower("country_code") == F.lit(alias.lower())).select("territory_id")
-        out = out.unionByName(copied.join(present, "territory_id", "left_anti"))
+        rows = rows.unionByName(copied)
+    # An alias is dropped when the file already has its key; file rows stay
+    # as they are, so key collisions among them remain visible.
+    has_file = F.max((~F.col("_alias")).cast("int")).over(Window.partitionBy("territory_id"))
+    out = (
+        rows.withColumn("_has_file", has_file)
+        .filter(~F.col("_alias") | (F.col("_has_file") == 0))
+        .select("territory_id", *cols)
+    )
     schema = WAREHOUSE_SCHEMAS["dim_territory"]
     unknown = base.sparkSession.createDataFrame(
         [(UNKNOWN_TERRITORY, None, UNKNOWN_TERRITORY_NAME, None, None, None, None)], schema

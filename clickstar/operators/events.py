@@ -37,12 +37,15 @@ def decode_events(messages: DataFrame, value: str = "value", raw_value: str = "r
     empty or non-object value gives all fields null.  The other input columns
     are kept and the value is kept unchanged as ``raw_value``.
 
-    Only the fields later steps use are parsed: Catalyst prunes the JSON
-    schema to them.
+    The value is parsed once per message: the parse is produced by a
+    one-element ``inline`` generator, so filters on event fields stay above
+    it instead of being inlined into one parse per referenced field.
     """
     parsed = F.from_json(utf8_text(F.col(value)), JSON_EVENT_SCHEMA)
     keep = [c for c in messages.columns if c != value]
-    staged = messages.select(*keep, parsed.alias("_event"), F.col(value).alias(raw_value))
+    staged = messages.select(
+        *keep, F.inline(F.array(F.struct(parsed.alias("_event"), F.col(value).alias(raw_value))))
+    )
     fields = []
     for name in EVENT_FIELD_NAMES:
         c = F.col("_event")[name]
