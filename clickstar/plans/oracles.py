@@ -1,3 +1,296 @@
-"""Reference SQL (DuckDB dialect) for queries whose result plain SQL can state."""
+"""Reference SQL (DuckDB dialect) for the queries whose result plain SQL can state.
 
-ORACLE_SQL: dict[str, str] = {}
+Each constant computes what the job of the same name returns, from the input
+tables registered as views under their names.  They are independent
+restatements used to check the Spark jobs, not part of the data path.
+Queries that need Spark's 32-bit string hash, approximate sketches or a
+warehouse load have no entry here.
+"""
+
+from __future__ import annotations
+
+# Messages of the source topic decoded field by field, judged by the three rules.
+DECODED_MESSAGES = r"""
+m AS (
+    SELECT topic_partition, msg_offset, msg_time, value, try(decode(value)) AS txt
+    FROM topic_messages WHERE topic = 'spark'
+),
+j AS (
+    SELECT *, CASE WHEN try(json_valid(txt)) AND json_type(txt) = 'OBJECT' THEN txt END AS obj FROM m
+),
+d AS (
+    SELECT topic_partition, msg_offset, msg_time, value AS raw_value,
+        obj ->> '$._id' AS _id,
+        CASE WHEN json_type(obj, '$.time_stamp') IN ('BIGINT', 'UBIGINT')
+             THEN try_cast(obj ->> '$.time_stamp' AS BIGINT) END AS time_stamp,
+        obj ->> '$.ip' AS ip,
+        obj ->> '$.user_agent' AS user_agent,
+        obj ->> '$.device_id' AS device_id,
+        obj ->> '$.store_id' AS store_id,
+        CASE WHEN regexp_full_match(obj ->> '$.local_time',
+                 '[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?')
+             THEN try_cast(replace(obj ->> '$.local_time', 'T', ' ') AS TIMESTAMP) END AS local_time,
+        obj ->> '$.current_url' AS current_url,
+        obj ->> '$.referrer_url' AS referrer_url,
+        obj ->> '$.collection' AS collection,
+        obj ->> '$.product_id' AS product_id,
+        CASE WHEN json_type(obj, '$.option') = 'ARRAY' THEN try(from_json(obj -> '$.option',
+             '[{"option_label":"VARCHAR","option_id":"VARCHAR","value_label":"VARCHAR","value_id":"VARCHAR"}]'))
+             END AS option
+    FROM j
+),
+f AS (
+    SELECT *, list_filter([
+            CASE WHEN product_id IS NULL THEN 'product_id' END,
+            CASE WHEN local_time IS NULL OR local_time <> date_trunc('second', local_time) THEN 'local_time' END,
+            CASE WHEN NOT coalesce(regexp_full_match(ip, '[0-9]{1,3}(\.[0-9]{1,3}){3}'), false) THEN 'ip' END
+        ], lambda x: x IS NOT NULL) AS reasons
+    FROM d
+),
+v AS (SELECT *, len(reasons) = 0 AS valid FROM f)
+"""
+
+
+def _with(body: str) -> str:
+    return "WITH " + DECODED_MESSAGES.strip() + "\n" + body.strip()
+
+
+FLAG_VALIDITY_SQL = _with("SELECT topic_partition, msg_offset, valid, reasons FROM v")
+
+SPLIT_VALID_INVALID_SQL = _with(
+    "SELECT topic_partition, msg_offset, CASE WHEN valid THEN 'valid' ELSE 'invalid' END AS route FROM v"
+)
+
+PROJECT_EVENTS_SQL = _with(
+    """
+    SELECT topic_partition, msg_offset, time_stamp, ip, user_agent, store_id, local_time,
+           current_url, referrer_url, product_id
+    FROM v
+    """
+)
+
+QUARANTINE_REASON_SUMMARY_SQL = _with(
+    """
+    SELECT array_to_string(reasons, '+') AS reasons, count(*) AS events,
+           count(*) FILTER (WHERE obj IS NULL) AS undecodable
+    FROM v JOIN j USING (topic_partition, msg_offset)
+    WHERE NOT valid GROUP BY 1
+    """
+)
+
+INVALID_IP_SOURCES_SQL = _with(
+    r"""
+    SELECT CASE WHEN ip IS NULL THEN 'null'
+                WHEN contains(ip, ':') THEN 'ipv6'
+                WHEN ip <> regexp_replace(ip, '^\s+|\s+$', '', 'g') THEN 'padded'
+                WHEN len(string_split(ip, '.')) <> 4 THEN 'groups_' || len(string_split(ip, '.'))
+                ELSE 'other' END AS ip_shape,
+           count(*) AS events
+    FROM v WHERE list_contains(reasons, 'ip') GROUP BY 1
+    """
+)
+
+LATE_EVENT_PROFILE_SQL = _with(
+    """
+    SELECT CASE WHEN lateness IS NULL THEN 'unknown'
+                WHEN lateness < -60 THEN 'ahead'
+                WHEN lateness < 60 THEN 'on_time'
+                WHEN lateness < 3600 THEN 'minutes'
+                WHEN lateness < 86400 THEN 'hours'
+                WHEN lateness < 604800 THEN 'days'
+                ELSE 'weeks' END AS band,
+           count(*) AS events
+    FROM (SELECT floor(epoch_us(msg_time) / 1000000)::BIGINT - time_stamp AS lateness FROM v WHERE valid)
+    GROUP BY 1
+    """
+)
+
+EVENTS_BY_COLLECTION_SQL = _with(
+    """
+    SELECT collection, count(*) AS events, count(*) / sum(count(*)) OVER () AS share
+    FROM v WHERE valid GROUP BY collection
+    """
+)
+
+HOUR_KEY_SQL = _with(
+    "SELECT topic_partition, msg_offset, strftime(local_time, '%H%d%m%Y')::BIGINT AS date_id FROM v WHERE valid"
+)
+
+CALENDAR_ATTRIBUTES_SQL = _with(
+    """
+    SELECT topic_partition, msg_offset, local_time::DATE AS full_date, dayname(local_time) AS day_of_week,
+           strftime(local_time, '%a') AS day_of_week_short, day(local_time) AS day_of_month,
+           month(local_time) AS month, year(local_time) AS year, hour(local_time) AS hour
+    FROM v WHERE valid
+    """
+)
+
+URL_COUNTRY_CODE_SQL = _with(
+    """
+    SELECT url,
+           CASE WHEN len(string_split(url, '/')) >= 3
+                THEN string_split(lower(regexp_extract(string_split(url, '/')[3], '^[^:?#]*')), '.')[-1] END
+           AS country_code
+    FROM (SELECT DISTINCT current_url AS url FROM d WHERE current_url IS NOT NULL)
+    """
+)
+
+OPTION_VALUE_USAGE_SQL = _with(
+    """
+    SELECT option_label, value_label, sum(n) AS uses, count(*) AS events
+    FROM (
+        SELECT topic_partition, msg_offset, o.option_label, o.value_label, count(*) AS n
+        FROM (SELECT topic_partition, msg_offset, unnest(option) AS o FROM v WHERE valid AND option IS NOT NULL)
+        GROUP BY ALL
+    )
+    GROUP BY option_label, value_label
+    """
+)
+
+REPEATED_MESSAGE_REPORT_SQL = """
+SELECT min_by(topic_partition, (topic_partition, msg_offset)) AS first_partition,
+       min_by(msg_offset, (topic_partition, msg_offset)) AS first_offset,
+       count(*) AS copies,
+       floor((epoch_us(max(msg_time)) - epoch_us(min(msg_time))) / 1000000)::BIGINT AS spread_seconds
+FROM topic_messages WHERE topic = 'spark' AND value IS NOT NULL
+GROUP BY value HAVING count(*) > 1
+"""
+
+READ_TOPIC_BATCH_SQL = """
+WITH r AS (
+    SELECT topic_partition,
+           max_by(end_offset, batch_id) FILTER (WHERE committed) AS start_offset,
+           min(end_offset) FILTER (WHERE NOT committed) AS end_offset
+    FROM stream_checkpoint WHERE topic = 'spark' GROUP BY topic_partition
+)
+SELECT m.topic_partition, m.msg_offset, decode(m.value) AS text
+FROM topic_messages m JOIN r USING (topic_partition)
+WHERE m.topic = 'spark' AND m.value IS NOT NULL AND octet_length(m.value) > 0
+  AND (r.start_offset IS NULL OR m.msg_offset >= r.start_offset)
+  AND (r.end_offset IS NULL OR m.msg_offset < r.end_offset)
+"""
+
+MONITOR_BATCH_FLOW_SQL = _with(
+    """
+    , cp AS (
+        SELECT batch_id, topic_partition, committed, end_offset,
+               lag(end_offset) OVER (PARTITION BY topic_partition ORDER BY batch_id) AS prev_end
+        FROM stream_checkpoint WHERE topic = 'spark'
+    ),
+    firsts AS (SELECT topic_partition, min(msg_offset) AS first_offset FROM m GROUP BY 1),
+    ranges AS (
+        SELECT batch_id, topic_partition, coalesce(prev_end, first_offset, 0) AS lo, end_offset AS hi
+        FROM cp LEFT JOIN firsts USING (topic_partition) WHERE committed
+    )
+    SELECT r.batch_id, r.topic_partition, count(v.msg_offset) AS messages,
+           count(v.msg_offset) FILTER (WHERE v.valid) AS valid,
+           count(v.msg_offset) FILTER (WHERE NOT v.valid) AS invalid
+    FROM ranges r LEFT JOIN v ON v.topic_partition = r.topic_partition
+         AND v.msg_offset >= r.lo AND v.msg_offset < r.hi
+    GROUP BY r.batch_id, r.topic_partition
+    """
+)
+
+# Entries of the product map with the key read as a 32-bit integer.
+PRODUCT_IDS = r"""
+e AS (
+    SELECT entry_no, product_key, product_name,
+           CASE WHEN regexp_full_match(regexp_replace(product_key, '^\s+|\s+$', '', 'g'), '[+-]?[0-9]+')
+                THEN try_cast(regexp_replace(product_key, '^\s+|\s+$', '', 'g') AS INTEGER) END AS product_id
+    FROM product_entries
+)
+"""
+
+READ_JSON_MAP_SQL = """
+SELECT product_key, first(product_name ORDER BY entry_no DESC) AS product_name
+FROM product_entries GROUP BY product_key
+"""
+
+DIM_PRODUCT_SQL = (
+    "WITH "
+    + PRODUCT_IDS.strip()
+    + """
+SELECT product_id, first(product_name ORDER BY entry_no DESC) AS product_name
+FROM e WHERE product_id IS NOT NULL AND product_name IS NOT NULL GROUP BY product_id
+"""
+)
+
+PRODUCT_MAP_CONFLICTS_SQL = (
+    "WITH "
+    + PRODUCT_IDS.strip()
+    + """,
+named AS (SELECT * FROM e WHERE product_id IS NOT NULL AND product_name IS NOT NULL),
+c AS (
+    SELECT n.*, max(entry_no) OVER (PARTITION BY product_id) AS last_no,
+           count(DISTINCT product_name) OVER (PARTITION BY product_id) AS names
+    FROM named n
+)
+SELECT entry_no, product_key, product_name, 'bad_key' AS issue FROM e WHERE product_id IS NULL
+UNION ALL SELECT entry_no, product_key, product_name, 'null_name' FROM e WHERE product_name IS NULL
+UNION ALL SELECT entry_no, product_key, product_name, 'conflict' FROM c WHERE names > 1
+UNION ALL SELECT entry_no, product_key, product_name, 'overridden' FROM c WHERE names > 1 AND entry_no < last_no
+"""
+)
+
+# Fields of each country-file line, split at commas outside double quotes.
+COUNTRY_FIELDS = r"""
+l AS (
+    SELECT line_no, line,
+           regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,"]*),', 1) AS raw
+    FROM territory_csv WHERE line_no > 1
+),
+u AS (
+    SELECT line_no, line, raw,
+           list_transform(raw, lambda x: nullif(CASE WHEN regexp_full_match(x, '".*"')
+                                                 THEN replace(x[2:-2], '""', '"') ELSE x END, '')) AS f
+    FROM l
+)
+"""
+
+TERRITORY_CSV_MALFORMED_ROWS_SQL = (
+    "WITH " + COUNTRY_FIELDS.strip() + "\nSELECT line_no, len(raw)::INTEGER AS fields, line FROM u WHERE len(raw) <> 11"
+)
+
+READ_COUNTRY_CSV_SQL = (
+    "WITH "
+    + COUNTRY_FIELDS.strip()
+    + """
+SELECT f[1] AS name, f[2] AS alpha_2, f[3] AS alpha_3, try_cast(f[4] AS INTEGER) AS country_code,
+       f[5] AS iso_3166_2, f[6] AS region, f[7] AS sub_region, f[8] AS intermediate_region,
+       try_cast(f[9] AS INTEGER) AS region_code, try_cast(f[10] AS INTEGER) AS sub_region_code,
+       try_cast(f[11] AS INTEGER) AS intermediate_region_code
+FROM u WHERE len(raw) = 11
+"""
+)
+
+DIM_DATE_SQL = """
+SELECT strftime(t, '%H%d%m%Y')::BIGINT AS date_id, t::DATE AS full_date, dayname(t) AS day_of_week,
+       strftime(t, '%a') AS day_of_week_short, day(t) AS day_of_month, year(t) AS year,
+       month(t) AS month, hour(t) AS hour
+FROM generate_series(TIMESTAMP '2020-01-01 00:00:00', TIMESTAMP '2020-12-31 23:00:00', INTERVAL 1 HOUR) g(t)
+"""
+
+READ_DOCUMENTS_SQL = "SELECT DISTINCT ON (_id) * FROM behaviour_docs"
+
+ORACLE_SQL: dict[str, str] = {
+    "flag_validity": FLAG_VALIDITY_SQL,
+    "split_valid_invalid": SPLIT_VALID_INVALID_SQL,
+    "project_events": PROJECT_EVENTS_SQL,
+    "quarantine_reason_summary": QUARANTINE_REASON_SUMMARY_SQL,
+    "invalid_ip_sources": INVALID_IP_SOURCES_SQL,
+    "late_event_profile": LATE_EVENT_PROFILE_SQL,
+    "events_by_collection": EVENTS_BY_COLLECTION_SQL,
+    "hour_key": HOUR_KEY_SQL,
+    "calendar_attributes": CALENDAR_ATTRIBUTES_SQL,
+    "url_country_code": URL_COUNTRY_CODE_SQL,
+    "option_value_usage": OPTION_VALUE_USAGE_SQL,
+    "repeated_message_report": REPEATED_MESSAGE_REPORT_SQL,
+    "read_topic_batch": READ_TOPIC_BATCH_SQL,
+    "read_json_map": READ_JSON_MAP_SQL,
+    "dim_product": DIM_PRODUCT_SQL,
+    "product_map_conflicts": PRODUCT_MAP_CONFLICTS_SQL,
+    "territory_csv_malformed_rows": TERRITORY_CSV_MALFORMED_ROWS_SQL,
+    "read_country_csv": READ_COUNTRY_CSV_SQL,
+    "dim_date": DIM_DATE_SQL,
+    "read_documents": READ_DOCUMENTS_SQL,
+}
