@@ -294,3 +294,212 @@ ORACLE_SQL: dict[str, str] = {
     "dim_date": DIM_DATE_SQL,
     "read_documents": READ_DOCUMENTS_SQL,
 }
+
+
+# ---------------------------------------------------------------- keyed queries
+#
+# Surrogate keys in SQL: Murmur3 x86 32-bit with seed 42 over the bytes of an
+# ASCII text, whole 4-byte little-endian words first, then each trailing byte
+# mixed as a word, finished with the length; the key is the absolute value.
+# Family names and country codes are ASCII.
+
+
+def _mul32(a: str, c: int) -> str:
+    return f"((({a})::HUGEINT * {c}) % 4294967296)::BIGINT"
+
+
+def _rotl32(x: str, r: int) -> str:
+    return f"((({x}) << {r}) | (({x}) >> {32 - r})) & 4294967295"
+
+
+def _mix_k(k: str) -> str:
+    return _mul32(_rotl32(_mul32(k, 0xCC9E2D51), 15), 0x1B873593)
+
+
+def _mix_h(h: str, k: str) -> str:
+    return f"(({_rotl32(f'xor({h}, {k})', 13)}) * 5 + 3864292196) % 4294967296"
+
+
+def surrogate_key_sql(text: str) -> str:
+    """SQL for the surrogate key of the ASCII text expression ``text``."""
+    b = f"list_transform(range(length({text})), lambda i: ascii({text}[i + 1])::BIGINT)"
+    words = (
+        f"list_concat(list_transform(range(length({text}) // 4), lambda w: "
+        f"{b}[4 * w + 1] + {b}[4 * w + 2] * 256 + {b}[4 * w + 3] * 65536 + {b}[4 * w + 4] * 16777216), "
+        f"list_slice({b}, 4 * (length({text}) // 4) + 1, length({text})))"
+    )
+    h0 = f"xor(list_reduce({words}, lambda h, k: {_mix_h('h', _mix_k('k'))}, 42::BIGINT), length({text})::BIGINT)"
+    h1 = f"xor({h0}, ({h0}) >> 16)"
+    h2 = _mul32(h1, 0x85EBCA6B)
+    h3 = f"xor({h2}, ({h2}) >> 13)"
+    h4 = _mul32(h3, 0xC2B2AE35)
+    h5 = f"xor({h4}, ({h4}) >> 16)"
+    signed = f"(CASE WHEN ({h5}) >= 2147483648 THEN ({h5}) - 4294967296 ELSE ({h5}) END)"
+    return (
+        f"(CASE WHEN {text} IS NULL THEN NULL WHEN {signed} = -2147483648 THEN -2147483648 "
+        f"ELSE abs({signed}) END)::INTEGER"
+    )
+
+
+def _family_sql(kind: str, alias: str) -> str:
+    return (
+        f"coalesce((SELECT r.family FROM agent_rules r WHERE r.kind = '{kind}' "
+        f"AND regexp_matches(v.user_agent, r.pattern) ORDER BY r.rule_no LIMIT 1), 'Other') AS {alias}"
+    )
+
+
+# Valid events with their families, territory and grain keys.
+GRAIN_ROWS = (
+    COUNTRY_FIELDS.strip()
+    + """,
+countries AS (SELECT f[2] AS alpha_2, f[1] AS name FROM u WHERE len(raw) = 11),
+codes AS (
+    SELECT lower(alpha_2) AS code, KEY(lower(alpha_2)) AS territory_id FROM countries WHERE alpha_2 IS NOT NULL
+    UNION SELECT 'uk', KEY('uk') FROM countries WHERE alpha_2 = 'GB'
+),
+labelled AS (
+    SELECT v.*, FAMILY_BROWSER, FAMILY_OS,
+           CASE WHEN len(string_split(current_url, '/')) >= 3
+                THEN string_split(lower(regexp_extract(string_split(current_url, '/')[3], '^[^:?#]*')), '.')[-1]
+           END AS country_code
+    FROM v WHERE valid
+),
+g AS (
+    SELECT l.topic_partition, l.msg_offset, l.user_agent, l.browser_name, l.os_name, l.country_code,
+           l.product_id, coalesce(c.territory_id, -1) AS territory_id,
+           strftime(l.local_time, '%H%d%m%Y')::BIGINT AS date_id,
+           KEY(l.os_name) AS os_id, KEY(l.browser_name) AS browser_id,
+           coalesce(l.current_url, 'Undefine') AS current_url,
+           coalesce(l.referrer_url, 'Undefine') AS referrer_url, l.store_id
+    FROM labelled l LEFT JOIN (SELECT DISTINCT code, territory_id FROM codes) c ON c.code = l.country_code
+)
+""".replace("FAMILY_BROWSER", _family_sql("browser", "browser_name")).replace(
+        "FAMILY_OS", _family_sql("os", "os_name")
+    )
+)
+
+
+def _keyed(body: str) -> str:
+    import re
+
+    sql = _with(", " + GRAIN_ROWS + body)
+    return re.sub(r"KEY\(([^()]*(?:\([^()]*\))?[^()]*)\)", lambda m: surrogate_key_sql(m.group(1)), sql)
+
+
+# The grain written as Spark writes a struct as JSON (null fields left out).
+GRAIN_JSON = (
+    "'{\"product_id\":' || to_json(product_id) || ',\"territory_id\":' || territory_id || "
+    "',\"date_id\":' || date_id || ',\"os_id\":' || os_id || ',\"browser_id\":' || browser_id || "
+    "',\"current_url\":' || to_json(current_url) || ',\"referrer_url\":' || to_json(referrer_url) || "
+    "CASE WHEN store_id IS NULL THEN '' ELSE ',\"store_id\":' || to_json(store_id) END || '}'"
+)
+LEGACY_ID = (
+    "md5(date_id::VARCHAR || territory_id::VARCHAR || product_id || browser_id::VARCHAR || os_id::VARCHAR "
+    "|| referrer_url || current_url)"
+)
+FACT_ROWS = f"""
+, fv AS (
+    SELECT product_id, territory_id, date_id, os_id, browser_id, current_url, referrer_url, store_id,
+           count(*) AS total_view
+    FROM g GROUP BY ALL
+)
+"""
+
+BROWSER_FAMILY_SQL = _keyed("SELECT topic_partition, msg_offset, browser_name FROM g")
+OS_FAMILY_SQL = _keyed("SELECT topic_partition, msg_offset, os_name FROM g")
+DIM_BROWSER_SQL = _keyed("SELECT DISTINCT browser_id, browser_name FROM g")
+DIM_OS_SQL = _keyed("SELECT DISTINCT os_id, os_name FROM g")
+LOOKUP_TERRITORY_SQL = _keyed("SELECT topic_partition, msg_offset, country_code, territory_id FROM g")
+FILL_DEFAULTS_SQL = _keyed(
+    "SELECT topic_partition, msg_offset, current_url, referrer_url, product_id, territory_id FROM g"
+)
+UNKNOWN_TERRITORY_SUFFIXES_SQL = _keyed(
+    "SELECT country_code, count(*) AS events FROM g WHERE territory_id = -1 GROUP BY country_code"
+)
+UNKNOWN_AGENT_REPORT_SQL = _keyed(
+    """
+    SELECT user_agent, count(*) AS events, bool_or(browser_name = 'Other') AS browser_other,
+           bool_or(os_name = 'Other') AS os_other
+    FROM g WHERE browser_name = 'Other' OR os_name = 'Other' GROUP BY user_agent
+    """
+)
+FACT_VIEW_SQL = _keyed(FACT_ROWS + f"SELECT md5({GRAIN_JSON}) AS id, * FROM fv")
+FACT_ID_SQL = _keyed(FACT_ROWS + f"SELECT *, md5({GRAIN_JSON}) AS id, {LEGACY_ID} AS legacy_id FROM fv")
+LEGACY_FACT_ID_COLLISIONS_SQL = _keyed(
+    FACT_ROWS
+    + f"""
+    SELECT {LEGACY_ID} AS legacy_id, count(*) AS grains,
+           count(DISTINCT store_id) + max(CASE WHEN store_id IS NULL THEN 1 ELSE 0 END) AS stores,
+           sum(total_view) AS views
+    FROM fv GROUP BY 1 HAVING count(*) > 1
+    """
+)
+SURROGATE_KEY_SQL = _keyed(
+    """
+    SELECT value, KEY(value) AS surrogate FROM (
+        SELECT family AS value FROM agent_rules UNION SELECT 'Other' UNION SELECT 'uk'
+        UNION SELECT lower(alpha_2) FROM countries WHERE alpha_2 IS NOT NULL
+    )
+    """
+)
+DIM_TERRITORY_SQL = _keyed(
+    """
+    , rows AS (
+        SELECT KEY(lower(f[2])) AS territory_id, f[2] AS country_code, f[1] AS country_name,
+               f[5] AS iso_3166_2, f[6] AS region, f[7] AS sub_region, f[8] AS intermediate_region
+        FROM u WHERE len(raw) = 11
+    )
+    SELECT * FROM rows
+    UNION ALL
+    SELECT KEY('uk'), 'UK', country_name, iso_3166_2, region, sub_region, intermediate_region
+    FROM (SELECT * FROM rows WHERE country_code = 'GB' LIMIT 1)
+    WHERE NOT EXISTS (SELECT 1 FROM rows WHERE lower(country_code) = 'uk')
+    UNION ALL SELECT -1, NULL, 'Unknown', NULL, NULL, NULL, NULL
+    """
+)
+CONFORMED = r"""
+, cf AS (
+    SELECT fv.*, fv.product_id AS raw_product_id, fv.store_id AS raw_store_id,
+        CASE WHEN regexp_full_match(regexp_replace(fv.product_id, '^\s+|\s+$', '', 'g'), '[+-]?[0-9]+')
+             THEN try_cast(regexp_replace(fv.product_id, '^\s+|\s+$', '', 'g') AS INTEGER) END AS pid,
+        CASE WHEN regexp_full_match(regexp_replace(fv.store_id, '^\s+|\s+$', '', 'g'), '[+-]?[0-9]+')
+             THEN try_cast(regexp_replace(fv.store_id, '^\s+|\s+$', '', 'g') AS INTEGER) END AS sid
+    FROM fv
+),
+cr AS (
+    SELECT *, list_filter([
+        CASE WHEN pid IS NULL THEN 'product_id' END,
+        CASE WHEN sid IS NULL THEN 'store_id' END,
+        CASE WHEN length(current_url) > 255 THEN 'current_url_length' END,
+        CASE WHEN length(referrer_url) > 255 THEN 'referrer_url_length' END], lambda x: x IS NOT NULL) AS reasons
+    FROM cf
+)
+"""
+CONFORM_TO_SCHEMA_SQL = _keyed(
+    FACT_ROWS
+    + CONFORMED
+    + """
+    SELECT raw_product_id, raw_store_id, territory_id, date_id, os_id, browser_id, current_url, referrer_url,
+           pid AS product_id, sid AS store_id, total_view, reasons
+    FROM cr
+    """
+)
+
+ORACLE_SQL.update(
+    {
+        "browser_family": BROWSER_FAMILY_SQL,
+        "os_family": OS_FAMILY_SQL,
+        "dim_browser": DIM_BROWSER_SQL,
+        "dim_os": DIM_OS_SQL,
+        "lookup_territory": LOOKUP_TERRITORY_SQL,
+        "fill_defaults": FILL_DEFAULTS_SQL,
+        "unknown_territory_suffixes": UNKNOWN_TERRITORY_SUFFIXES_SQL,
+        "unknown_agent_report": UNKNOWN_AGENT_REPORT_SQL,
+        "fact_view": FACT_VIEW_SQL,
+        "fact_id": FACT_ID_SQL,
+        "legacy_fact_id_collisions": LEGACY_FACT_ID_COLLISIONS_SQL,
+        "surrogate_key": SURROGATE_KEY_SQL,
+        "dim_territory": DIM_TERRITORY_SQL,
+        "conform_to_schema": CONFORM_TO_SCHEMA_SQL,
+    }
+)
