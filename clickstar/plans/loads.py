@@ -270,12 +270,15 @@ def reconcile_load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(F.col("valid")).cast("long").alias("valid"),
         F.count_if(~F.col("valid")).cast("long").alias("invalid"),
     )
-    conv = conformed.agg(F.count_if(F.size("reasons") > 0).cast("long").alias("rejected_conversion"))
-    keys = checked.agg(
-        F.coalesce(F.sum(F.when(F.size("missing") > 0, F.col("total_view"))), F.lit(0)).cast("long").alias("rejected_keys"),
-        F.coalesce(F.sum(F.when(F.size("missing") == 0, F.col("total_view"))), F.lit(0)).cast("long").alias("counted"),
+    conv = conformed.agg(F.count_if(F.size("reasons") > 0).cast("long")).scalar()
+    refused = checked.agg(F.sum(F.when(F.size("missing") > 0, F.col("total_view")))).scalar()
+    counted = checked.agg(F.sum(F.when(F.size("missing") == 0, F.col("total_view")))).scalar()
+    return head.select(
+        "*",
+        conv.alias("rejected_conversion"),
+        F.coalesce(refused, F.lit(0)).cast("long").alias("rejected_keys"),
+        F.coalesce(counted, F.lit(0)).cast("long").alias("counted"),
     )
-    return head.crossJoin(conv).crossJoin(keys)
 
 
 # ---------------------------------------------------------------- the loaded fact table

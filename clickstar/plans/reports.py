@@ -86,13 +86,11 @@ def late_event_profile(valid: DataFrame) -> DataFrame:
 def share_of_total(counted: DataFrame, measure: str, share: str = "share") -> DataFrame:
     """Add each row's share of the measure's total.
 
-    The total is a one-row aggregate joined back by broadcast, not a global
-    window, so no single task sees all rows.
+    The total is a scalar subquery, computed once and used as a value: no
+    join and no global window, so no single task sees all rows.
     """
-    total = counted.agg(F.sum(measure).alias("_total"))
-    return counted.crossJoin(F.broadcast(total)).withColumn(
-        share, F.col(measure) / F.col("_total")
-    ).drop("_total")
+    total = counted.agg(F.sum(measure)).scalar()
+    return counted.withColumn(share, F.col(measure) / total)
 
 
 def events_by_collection(valid: DataFrame) -> DataFrame:
