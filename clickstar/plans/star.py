@@ -21,6 +21,7 @@ from clickstar.operators.dimensions import dim_date, dim_product, dim_territory
 from clickstar.operators.enrich import grain_rows, territory_codes
 from clickstar.operators.events import decode_events
 from clickstar.operators.facts import legacy_id_column
+from clickstar.operators.joins import spread
 from clickstar.operators.quality import CONFORM_RULES, check_foreign_keys, failed_rules, flag_validity, key_set
 from clickstar.schemas import FACT_URL_MAX_CHARS, GRAIN, PROJECTED_FIELDS
 from clickstar.sources import read_table
@@ -73,8 +74,8 @@ def lookups_from_tables(spark: SparkSession, tables_dir: str) -> Lookups:
 
 
 def source_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All messages of the source topic from the message table."""
-    return messages_of(read_table(spark, tables_dir, "topic_messages"))
+    """All messages of the source topic from the message table, spread over the cores."""
+    return spread(messages_of(read_table(spark, tables_dir, "topic_messages")))
 
 
 def judge(messages: DataFrame) -> DataFrame:
