@@ -503,3 +503,221 @@ ORACLE_SQL.update(
         "conform_to_schema": CONFORM_TO_SCHEMA_SQL,
     }
 )
+
+
+# ---------------------------------------------------------------- loaded warehouse
+
+# Accepted fact groups in stored types, the key check, and the loaded fact table.
+LOADED = (
+    FACT_ROWS
+    + CONFORMED
+    + """
+, acc AS (
+    SELECT pid AS product_id, territory_id, date_id, os_id, browser_id, current_url, referrer_url,
+           sid AS store_id, sum(total_view)::BIGINT AS total_view
+    FROM cr WHERE len(reasons) = 0 GROUP BY ALL
+),
+dp AS (
+    SELECT DISTINCT try_cast(regexp_replace(product_key, '^\\s+|\\s+$', '', 'g') AS INTEGER) AS k
+    FROM product_entries
+    WHERE product_name IS NOT NULL
+      AND regexp_full_match(regexp_replace(product_key, '^\\s+|\\s+$', '', 'g'), '[+-]?[0-9]+')
+),
+dterr AS (SELECT DISTINCT KEY(lower(alpha_2)) AS k FROM countries WHERE alpha_2 IS NOT NULL
+          UNION SELECT KEY('uk') FROM countries WHERE alpha_2 = 'GB' UNION SELECT -1),
+dd AS (SELECT strftime(t, '%H%d%m%Y')::BIGINT AS k
+       FROM generate_series(TIMESTAMP '2020-01-01 00:00:00', TIMESTAMP '2020-12-31 23:00:00', INTERVAL 1 HOUR) g(t)),
+dos AS (SELECT os_id AS k FROM os_members UNION SELECT os_id FROM g),
+dbr AS (SELECT browser_id AS k FROM browser_members UNION SELECT browser_id FROM g),
+ck AS (
+    SELECT acc.*, list_filter([
+        CASE WHEN product_id NOT IN (SELECT k FROM dp WHERE k IS NOT NULL) THEN 'product' END,
+        CASE WHEN territory_id NOT IN (SELECT k FROM dterr) THEN 'territory' END,
+        CASE WHEN date_id NOT IN (SELECT k FROM dd) THEN 'date' END,
+        CASE WHEN os_id NOT IN (SELECT k FROM dos) THEN 'os' END,
+        CASE WHEN browser_id NOT IN (SELECT k FROM dbr) THEN 'browser' END], lambda x: x IS NOT NULL) AS missing
+    FROM acc
+),
+good AS (SELECT * EXCLUDE (missing) FROM ck WHERE len(missing) = 0),
+prior AS (SELECT * FROM view_facts_prior),
+loaded AS (
+    SELECT coalesce(p.id, md5(GRAIN_JSON_TYPED)) AS id,
+           coalesce(p.product_id, n.product_id) AS product_id,
+           coalesce(p.territory_id, n.territory_id) AS territory_id,
+           coalesce(p.date_id, n.date_id) AS date_id, coalesce(p.os_id, n.os_id) AS os_id,
+           coalesce(p.browser_id, n.browser_id) AS browser_id,
+           coalesce(p.current_url, n.current_url) AS current_url,
+           coalesce(p.referrer_url, n.referrer_url) AS referrer_url,
+           coalesce(p.store_id, n.store_id) AS store_id,
+           (CASE WHEN n.total_view IS NULL THEN p.total_view
+                 ELSE coalesce(p.total_view, 0) + n.total_view END)::BIGINT AS total_view
+    FROM prior p FULL OUTER JOIN good n
+      ON p.product_id = n.product_id AND p.territory_id = n.territory_id AND p.date_id = n.date_id
+     AND p.os_id = n.os_id AND p.browser_id = n.browser_id AND p.current_url = n.current_url
+     AND p.referrer_url = n.referrer_url AND p.store_id = n.store_id
+),
+members_b AS (
+    SELECT browser_id, browser_name FROM browser_members
+    UNION ALL
+    SELECT browser_id, min(browser_name) FROM g
+    WHERE browser_id NOT IN (SELECT browser_id FROM browser_members) GROUP BY browser_id
+),
+members_o AS (
+    SELECT os_id, os_name FROM os_members
+    UNION ALL
+    SELECT os_id, min(os_name) FROM g WHERE os_id NOT IN (SELECT os_id FROM os_members) GROUP BY os_id
+),
+cal AS (SELECT strftime(t, '%H%d%m%Y')::BIGINT AS date_id, t::DATE AS full_date, dayname(t) AS day_of_week,
+               hour(t) AS hour
+        FROM generate_series(TIMESTAMP '2020-01-01 00:00:00', TIMESTAMP '2020-12-31 23:00:00', INTERVAL 1 HOUR) g(t))
+""".replace(
+        "GRAIN_JSON_TYPED",
+        "'{\"product_id\":' || n.product_id || ',\"territory_id\":' || n.territory_id || "
+        "',\"date_id\":' || n.date_id || ',\"os_id\":' || n.os_id || ',\"browser_id\":' || n.browser_id || "
+        "',\"current_url\":' || to_json(n.current_url) || ',\"referrer_url\":' || to_json(n.referrer_url) || "
+        "',\"store_id\":' || n.store_id || '}'",
+    )
+)
+
+CHECK_FOREIGN_KEYS_SQL = _keyed(LOADED + "SELECT * FROM ck")
+
+RECONCILE_LOAD_COUNTS_SQL = _keyed(
+    LOADED
+    + """
+    SELECT (SELECT count(*) FROM v) AS messages, (SELECT count(*) FROM v WHERE valid) AS valid,
+           (SELECT count(*) FROM v WHERE NOT valid) AS invalid,
+           (SELECT coalesce(sum(total_view), 0) FROM cr WHERE len(reasons) > 0)::BIGINT AS rejected_conversion,
+           (SELECT coalesce(sum(total_view), 0) FROM ck WHERE len(missing) > 0)::BIGINT AS rejected_keys,
+           (SELECT coalesce(sum(total_view), 0) FROM ck WHERE len(missing) = 0)::BIGINT AS counted
+    """
+)
+
+REJECTED_FACTS_LOAD_SQL = _keyed(
+    LOADED
+    + """
+    SELECT raw_product_id AS product_id, territory_id, date_id, os_id, browser_id, current_url, referrer_url,
+           raw_store_id AS store_id, sum(total_view)::BIGINT AS total_view, reasons
+    FROM cr WHERE len(reasons) > 0 GROUP BY ALL
+    UNION ALL
+    SELECT product_id::VARCHAR, territory_id, date_id, os_id, browser_id, current_url, referrer_url,
+           store_id::VARCHAR, total_view, list_transform(missing, lambda m: 'unknown_' || m)
+    FROM ck WHERE len(missing) > 0
+    """
+)
+
+STREAM_STAR_LOAD_SQL = _keyed(LOADED + "SELECT * FROM loaded")
+
+ADDITIVE_UPSERT_SQL = _keyed(
+    LOADED
+    + """
+    , lg AS (
+        SELECT md5(date_id::VARCHAR || territory_id::VARCHAR || product_id::VARCHAR || browser_id::VARCHAR
+                   || os_id::VARCHAR || referrer_url || current_url) AS id, *
+        FROM good
+    ),
+    lb AS (
+        SELECT id, min_by(product_id, store_id) AS product_id, min_by(territory_id, store_id) AS territory_id,
+               min_by(date_id, store_id) AS date_id, min_by(os_id, store_id) AS os_id,
+               min_by(browser_id, store_id) AS browser_id, min_by(current_url, store_id) AS current_url,
+               min_by(referrer_url, store_id) AS referrer_url, min(store_id) AS store_id,
+               sum(total_view) AS total_view
+        FROM lg GROUP BY id
+    )
+    SELECT coalesce(p.id, b.id) AS id, coalesce(p.product_id, b.product_id) AS product_id,
+           coalesce(p.territory_id, b.territory_id) AS territory_id, coalesce(p.date_id, b.date_id) AS date_id,
+           coalesce(p.os_id, b.os_id) AS os_id, coalesce(p.browser_id, b.browser_id) AS browser_id,
+           coalesce(p.current_url, b.current_url) AS current_url,
+           coalesce(p.referrer_url, b.referrer_url) AS referrer_url,
+           coalesce(p.store_id, b.store_id) AS store_id,
+           (CASE WHEN b.total_view IS NULL THEN p.total_view
+                 ELSE coalesce(p.total_view, 0) + b.total_view END)::BIGINT AS total_view
+    FROM prior p FULL OUTER JOIN lb b ON p.id = b.id
+    """
+)
+
+VIEWS_BY_HOUR_OF_DAY_SQL = _keyed(
+    LOADED + "SELECT day_of_week, hour, sum(total_view)::BIGINT AS views FROM loaded JOIN cal USING (date_id) GROUP BY ALL"
+)
+
+STORE_DAILY_VIEWS_SQL = _keyed(
+    LOADED
+    + """
+    SELECT store_id, full_date, sum(total_view)::BIGINT AS views, count(DISTINCT product_id) AS products
+    FROM loaded JOIN cal USING (date_id) GROUP BY ALL
+    """
+)
+
+BROWSER_OS_MIX_SQL = _keyed(
+    LOADED
+    + """
+    SELECT b.browser_name, o.os_name, sum(total_view)::BIGINT AS views,
+           sum(total_view) / sum(sum(total_view)) OVER () AS share
+    FROM loaded l LEFT JOIN members_b b USING (browser_id) LEFT JOIN members_o o USING (os_id)
+    GROUP BY ALL
+    """
+)
+
+REFERRER_HOST_BREAKDOWN_SQL = _keyed(
+    LOADED
+    + """
+    SELECT CASE WHEN referrer_url IS NULL OR referrer_url = 'Undefine' THEN '(none)'
+                WHEN referrer_url = '' THEN '(empty)'
+                WHEN len(string_split(referrer_url, '/')) < 3
+                  OR regexp_extract(string_split(referrer_url, '/')[3], '^[^:?#]*') = '' THEN '(invalid)'
+                ELSE lower(regexp_extract(string_split(referrer_url, '/')[3], '^[^:?#]*')) END AS referrer_host,
+           sum(total_view)::BIGINT AS views
+    FROM loaded GROUP BY 1
+    """
+)
+
+TOP_PRODUCTS_BY_TERRITORY_SQL = _keyed(
+    LOADED
+    + """
+    , per AS (SELECT territory_id, product_id, sum(total_view)::BIGINT AS views FROM loaded GROUP BY ALL),
+    ranked AS (
+        SELECT *, row_number() OVER (PARTITION BY territory_id ORDER BY views DESC, product_id ASC)::INTEGER AS rank
+        FROM per
+    ),
+    names AS (
+        SELECT try_cast(regexp_replace(product_key, '^\\s+|\\s+$', '', 'g') AS INTEGER) AS product_id,
+               first(product_name ORDER BY entry_no DESC) AS product_name
+        FROM product_entries
+        WHERE product_name IS NOT NULL
+          AND regexp_full_match(regexp_replace(product_key, '^\\s+|\\s+$', '', 'g'), '[+-]?[0-9]+')
+        GROUP BY 1
+    )
+    SELECT r.territory_id, r.rank, r.product_id, n.product_name, r.views
+    FROM ranked r LEFT JOIN names n USING (product_id) WHERE r.rank <= 10
+    """
+)
+
+VIEWS_BY_TERRITORY_DAY_SQL = _keyed(
+    LOADED
+    + """
+    , terr AS (
+        SELECT KEY(lower(f[2])) AS territory_id, f[1] AS country_name, f[2] AS code FROM u WHERE len(raw) = 11
+        UNION ALL
+        SELECT KEY('uk'), f[1], 'UK' FROM u WHERE len(raw) = 11 AND f[2] = 'GB'
+          AND NOT EXISTS (SELECT 1 FROM u u2 WHERE len(u2.raw) = 11 AND lower(u2.f[2]) = 'uk')
+        UNION ALL SELECT -1, 'Unknown', NULL
+    )
+    SELECT full_date, territory_id, t.country_name, sum(total_view)::BIGINT AS views
+    FROM loaded JOIN cal USING (date_id) JOIN terr t USING (territory_id) GROUP BY ALL
+    """
+)
+
+ORACLE_SQL.update(
+    {
+        "check_foreign_keys": CHECK_FOREIGN_KEYS_SQL,
+        "reconcile_load_counts": RECONCILE_LOAD_COUNTS_SQL,
+        "rejected_facts_load": REJECTED_FACTS_LOAD_SQL,
+        "stream_star_load": STREAM_STAR_LOAD_SQL,
+        "additive_upsert": ADDITIVE_UPSERT_SQL,
+        "views_by_hour_of_day": VIEWS_BY_HOUR_OF_DAY_SQL,
+        "store_daily_views": STORE_DAILY_VIEWS_SQL,
+        "browser_os_mix": BROWSER_OS_MIX_SQL,
+        "referrer_host_breakdown": REFERRER_HOST_BREAKDOWN_SQL,
+        "top_products_by_territory": TOP_PRODUCTS_BY_TERRITORY_SQL,
+        "views_by_territory_day": VIEWS_BY_TERRITORY_DAY_SQL,
+    }
+)

@@ -4,12 +4,21 @@ import os
 
 import pytest
 
-from clickstar.plans import jobs
+from clickstar.plans import jobs, loads
 from clickstar.plans.oracles import ORACLE_SQL
 
 from .oracle_compare import compare, duck
 
-JOBS = {name: getattr(jobs, name) for name in ORACLE_SQL}
+
+def job(name):
+    for module in (jobs, loads):
+        for attr in (name, f"{name}_job"):
+            if hasattr(module, attr):
+                return getattr(module, attr)
+    raise KeyError(name)
+
+
+JOBS = {name: job(name) for name in ORACLE_SQL}
 
 
 @pytest.fixture(scope="module")
@@ -23,7 +32,9 @@ def test_matches_reference_sql(spark, tiny, con, name):
     assert ok, detail
 
 
-@pytest.mark.parametrize("name", ["flag_validity", "quarantine_reason_summary", "read_country_csv", "dim_product"])
+@pytest.mark.parametrize(
+    "name", ["flag_validity", "quarantine_reason_summary", "read_country_csv", "dim_product", "fact_view", "stream_star_load"]
+)
 def test_matches_reference_sql_on_odd_rows(spark, data_root, name):
     odd = os.path.join(data_root, "odd")
     ok, detail = compare(JOBS[name](spark, odd), duck(odd), ORACLE_SQL[name])
