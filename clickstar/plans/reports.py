@@ -102,18 +102,24 @@ def events_by_collection(valid: DataFrame) -> DataFrame:
 def option_value_usage(valid: DataFrame) -> DataFrame:
     """Uses of each (option_label, value_label) and the distinct messages carrying it.
 
-    A message is counted once per pair by de-duplicating (message, pair)
-    before counting, which stays exact and shuffles by pair.
+    Each message's option array is reduced to its distinct pairs with their
+    multiplicity inside the row, so the only shuffle is by pair, combined
+    map-side; no per-message key crosses the network.
     """
-    exploded = valid.select("topic_partition", "msg_offset", F.explode("option").alias("o")).select(
-        "topic_partition", "msg_offset", F.col("o.option_label").alias("option_label"), F.col("o.value_label").alias("value_label")
-    )
-    per_message = exploded.groupBy("option_label", "value_label", "topic_partition", "msg_offset").agg(
-        F.count(F.lit(1)).alias("_uses")
-    )
-    return per_message.groupBy("option_label", "value_label").agg(
-        F.sum("_uses").cast("long").alias("uses"), F.count(F.lit(1)).cast("long").alias("events")
+    pairs = F.transform("option", lambda o: F.struct(o["option_label"].alias("l"), o["value_label"].alias("v")))
+    distinct = F.array_distinct(pairs)
+    with_mult = F.transform(
+        distinct,
+        lambda p: F.struct(
+            p["l"].alias("l"),
+            p["v"].alias("v"),
+            F.size(F.filter(pairs, lambda q: q["l"].eqNullSafe(p["l"]) & q["v"].eqNullSafe(p["v"]))).alias("n"),
+        ),
     )
+    exploded = valid.filter(F.col("option").isNotNull()).select(F.explode(with_mult).alias("p"))
+    return exploded.groupBy(
+        F.col("p.l").alias("option_label"), F.col("p.v").alias("value_label")
+    ).agg(F.sum("p.n").cast("long").alias("uses"), F.count(F.lit(1)).cast("long").alias("events"))
 
 
 def unknown_agent_report(labelled: DataFrame) -> DataFrame:
@@ -146,17 +152,19 @@ def approx_distinct_devices(valid: DataFrame, rsd: float = 0.01) -> DataFrame:
 def repeated_message_report(messages: DataFrame) -> DataFrame:
     """Values delivered more than once: first (partition, offset), copies, time spread.
 
-    Values are compared byte for byte; the aggregation combines map-side, so
-    a value repeated many times crosses the shuffle once per task.
+    Two passes keep the shuffle small: repeated values are found by grouping
+    32-byte SHA-256 digests (combined map-side), then only messages whose
+    digest repeats are grouped by their exact bytes, so the report stays
+    exact even if two values shared a digest.
     """
-    m = messages.filter(F.col("value").isNotNull()).select(
-        "value", "topic_partition", "msg_offset", F.unix_micros("msg_time").alias("_t")
-    )
-    grouped = m.groupBy("value").agg(
+    m = messages.filter(F.col("value").isNotNull()).withColumn("_digest", F.sha2(F.col("value"), 256))
+    repeated = m.groupBy("_digest").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select("_digest")
+    candidates = m.join(broadcast_if_small(repeated), "_digest", "left_semi")
+    grouped = candidates.groupBy("_digest", "value").agg(
         F.min(F.struct("topic_partition", "msg_offset")).alias("_first"),
         F.count(F.lit(1)).cast("long").alias("copies"),
-        F.max("_t").alias("_tmax"),
-        F.min("_t").alias("_tmin"),
+        F.max(F.unix_micros("msg_time")).alias("_tmax"),
+        F.min(F.unix_micros("msg_time")).alias("_tmin"),
     )
     return grouped.filter(F.col("copies") > 1).select(
         F.col("_first.topic_partition").alias("first_partition"),
@@ -222,15 +230,26 @@ def store_daily_views(facts: DataFrame, dates: DataFrame) -> DataFrame:
     )
 
 
-def top_products_by_territory(facts: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
+def top_products_by_territory(facts: DataFrame, products: DataFrame, k: int = 10, buckets: int = 32) -> DataFrame:
     """The ``k`` most viewed products per territory (ties: lower product id first).
 
-    Views are summed per (territory, product) first; the ranking window then
-    sorts one territory's products, not its events.
+    Views are summed per (territory, product) first.  Ranking then runs in
+    two exact steps: the top ``k`` within each (territory, product-hash
+    bucket), then the top ``k`` among those winners, so even a territory
+    holding most products is sorted in ``buckets`` parallel pieces.
     """
     per = facts.groupBy("territory_id", "product_id").agg(F.sum("total_view").cast("long").alias("views"))
-    w = Window.partitionBy("territory_id").orderBy(F.col("views").desc(), F.col("product_id").asc())
-    top = per.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    order = [F.col("views").desc(), F.col("product_id").asc()]
+    bucket = F.pmod(F.hash("product_id"), F.lit(buckets))
+    local = Window.partitionBy("territory_id", "_bucket").orderBy(*order)
+    winners = (
+        per.withColumn("_bucket", bucket)
+        .withColumn("_r", F.row_number().over(local))
+        .filter(F.col("_r") <= k)
+        .drop("_r", "_bucket")
+    )
+    w = Window.partitionBy("territory_id").orderBy(*order)
+    top = winners.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
     p = _dim(products.select("product_id", "product_name").dropDuplicates(["product_id"]))
     return top.join(p, "product_id", "left").select(
         "territory_id", F.col("rank").cast("int"), "product_id", "product_name", "views"
