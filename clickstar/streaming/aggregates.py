@@ -17,6 +17,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session already chose a store.
+
+    Aggregates that never close a key keep state for every key ever seen;
+    RocksDB holds it on local disk instead of the executor heap.
+    """
+    if spark.conf.get(STATE_STORE_CONF, None) is None:
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_PROVIDER)
+
+
 def running_counts(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Streaming count of rows per key."""
     return rows.groupBy(*keys).agg(F.count(F.lit(1)).cast("long").alias(name))
@@ -30,6 +44,8 @@ def start_latest_sink(
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
 
+    use_disk_state(counts.sparkSession)
+
     writer = counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=trigger_interval) if trigger_interval else writer.trigger(availableNow=True)
     return writer.start()
