@@ -20,6 +20,7 @@ from clickstar.plans import reports, star
 from clickstar.plans.workspace import run_folder
 from clickstar.schemas import EVENT_FIELD_NAMES, GRAIN, TOPIC_SCHEMA
 from clickstar.sinks import topics
+from clickstar.sinks.concurrent import run_together
 from clickstar.sinks.warehouse import STATIC_TABLES, Warehouse
 from clickstar.sources import country_csv, documents, read_table
 from clickstar.sources import topic as topic_source
@@ -52,10 +53,15 @@ def static_dimensions(spark: SparkSession, tables_dir: str) -> dict[str, DataFra
 def setup_warehouse(spark: SparkSession, tables_dir: str, wh: Warehouse) -> Warehouse:
     """Create the tables if absent, load the static dimensions, report malformed country lines."""
     wh.create()
-    for name, rows in static_dimensions(spark, tables_dir).items():
-        wh.load_dimension(name, rows)
     malformed = country_csv.malformed_country_lines(read_table(spark, tables_dir, "territory_csv"))
-    malformed.write.mode("overwrite").parquet(f"{wh.base}/_reports/country_file_malformed")
+
+    def load(name: str, rows: DataFrame):
+        return lambda: wh.load_dimension(name, rows)
+
+    run_together(
+        *[load(name, rows) for name, rows in static_dimensions(spark, tables_dir).items()],
+        lambda: malformed.write.mode("overwrite").parquet(f"{wh.base}/_reports/country_file_malformed"),
+    )
     return wh
 
 

@@ -35,6 +35,7 @@ from pyspark.sql import types as T
 from clickstar.operators.facts import FACT_COLUMNS, additive_upsert
 from clickstar.schemas import GRAIN, WAREHOUSE_KEYS, WAREHOUSE_SCHEMAS
 from clickstar.sinks import fs
+from clickstar.sinks.concurrent import run_together
 
 STATIC_TABLES = ["dim_date", "dim_product", "dim_territory"]
 BATCH_TABLES = ["dim_browser", "dim_os", "invalid_table", "rejected_facts"]
@@ -101,15 +102,20 @@ class Warehouse:
 
     def create(self) -> Warehouse:
         """Create every table that does not exist yet; existing tables are left alone."""
-        for name in STATIC_TABLES:
-            empty = self.spark.createDataFrame([], WAREHOUSE_SCHEMAS[name])
-            empty.write.mode("ignore").parquet(self.path(name))
-        batch_tables = {**{t: WAREHOUSE_SCHEMAS[t] for t in BATCH_TABLES}, "fact_view/delta": WAREHOUSE_SCHEMAS["fact_view"], "stream_offsets": OFFSETS_SCHEMA}
-        for name, schema in batch_tables.items():
-            # An empty seed partition fixes the partitioned layout from the start,
-            # so readers created before the first batch see batch_id as a partition.
-            empty = self.spark.createDataFrame([], schema)
-            empty.write.mode("ignore").parquet(f"{self.path(name)}/batch_id={SEED_BATCH}")
+        targets = {self.path(name): WAREHOUSE_SCHEMAS[name] for name in STATIC_TABLES}
+        batch_tables = {
+            **{t: WAREHOUSE_SCHEMAS[t] for t in BATCH_TABLES},
+            "fact_view/delta": WAREHOUSE_SCHEMAS["fact_view"],
+            "stream_offsets": OFFSETS_SCHEMA,
+        }
+        # An empty seed partition fixes the partitioned layout from the start,
+        # so readers created before the first batch see batch_id as a partition.
+        targets.update({f"{self.path(n)}/batch_id={SEED_BATCH}": sch for n, sch in batch_tables.items()})
+
+        def create_empty(path: str, schema: T.StructType):
+            return lambda: self.spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
+
+        run_together(*[create_empty(p, sch) for p, sch in targets.items()])
         for name in ["fact_view/snapshot", "_batches"]:
             fs.mkdirs(self.spark, self.path(name))
         fs.write_text(self.spark, f"{self.base}/_READY", "")

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clickstar.operators.joins import spread
 from clickstar.plans.star import Lookups, prepared, star_batch
 from clickstar.sinks import fs
+from clickstar.sinks.concurrent import run_together
 from clickstar.sinks.warehouse import Warehouse
 
 STAR_QUERY = "star_load"
@@ -64,13 +65,16 @@ def load_batches(
         decoded=decoded,
     )
     try:
-        wh.append_quarantine(result.quarantine)
-        wh.insert_members("dim_browser", result.browsers)
-        wh.insert_members("dim_os", result.oses)
-        wh.append_rejected(result.rejected)
-        wh.write_fact_delta(result.facts)
+        # Members are stored before facts; the completion marks come last.
+        run_together(
+            lambda: wh.append_quarantine(result.quarantine),
+            lambda: wh.insert_members("dim_browser", result.browsers),
+            lambda: wh.insert_members("dim_os", result.oses),
+        )
+        writes = [lambda: wh.append_rejected(result.rejected), lambda: wh.write_fact_delta(result.facts)]
         if "msg_offset" in held[0].columns:
-            wh.record_offsets(batch_end_offsets(held[0]))
+            writes.append(lambda: wh.record_offsets(batch_end_offsets(held[0])))
+        run_together(*writes)
         for b in sorted(batch_ids):
             wh.commit_batch(b)
     finally:
