@@ -11,10 +11,11 @@ from .oracle_compare import compare, duck
 
 
 def job(name):
-    for module in (jobs, loads):
-        for attr in (name, f"{name}_job"):
-            if hasattr(module, attr):
-                return getattr(module, attr)
+    for attr in (f"{name}_job", name):
+        for module in (jobs, loads):
+            found = getattr(module, attr, None)
+            if found is not None and getattr(found, "__module__", "") == module.__name__:
+                return found
     raise KeyError(name)
 
 
