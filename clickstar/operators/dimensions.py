@@ -34,7 +34,8 @@ def dim_date(
     ``num_partitions`` tasks instead of exploding in one.
     """
     hours = int((end - start).total_seconds() // 3600) + 1
-    ts = F.timestamp_add("HOUR", F.col("id"), F.lit(start).cast("timestamp_ntz"))
+    # A text literal keeps the wall time exact whatever the session or Python time zone.
+    ts = F.timestamp_add("HOUR", F.col("id"), F.lit(start.isoformat(sep=" ")).cast("timestamp_ntz"))
     base = spark.range(0, hours, 1, num_partitions).select(ts.alias("_ts"))
     cal = calendar_columns(F.col("_ts"))
     return base.select(

@@ -346,6 +346,18 @@ def referrer_host_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.referrer_host_breakdown(loaded_star(spark, tables_dir)["facts"])
 
 
+def store_territory_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Views per store and territory, with each territory's share of the store's views."""
+    return reports.store_territory_mix(loaded_star(spark, tables_dir)["facts"])
+
+
+def late_fact_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per broker day, the late events and the earlier facts they changed."""
+    lookups = star.lookups_from_tables(spark, tables_dir)
+    rows = star.valid_grain_rows(star.judge(star.source_messages(spark, tables_dir)), lookups)
+    return reports.late_fact_corrections(rows)
+
+
 def approx_hourly_view_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.hourly_view_percentiles(loaded_star(spark, tables_dir)["facts"])
 

@@ -188,8 +188,12 @@ def legacy_fact_id_collisions(fact_rows: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- fact table
 
 
+# Dimension rows carrying names are wider than key sets; broadcast fewer of them.
+NAMED_DIMENSION_BROADCAST_ROWS = 200_000
+
+
 def _dim(df: DataFrame) -> DataFrame:
-    return broadcast_if_small(df)
+    return broadcast_if_small(df, NAMED_DIMENSION_BROADCAST_ROWS)
 
 
 def browser_os_mix(facts: DataFrame, browsers: DataFrame, oses: DataFrame) -> DataFrame:
@@ -359,3 +363,46 @@ def reason_events(flagged: DataFrame) -> DataFrame:
     bad = flagged.filter(~F.col("valid"))
     return bad.select(utc_date(F.col("msg_time")).alias("msg_date"), F.explode("reasons").alias("reason"))
 
+
+
+def late_fact_corrections(rows: DataFrame) -> DataFrame:
+    """Per UTC broker day, how late events changed facts of earlier days.
+
+    ``rows`` are valid events with their grain keys, local time and broker
+    time.  An event is late when its local date is before its broker date.
+    One row per broker day with late events: late_events, the distinct fact
+    grains they touched (grains), the distinct earlier days touched (days)
+    and the oldest such day.  Distinct counts are exact (two-level
+    aggregation), so a day with many late events is still combined map-side.
+    """
+    from clickstar.schemas import GRAIN
+
+    late = rows.select(
+        utc_date(F.col("msg_time")).alias("msg_date"),
+        F.col("local_time").cast("date").alias("event_date"),
+        *GRAIN,
+    ).filter(F.col("event_date") < F.col("msg_date"))
+    per_grain = late.groupBy("msg_date", *GRAIN).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("event_date").alias("_first")
+    )
+    per_day = late.groupBy("msg_date").agg(F.count_distinct("event_date").cast("long").alias("days"))
+    summary = per_grain.groupBy("msg_date").agg(
+        F.sum("_n").cast("long").alias("late_events"),
+        F.count(F.lit(1)).cast("long").alias("grains"),
+        F.min("_first").alias("oldest_day"),
+    )
+    return summary.join(per_day, "msg_date").select("msg_date", "late_events", "grains", "days", "oldest_day")
+
+
+def store_territory_mix(facts: DataFrame) -> DataFrame:
+    """Per store, views from each territory and their share of the store's views.
+
+    Views are summed per (store, territory) first; the share divides by the
+    store's total from a per-store aggregate joined back on the store, so no
+    window has to hold a hot store's rows.
+    """
+    per = facts.groupBy("store_id", "territory_id").agg(F.sum("total_view").cast("long").alias("views"))
+    totals = per.groupBy("store_id").agg(F.sum("views").alias("_store_views"))
+    return per.join(totals, "store_id").select(
+        "store_id", "territory_id", "views", (F.col("views") / F.col("_store_views")).alias("share")
+    )

@@ -29,3 +29,37 @@ def test_stream_product_hour_views_equal_batch_counts(spark, tiny):
     batch = valid.groupBy("product_id", hour_key(F.col("local_time")).alias("date_id")).count()
     assert rows(streamed, ["product_id", "date_id", "views"]) == rows(batch, ["product_id", "date_id", "count"])
     assert streamed.agg(F.sum("views")).first()[0] == valid.count()
+
+
+def test_late_fact_corrections_brute_force(spark, tiny):
+    from clickstar.plans import loads as L
+    from clickstar.schemas import GRAIN
+
+    got = {r["msg_date"]: r.asDict() for r in L.late_fact_corrections(spark, tiny).collect()}
+    lookups = star.lookups_from_tables(spark, tiny)
+    rows = star.valid_grain_rows(star.judge(star.source_messages(spark, tiny)), lookups)
+    expected: dict = {}
+    for r in rows.select("msg_time", "local_time", *GRAIN).collect():
+        msg_date = r["msg_time"].date()
+        event_date = r["local_time"].date()
+        if event_date < msg_date:
+            e = expected.setdefault(msg_date, {"late_events": 0, "grains": set(), "days": set()})
+            e["late_events"] += 1
+            e["grains"].add(tuple(r[c] for c in GRAIN))
+            e["days"].add(event_date)
+    assert set(got) == set(expected)
+    for day, e in expected.items():
+        g = got[day]
+        assert (g["late_events"], g["grains"], g["days"], g["oldest_day"]) == (
+            e["late_events"], len(e["grains"]), len(e["days"]), min(e["days"])
+        )
+
+
+def test_store_territory_mix_shares(spark, tiny):
+    from clickstar.plans import loads as L
+
+    mix = L.store_territory_mix(spark, tiny)
+    per_store = mix.groupBy("store_id").agg(F.sum("share").alias("s")).collect()
+    assert all(abs(r["s"] - 1.0) < 1e-9 for r in per_store if r["s"] is not None)
+    facts = L.loaded_star(spark, tiny)["facts"]
+    assert mix.agg(F.sum("views")).first()[0] == facts.agg(F.sum("total_view")).first()[0]
