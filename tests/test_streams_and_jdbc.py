@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
 from clickstar.functions.keys import hour_key
@@ -9,12 +12,16 @@ from clickstar.sinks import jdbc
 
 
 def rows(df, cols):
-    return sorted(tuple(r) for r in df.select(*cols).collect())
+    return sorted((tuple(r) for r in df.select(*cols).collect()), key=repr)
 
 
-def test_jdbc_merge_equals_parquet_upsert(spark, tiny):
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_jdbc_merge_equals_parquet_upsert(spark, data_root, tables):
     cols = ["id", "product_id", "territory_id", "date_id", "os_id", "browser_id", "current_url", "referrer_url", "store_id", "total_view"]
-    assert rows(jdbc.write_jdbc_keyed_job(spark, tiny), cols) == rows(loads.additive_upsert_job(spark, tiny), cols)
+    folder = os.path.join(data_root, tables)
+    got = rows(jdbc.write_jdbc_keyed_job(spark, folder), cols)
+    want = rows(loads.additive_upsert_job(spark, folder), cols)
+    assert sorted(got, key=repr) == sorted(want, key=repr)
 
 
 def test_stream_quarantine_counts_equal_batch_counts(spark, tiny):
