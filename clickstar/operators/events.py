@@ -56,7 +56,7 @@ def decode_events(messages: DataFrame, value: str = "value", raw_value: str = "r
 
 
 def documents_as_events(docs: DataFrame) -> DataFrame:
-    """Documents of the document store as events: local_time judged like a message's."""
+    """Documents of the document store as events: local_time checked like a message's."""
     return docs.withColumn("local_time", parse_local_time(F.col("local_time")))
 
 

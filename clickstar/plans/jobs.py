@@ -32,7 +32,7 @@ KEY = star.MESSAGE_KEY
 
 
 def _flagged(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return star.judge(star.source_messages(spark, tables_dir))
+    return star.decode_and_validate(star.source_messages(spark, tables_dir))
 
 
 def _valid(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -341,7 +341,7 @@ def monitor_batch_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages, valid and invalid per committed micro-batch and partition."""
     msgs = star.source_messages(spark, tables_dir)
     ranges = topic_source.committed_ranges(read_table(spark, tables_dir, "stream_checkpoint"), msgs)
-    flagged = star.judge(topic_source.assign_batches(msgs, ranges))
+    flagged = star.decode_and_validate(topic_source.assign_batches(msgs, ranges))
     return reports.batch_flow(flagged, ranges)
 
 

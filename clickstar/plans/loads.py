@@ -185,9 +185,9 @@ def append_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
         "batch_id", F.lit(rest_id).cast("long")
     )
     all_batches = tagged.unionByName(rest)
-    wh.append_quarantine(star.quarantine_rows(star.judge(all_batches)))
+    wh.append_quarantine(star.quarantine_rows(star.decode_and_validate(all_batches)))
     replay = all_batches.filter(F.col("batch_id") == min([*ids, rest_id]))
-    wh.append_quarantine(star.quarantine_rows(star.judge(replay)))
+    wh.append_quarantine(star.quarantine_rows(star.decode_and_validate(replay)))
     for b in [*ids, rest_id]:
         wh.commit_batch(b)
     return wh.read("invalid_table")
@@ -251,7 +251,7 @@ def backfill_facts_from_documents(spark: SparkSession, tables_dir: str) -> DataF
 def check_foreign_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Converted fact groups of all messages with the dimensions that lack their keys."""
     lookups = star.lookups_from_tables(spark, tables_dir)
-    flagged = star.judge(star.source_messages(spark, tables_dir))
+    flagged = star.decode_and_validate(star.source_messages(spark, tables_dir))
     rows = star.valid_grain_rows(flagged, lookups)
     conformed = star.conform_events(rows)
     browsers = read_table(spark, tables_dir, "browser_members").select("browser_id").unionByName(
@@ -267,7 +267,7 @@ def check_foreign_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reconcile_load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row accounting for every message: valid, invalid, rejected at each step, counted."""
     lookups = star.lookups_from_tables(spark, tables_dir)
-    flagged = star.judge(star.source_messages(spark, tables_dir))
+    flagged = star.decode_and_validate(star.source_messages(spark, tables_dir))
     rows = star.valid_grain_rows(flagged, lookups)
     conformed = star.conform_events(rows)
     checked = check_foreign_keys_job(spark, tables_dir)
@@ -354,7 +354,7 @@ def store_territory_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_fact_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per broker day, the late events and the earlier facts they changed."""
     lookups = star.lookups_from_tables(spark, tables_dir)
-    rows = star.valid_grain_rows(star.judge(star.source_messages(spark, tables_dir)), lookups)
+    rows = star.valid_grain_rows(star.decode_and_validate(star.source_messages(spark, tables_dir)), lookups)
     return reports.late_fact_corrections(rows)
 
 
@@ -485,7 +485,7 @@ def archive_raw_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_quarantine_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running count of quarantined messages per failure reason and broker day."""
     root = run_folder(spark, "stream_quarantine_counts")
-    flagged = star.judge(_topic_stream(spark, tables_dir))
+    flagged = star.decode_and_validate(_topic_stream(spark, tables_dir))
     counts = aggregates.running_counts(reports.reason_events(flagged), ["msg_date", "reason"], "events")
     run_to_end(aggregates.start_latest_sink(counts, f"{root}/counts", f"{root}/_checkpoint"))
     return aggregates.read_latest(spark, f"{root}/counts", ["msg_date", "reason"])
@@ -496,7 +496,7 @@ def stream_product_hour_views(spark: SparkSession, tables_dir: str) -> DataFrame
     from clickstar.functions.keys import hour_key
 
     root = run_folder(spark, "stream_product_hour_views")
-    valid = star.judge(_topic_stream(spark, tables_dir)).filter(F.col("valid"))
+    valid = star.decode_and_validate(_topic_stream(spark, tables_dir)).filter(F.col("valid"))
     rows = valid.select("product_id", hour_key(F.col("local_time")).alias("date_id"))
     counts = aggregates.running_counts(rows, ["product_id", "date_id"], "views")
     run_to_end(aggregates.start_latest_sink(counts, f"{root}/views", f"{root}/_checkpoint"))

@@ -9,7 +9,7 @@ warehouse load have no entry here.
 
 from __future__ import annotations
 
-# Messages of the source topic decoded field by field, judged by the three rules.
+# Messages of the source topic decoded field by field and checked against the three rules.
 DECODED_MESSAGES = r"""
 m AS (
     SELECT topic_partition, msg_offset, msg_time, value, try(decode(value)) AS txt

@@ -1,6 +1,6 @@
 """The star load as composable steps, shared by batch jobs and micro-batches.
 
-messages -> judge (decode + validate) -> quarantine | valid
+messages -> decode_and_validate -> quarantine | valid
 valid -> grain rows (territory, families, hour key, defaults)
 grain rows -> members (browser, OS) and facts
 facts -> conversion to stored types -> key checks -> accepted | rejected
@@ -78,13 +78,13 @@ def source_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread(messages_of(read_table(spark, tables_dir, "topic_messages")))
 
 
-def judge(messages: DataFrame) -> DataFrame:
+def decode_and_validate(messages: DataFrame) -> DataFrame:
     """Decode and validate: the event fields plus raw_value, reasons and valid."""
     return flag_validity(decode_events(messages))
 
 
 def valid_events(messages: DataFrame) -> DataFrame:
-    return judge(messages).filter(F.col("valid"))
+    return decode_and_validate(messages).filter(F.col("valid"))
 
 
 def batch_columns(df: DataFrame) -> list[str]:
@@ -230,7 +230,7 @@ def star_batch(
     def keep(df: DataFrame) -> DataFrame:
         return df.persist(StorageLevel.MEMORY_AND_DISK) if persist else df
 
-    flagged = keep(flag_validity(messages) if decoded else judge(messages))
+    flagged = keep(flag_validity(messages) if decoded else decode_and_validate(messages))
     rows = keep(valid_grain_rows(flagged, lookups))
     by = batch_columns(rows)
     browsers = rows.select(*by, F.col("browser_id").cast("int"), "browser_name").distinct()

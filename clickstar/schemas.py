@@ -40,7 +40,7 @@ EVENT_FIELD_NAMES = [n for n, _ in EVENT_FIELDS]
 
 EVENT_SCHEMA = T.StructType([T.StructField(n, t) for n, t in EVENT_FIELDS])
 
-# What the JSON parser is asked for: local_time arrives as text and is judged
+# What the JSON parser is asked for: local_time arrives as text and is checked
 # by a strict pattern before it becomes a wall-clock timestamp.
 JSON_EVENT_SCHEMA = T.StructType(
     [

@@ -30,8 +30,8 @@ def test_fact_view_is_independent_of_message_order(spark, tiny):
     shuffled = msgs.orderBy(F.rand(7)).repartition(5)
     from clickstar.operators.facts import fact_view
 
-    a = fact_view(star.valid_grain_rows(star.judge(msgs), lookups))
-    b = fact_view(star.valid_grain_rows(star.judge(shuffled), lookups))
+    a = fact_view(star.valid_grain_rows(star.decode_and_validate(msgs), lookups))
+    b = fact_view(star.valid_grain_rows(star.decode_and_validate(shuffled), lookups))
     assert as_set(a, ["id", "total_view"]) == as_set(b, ["id", "total_view"])
 
 

@@ -26,7 +26,7 @@ def test_jdbc_merge_equals_parquet_upsert(spark, data_root, tables):
 
 def test_stream_quarantine_counts_equal_batch_counts(spark, tiny):
     streamed = loads.stream_quarantine_counts(spark, tiny)
-    batch = reason_events(star.judge(star.source_messages(spark, tiny))).groupBy("msg_date", "reason").count()
+    batch = reason_events(star.decode_and_validate(star.source_messages(spark, tiny))).groupBy("msg_date", "reason").count()
     assert rows(streamed, ["msg_date", "reason", "events"]) == rows(batch, ["msg_date", "reason", "count"])
 
 
@@ -44,7 +44,7 @@ def test_late_fact_corrections_brute_force(spark, tiny):
 
     got = {r["msg_date"]: r.asDict() for r in L.late_fact_corrections(spark, tiny).collect()}
     lookups = star.lookups_from_tables(spark, tiny)
-    rows = star.valid_grain_rows(star.judge(star.source_messages(spark, tiny)), lookups)
+    rows = star.valid_grain_rows(star.decode_and_validate(star.source_messages(spark, tiny)), lookups)
     expected: dict = {}
     for r in rows.select("msg_time", "local_time", *GRAIN).collect():
         msg_date = r["msg_time"].date()
