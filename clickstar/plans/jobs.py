@@ -99,6 +99,11 @@ def option_value_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.option_value_usage(_valid(spark, tables_dir))
 
 
+def product_view_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product and day, valid events at each funnel stage with cart and checkout rates."""
+    return reports.product_view_funnel(_valid(spark, tables_dir))
+
+
 def approx_distinct_devices_per_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct devices and exact views per product."""
     return reports.approx_distinct_devices(_valid(spark, tables_dir))

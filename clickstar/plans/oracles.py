@@ -721,3 +721,22 @@ ORACLE_SQL.update(
         "views_by_territory_day": VIEWS_BY_TERRITORY_DAY_SQL,
     }
 )
+
+PRODUCT_VIEW_FUNNEL_SQL = _with(
+    """
+    , c AS (
+        SELECT product_id, local_time::DATE AS full_date,
+               count(*) FILTER (WHERE collection = 'view_product_detail') AS detail_views,
+               count(*) FILTER (WHERE collection = 'select_product_option') AS option_selections,
+               count(*) FILTER (WHERE collection = 'add_to_cart_action') AS cart_adds,
+               count(*) FILTER (WHERE collection = 'checkout') AS checkouts
+        FROM v WHERE valid AND collection IN
+             ('view_product_detail', 'select_product_option', 'add_to_cart_action', 'checkout')
+        GROUP BY ALL
+    )
+    SELECT *, CASE WHEN detail_views > 0 THEN cart_adds / detail_views END AS cart_rate,
+           CASE WHEN cart_adds > 0 THEN checkouts / cart_adds END AS checkout_rate
+    FROM c
+    """
+)
+ORACLE_SQL["product_view_funnel"] = PRODUCT_VIEW_FUNNEL_SQL

@@ -406,3 +406,33 @@ def store_territory_mix(facts: DataFrame) -> DataFrame:
     return per.join(totals, "store_id").select(
         "store_id", "territory_id", "views", (F.col("views") / F.col("_store_views")).alias("share")
     )
+
+
+# Funnel stages: output column and the event type that counts for it, in funnel order.
+FUNNEL_STAGES = [
+    ("detail_views", "view_product_detail"),
+    ("option_selections", "select_product_option"),
+    ("cart_adds", "add_to_cart_action"),
+    ("checkouts", "checkout"),
+]
+
+
+def product_view_funnel(valid: DataFrame) -> DataFrame:
+    """Per product text and local date, valid events at each funnel stage and two ratios.
+
+    cart_rate is cart_adds / detail_views and checkout_rate is checkouts /
+    cart_adds (null when the divisor is 0).  Only (product, day) pairs with a
+    funnel event appear.  One conditional aggregation, combined map-side.
+    """
+    stage = F.col("collection")
+    funnel = valid.filter(stage.isin([t for _, t in FUNNEL_STAGES]))
+    counted = funnel.groupBy("product_id", F.col("local_time").cast("date").alias("full_date")).agg(
+        *[F.count_if(stage == F.lit(t)).cast("long").alias(name) for name, t in FUNNEL_STAGES]
+    )
+
+    def ratio(a: str, b: str) -> Column:
+        return F.when(F.col(b) > 0, F.col(a) / F.col(b))
+
+    return counted.withColumn("cart_rate", ratio("cart_adds", "detail_views")).withColumn(
+        "checkout_rate", ratio("checkouts", "cart_adds")
+    )

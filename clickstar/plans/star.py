@@ -230,7 +230,11 @@ def star_batch(
     def keep(df: DataFrame) -> DataFrame:
         return df.persist(StorageLevel.MEMORY_AND_DISK) if persist else df
 
-    flagged = keep(flag_validity(messages) if decoded else decode_and_validate(messages))
+    judged = flag_validity(messages) if decoded else decode_and_validate(messages)
+    # Cache only what the outputs use: message keys, the eight warehouse
+    # fields, the raw value and the verdict.
+    used = [c for c in [BATCH, "topic", *MESSAGE_KEY] if c in judged.columns]
+    flagged = keep(judged.select(*used, *PROJECTED_FIELDS, "raw_value", "reasons", "valid"))
     rows = keep(valid_grain_rows(flagged, lookups))
     by = batch_columns(rows)
     browsers = rows.select(*by, F.col("browser_id").cast("int"), "browser_name").distinct()
