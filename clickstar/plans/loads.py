@@ -248,8 +248,8 @@ def backfill_facts_from_documents(spark: SparkSession, tables_dir: str) -> DataF
     return wh.read_facts().select(*FACT_OUT)
 
 
-def check_foreign_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Converted fact groups of all messages with the dimensions that lack their keys."""
+def _key_checked(spark: SparkSession, tables_dir: str):
+    """Judged messages, their conversion, and the key check of accepted groups, planned once."""
     lookups = star.lookups_from_tables(spark, tables_dir)
     flagged = star.decode_and_validate(star.source_messages(spark, tables_dir))
     rows = star.valid_grain_rows(flagged, lookups)
@@ -261,16 +261,17 @@ def check_foreign_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         dimensions.family_members(rows, "os_id", "os_name").select("os_id")
     )
     dims = star.key_dimensions(lookups, browsers, oses)
-    return check_foreign_keys(star.accepted_counts(conformed), dims)
+    return flagged, conformed, check_foreign_keys(star.accepted_counts(conformed), dims)
+
+
+def check_foreign_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Converted fact groups of all messages with the dimensions that lack their keys."""
+    return _key_checked(spark, tables_dir)[2]
 
 
 def reconcile_load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row accounting for every message: valid, invalid, rejected at each step, counted."""
-    lookups = star.lookups_from_tables(spark, tables_dir)
-    flagged = star.decode_and_validate(star.source_messages(spark, tables_dir))
-    rows = star.valid_grain_rows(flagged, lookups)
-    conformed = star.conform_events(rows)
-    checked = check_foreign_keys_job(spark, tables_dir)
+    flagged, conformed, checked = _key_checked(spark, tables_dir)
     head = flagged.agg(
         F.count(F.lit(1)).cast("long").alias("messages"),
         F.count_if(F.col("valid")).cast("long").alias("valid"),
