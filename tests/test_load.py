@@ -176,3 +176,14 @@ def test_stream_resume_plus_before_equals_whole(spark, tiny):
     for k, v in resumed.items():
         assert only_after[k] - only_before.get(k, 0) == v
 
+
+
+def test_empty_batch_changes_nothing(spark, tiny):
+    wh = loads.new_warehouse(spark, tiny, "t_empty")
+    loads.seed_existing(spark, tiny, wh)
+    lookups = loads._lookups(spark, tiny, wh)
+    before = fact_counts(wh.read_facts())
+    load_batch(wh, star.source_messages(spark, tiny).limit(0), 0, lookups)
+    assert fact_counts(wh.read_facts()) == before
+    assert wh.read("invalid_table").count() == 0
+    assert wh.committed_batches() == [0]
