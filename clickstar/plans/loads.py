@@ -18,7 +18,7 @@ from clickstar.operators.facts import additive_upsert
 from clickstar.operators.quality import check_foreign_keys
 from clickstar.plans import reports, star
 from clickstar.plans.workspace import run_folder
-from clickstar.schemas import EVENT_FIELD_NAMES, GRAIN, TOPIC_SCHEMA
+from clickstar.schemas import GRAIN, TOPIC_SCHEMA
 from clickstar.sinks import topics
 from clickstar.sinks.concurrent import run_together
 from clickstar.sinks.warehouse import STATIC_TABLES, Warehouse
