@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import cache
 
@@ -23,10 +24,10 @@ from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
 from clickstar.llm.text import arrow_map, document_bytes
-from clickstar.llm.vocabulary import Remembered
+from clickstar.llm.vocabulary import Remembered, WordPieces
 
 BLOCK_IDS = 1 << 20
-SCHEMA = "part int, block int, width int, n_ids long, doc_ids array<long>, offsets array<long>, bits binary"
+SCHEMA = "part int, part_ids long, width int, n_ids long, doc_ids array<long>, offsets array<long>, bits binary"
 
 _WHITE = "\t-\r \x85\xa0  -     　"
 # A word with the blank before it, or white space that belongs to no word.
@@ -69,7 +70,9 @@ class IdEncoder:
         self.tokenizer.no_padding()
         self.specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.width = max(self.tokenizer.get_vocab_size() - 1, 1).bit_length()
-        self.known = Remembered(self._whole)
+        self.known = Remembered(
+            WordPieces(self.tokenizer, self._whole, lambda tokens: array("I", [t.id for t in tokens]).tobytes())
+        )
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()
@@ -98,14 +101,14 @@ def write_ids(docs: DataFrame, path: str, tokenizer_path: str, end_id: int) -> N
         encoder, part = _encoder(tokenizer_path), TaskContext.get().partitionId()
         end, width = np.uint32(end_id).tobytes(), max(encoder.width, int(end_id).bit_length())
         schema = pa.schema(
-            [("part", pa.int32()), ("block", pa.int32()), ("width", pa.int32()), ("n_ids", pa.int64()),
+            [("part", pa.int32()), ("part_ids", pa.int64()), ("width", pa.int32()), ("n_ids", pa.int64()),
              ("doc_ids", pa.list_(pa.int64())), ("offsets", pa.list_(pa.int64())), ("bits", pa.binary())]
         )
-        block, names, offsets, held = 0, [], [0], []
+        before, names, offsets, held = 0, [], [0], []
 
         def closed() -> pa.RecordBatch:
             ids = np.frombuffer(b"".join(held), np.uint32)
-            row = {"part": part, "block": block, "width": width, "n_ids": len(ids), "doc_ids": names, "offsets": offsets, "bits": pack(ids, width)}
+            row = {"part": part, "part_ids": before, "width": width, "n_ids": len(ids), "doc_ids": names, "offsets": offsets, "bits": pack(ids, width)}
             return pa.RecordBatch.from_pylist([row], schema=schema)
 
         for batch in batches:
@@ -116,7 +119,7 @@ def write_ids(docs: DataFrame, path: str, tokenizer_path: str, end_id: int) -> N
                 offsets.append(offsets[-1] + len(ids) // 4)
                 if offsets[-1] >= BLOCK_IDS:
                     yield closed()
-                    block, names, offsets, held = block + 1, [], [0], []
+                    before, names, offsets, held = before + offsets[-1], [], [0], []
         if names:
             yield closed()
 
@@ -130,24 +133,17 @@ def write_ids(docs: DataFrame, path: str, tokenizer_path: str, end_id: int) -> N
     )
 
 
-def _starts(store: DataFrame) -> DataFrame:
-    """Ids before every part.  There are as many rows as files, never as many as documents."""
-    parts = store.groupBy("part").agg(F.sum("n_ids").alias("n"))
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    return parts.select(F.col("part").alias("of_part"), F.coalesce(F.sum("n").over(before), F.lit(0)).alias("part_start"))
-
-
 def _blocks(spark: SparkSession, path: str) -> DataFrame:
     """The blocks of a store with ``block_start``, the ids before each."""
     store = spark.read.schema(SCHEMA).parquet(path)
-    inside = Window.partitionBy("part").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (
-        store.select("part", "block", "n_ids")
-        .withColumn("before", F.coalesce(F.sum("n_ids").over(inside), F.lit(0)))
-        .join(_starts(store), F.col("part") == F.col("of_part"))
-        .select(F.col("part").alias("of_part"), F.col("block").alias("of_block"), (F.col("before") + F.col("part_start")).alias("block_start"))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = (
+        store.groupBy("part").agg(F.sum("n_ids").alias("n"))
+        .select(F.col("part").alias("of_part"), F.coalesce(F.sum("n").over(before), F.lit(0)).alias("part_start"))
     )
-    return store.join(starts, (store["part"] == starts["of_part"]) & (store["block"] == starts["of_block"])).drop("of_part", "of_block")
+    # One small row per written file, so it can go to every task.
+    joined = store.join(F.broadcast(parts), F.col("part") == F.col("of_part"))
+    return joined.withColumn("block_start", F.col("part_ids") + F.col("part_start")).drop("of_part", "part_start")
 
 
 def read_ids(spark: SparkSession, path: str, doc_id: int) -> list[np.ndarray]:

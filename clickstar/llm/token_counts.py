@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from clickstar.llm.text import arrow_map, document_bytes
-from clickstar.llm.vocabulary import Remembered
+from clickstar.llm.vocabulary import Remembered, WordPieces
 
 CHUNK = 1 << 18
 _SPACE = b" \t\n\x0b\x0c\r"
@@ -39,15 +39,14 @@ class ChunkMap(NamedTuple):
 
 
 class CountingTransducer:
-    """Counts the tokens a tokenizer file gives, without special tokens added around the text."""
+    """Counts the tokens of a lower-casing byte-level BPE file, without special tokens around the text."""
 
     def __init__(self, path: str):
         tokenizer = Tokenizer.from_file(path)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self.emits = Remembered(
-            lambda word: len(tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False)) if word else 0
-        )
+        emitted = WordPieces(tokenizer, lambda text: len(tokenizer.encode(text, add_special_tokens=False)), len, lowered=True)
+        self.emits = Remembered(lambda word: emitted(word.decode("utf-8", "replace")))
 
     def chunk_map(self, chunk: bytes) -> ChunkMap:
         words = chunk.split()
@@ -95,7 +94,7 @@ def _transducer(path: str) -> CountingTransducer:
 def token_counts(docs: DataFrame, tokenizer_path: str, limit: int = 2048) -> DataFrame:
     """doc_id, n_bytes, n_tokens and over_limit of every row of ``docs``; null text counts as empty.
 
-    ``tokenizer_path`` is a tokenizers file that drops white space and is at the
+    ``tokenizer_path`` is a byte-level BPE file that lowers case and drops white space, at the
     same place on every machine.  Special strings inside a text are single
     tokens, as the library has it by default.
     """

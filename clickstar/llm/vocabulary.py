@@ -7,8 +7,12 @@ as encoding the text, while common words are looked up instead of encoded.
 
 from __future__ import annotations
 
+import re
+from codecs import charmap_decode
 from collections.abc import Callable
 
+from tokenizers import Tokenizer
+
 # Bounds a worker's memory: pieces kept, and the longest piece worth keeping.
 MAX_PIECES = 600_000
 MAX_PIECE = 64
@@ -28,3 +32,37 @@ class Remembered(dict):
                 self.clear()
             self[piece] = value
         return value
+
+
+# Marks that byte-level tokenizers cut off behind a word; an apostrophe may begin a contraction.
+_MARKS = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum() and chr(c) != "'")
+_LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+
+
+def _byte_letters() -> str:
+    """How byte-level vocabularies write bytes: visible ones as themselves, the others from U+0100 on."""
+    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    hidden = iter(range(256, 512))
+    return "".join(chr(b if b in visible else next(hidden)) for b in range(256))
+
+
+class WordPieces:
+    """What a byte-level BPE tokenizer makes of one piece of text.
+
+    Plain words and the marks behind them are looked up apart, so a word is
+    tokenized once whatever follows it; all else goes through the whole tokenizer.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, whole: Callable, part: Callable, lowered: bool = False):
+        """``whole`` maps a text and ``part`` the model's tokens to a value; values of parts add up."""
+        letters, model = _byte_letters(), tokenizer.model
+        self.whole, self.lowered = whole, lowered
+        self.parts = Remembered(lambda p: part(model.tokenize(charmap_decode(p.encode(), "strict", letters)[0])))
+
+    def __call__(self, piece: str):
+        word = piece.rstrip(_MARKS)
+        letters = word[1:] if word[:1] == " " else word
+        if not letters.isalpha() or not (letters.isascii() or _LATIN.fullmatch(letters)):
+            return self.whole(piece)
+        value = self.parts[word.lower() if self.lowered else word]
+        return value + self.parts[piece[len(word) :]] if len(word) < len(piece) else value
