@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickstar.llm.text import arrow_map, staged, without_documents
+from clickstar.llm.text import arrow_map, sampled_ids, staged, without_documents
 
 # Labelled texts the letter model is fitted on, at most.
 SAMPLE_DOCS = 20_000
@@ -31,7 +31,9 @@ def _triples(text: bytes) -> np.ndarray:
 
 def _letter_model(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
     """Languages and log probabilities (slot, language) from a bounded sample of labelled texts."""
-    sample = labelled.filter("declared IS NOT NULL AND text IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCS)
+    usable = labelled.filter("declared IS NOT NULL AND text IS NOT NULL")
+    chosen = sampled_ids(usable, SAMPLE_DOCS).withColumnRenamed("doc_id", "chosen_id")
+    sample = usable.join(F.broadcast(chosen), F.col("doc_id") == F.col("chosen_id"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
@@ -44,7 +46,8 @@ def _letter_model(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
         )
 
     total: dict[str, np.ndarray] = {}
-    for r in sample.select("declared", F.col("text").cast("binary").alias("text")).repartition(8).transform(arrow_map, run, "lang string, counts binary").toLocalIterator():
+    counted = sample.select("declared", F.col("text").cast("binary").alias("text")).repartition(8)
+    for r in counted.transform(arrow_map, run, "lang string, counts binary").toLocalIterator():
         total[r.lang] = total.get(r.lang, 0) + np.frombuffer(r.counts, np.int64)
     names = sorted(total)
     if not names:

@@ -55,6 +55,14 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def sampled_ids(rows: DataFrame, size: int) -> DataFrame:
+    """At most ``size`` values of ``doc_id``, the same ones every time; only ids travel for it."""
+    order = F.xxhash64("doc_id")
+    ids = rows.filter("doc_id IS NOT NULL").select("doc_id").distinct()
+    share = min(1.0, 2 * size / max(ids.count(), 1))  # leaves little more than needed to sort
+    return ids.filter(F.pmod(order, F.lit(1 << 30)) <= share * (1 << 30)).orderBy(order, "doc_id").limit(size)
+
+
 def without_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` without the rows whose ``doc_id`` is in ``dropped``; rows without an id stay."""
     gone = dropped.select(F.col("doc_id").alias("dropped_id"))

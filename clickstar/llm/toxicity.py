@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickstar.llm.text import arrow_map, document_bytes, staged
+from clickstar.llm.text import arrow_map, document_bytes, sampled_ids, staged
 
 # Labelled documents the class models are fitted on, at most.
 MAX_LABELS = 200_000
@@ -177,13 +177,10 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     toxic labels, or 0.
     """
     own = document_bytes(docs)
-    order = F.xxhash64("doc_id")
-    sample = (
-        labels.filter("toxic IN (0, 1) AND doc_id IS NOT NULL")
-        .groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max("toxic").cast("int").alias("toxic"))
-        .orderBy(order, "doc_id").limit(MAX_LABELS)
-    )
-    known = {r.doc_id: (r.toxic, r.part) for r in sample.select("doc_id", "toxic", F.pmod(order, F.lit(4)).alias("part")).toLocalIterator()}
+    usable = labels.filter("toxic IN (0, 1)").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int").alias("toxic"))
+    sample = usable.join(F.broadcast(sampled_ids(usable, MAX_LABELS)), "doc_id").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(4))
+    known = {r.doc_id: (r.toxic, r.part) for r in sample.withColumn("part", part).toLocalIterator()}
     if len({toxic for toxic, _ in known.values()}) < 2:
         share = max((toxic for toxic, _ in known.values()), default=0)
         return own.select("doc_id", F.lit(float(share)).alias("score"))
