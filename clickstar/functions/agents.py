@@ -21,9 +21,6 @@ DEFAULT_FAMILY = "Other"
 # so that generated methods stay below the JVM's size limits.
 _CHAIN = 200
 
-# A rule list is configuration read once on the driver; this bounds it.
-MAX_RULES = 20_000
-
 
 def family_column(
     rules: Sequence[tuple[str, str]], user_agent: Column, default: str = DEFAULT_FAMILY
@@ -45,16 +42,13 @@ def load_rules(rules: DataFrame, kind: str) -> list[tuple[str, str]]:
     """Ordered (pattern, family) pairs of one kind from a rule table.
 
     The table has columns rule_no, kind, pattern and family; rules are ordered
-    by ascending rule_no.  Rule tables are small configuration; a table over
-    ``MAX_RULES`` rows of one kind is refused rather than pulled to the driver.
+    by ascending rule_no.  Rule tables are configuration written by people, so
+    they fit the driver whatever the amount of data.
     """
     selected = (
         rules.filter(F.col("kind") == F.lit(kind))
         .select("rule_no", "pattern", "family")
-        .limit(MAX_RULES + 1)
         .collect()
     )
-    if len(selected) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} {kind} rules; split the rule table")
     selected.sort(key=lambda r: r["rule_no"])
     return [(r["pattern"], r["family"]) for r in selected]

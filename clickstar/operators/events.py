@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clickstar.functions.text import utf8_text
 from clickstar.schemas import EVENT_FIELD_NAMES, JSON_EVENT_SCHEMA, PROJECTED_FIELDS
@@ -18,6 +19,7 @@ LOCAL_TIME_PATTERN = (
 MISSING_URL = "Undefine"
 MISSING_PRODUCT = "-1"
 UNKNOWN_TERRITORY = -1
+ONE_OBJECT = T.StructType([T.StructField("event", JSON_EVENT_SCHEMA), T.StructField("end", T.IntegerType())])
 
 
 def parse_local_time(text: Column) -> Column:
@@ -41,14 +43,16 @@ def decode_events(messages: DataFrame, value: str = "value", raw_value: str = "r
     one-element ``inline`` generator, so filters on event fields stay above
     it instead of being inlined into one parse per referenced field.
     """
-    parsed = F.from_json(utf8_text(F.col(value)), JSON_EVENT_SCHEMA)
+    # Text behind the object, or a second object, would end the wrapper before its own "end".
+    wrapped = F.concat(F.lit('{"event":'), utf8_text(F.col(value)), F.lit(',"end":1}'))
+    parsed = F.from_json(wrapped, ONE_OBJECT, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     keep = [c for c in messages.columns if c != value]
     staged = messages.select(
         *keep, F.inline(F.array(F.struct(parsed.alias("_event"), F.col(value).alias(raw_value))))
     )
     fields = []
     for name in EVENT_FIELD_NAMES:
-        c = F.col("_event")[name]
+        c = F.when(F.col("_event")["end"] == 1, F.col("_event")["event"][name])
         if name == "local_time":
             c = parse_local_time(c)
         fields.append(c.alias(name))

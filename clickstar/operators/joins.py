@@ -18,17 +18,3 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a narrow input over at least ``min_partitions`` tasks before per-row work.
-
-    Only inputs with fewer partitions than that (default: the cluster's
-    default parallelism) are repartitioned, round-robin; a large input
-    already splits into many file tasks and is returned unchanged, without a
-    shuffle.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on or benefit from; a cluster's own settings win
@@ -23,6 +24,7 @@ def build_session(master: str | None = None, app_name: str = "clickstar", **conf
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for k, v in {**DEFAULT_CONF, **conf}.items():
+    given = dict(SparkConf().getAll())
+    for k, v in {**DEFAULT_CONF, **given, **conf}.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()

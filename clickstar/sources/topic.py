@@ -46,6 +46,7 @@ def stage_topic_folder(messages: DataFrame, path: str, messages_per_file: int) -
     """
     (
         messages.select(*TOPIC_COLUMNS)
+        .repartitionByRange("topic_partition", "msg_offset")
         .sortWithinPartitions("topic_partition", "msg_offset")
         .write.mode("overwrite")
         .option("maxRecordsPerFile", int(messages_per_file))

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickstar.operators.joins import spread
 from clickstar.plans.star import Lookups, prepared, star_batch
 from clickstar.sinks import fs
 from clickstar.sinks.concurrent import run_together
@@ -57,7 +56,7 @@ def load_batches(
         return
     first = min(batch_ids)
     result, held = star_batch(
-        spread(messages),
+        messages,
         lookups,
         wh.members_before("dim_browser", first),
         wh.members_before("dim_os", first),

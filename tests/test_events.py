@@ -147,3 +147,13 @@ def test_encode_documents_round_trip(spark):
     assert list(parsed) == EVENT_FIELD_NAMES
     assert parsed == doc
     assert df.select(F.col("_id")).first()[0] == row["_id"]
+
+
+def test_only_one_json_object_is_an_event(spark):
+    # Deliberately malformed messages, made up for this test.
+    good = '{"product_id":"7","store_id":"3"}'
+    values = [good, f" {good}\n", f"{good} xyz", f"{good}{good}", "{'product_id':'7'}", '{"product_id":"7","time_stamp":NaN}', "7", "[]", "", None]
+    rows = [(k, None if v is None else bytearray(v.encode())) for k, v in enumerate(values)]
+    events = decode_events(spark.createDataFrame(rows, "n int, value binary"))
+    got = {r["n"]: r["product_id"] for r in events.collect()}
+    assert got == {0: "7", 1: "7"} | {k: None for k in range(2, 10)}
