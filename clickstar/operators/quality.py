@@ -59,7 +59,7 @@ CONFORM_RULES = ["product_id", "store_id", "current_url_length", "referrer_url_l
 
 
 def conform_to_schema(facts: DataFrame) -> DataFrame:
-    """Convert fact rows to the stored types and list what fails.
+    """Convert fact rows, or the events they count, to the stored types and list what fails.
 
     product_id and store_id become 32-bit integers (white space trimmed,
     optional sign, decimal digits); their text is kept as raw_product_id and

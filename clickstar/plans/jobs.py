@@ -18,12 +18,13 @@ from clickstar.functions.calendar import calendar_columns
 from clickstar.functions.keys import hour_key as hour_key_of
 from clickstar.functions.keys import surrogate_key as key_of
 from clickstar.functions.urls import url_country_code as url_country_code_col
-from clickstar.operators import dimensions, facts, quality
+from clickstar.operators import dimensions, facts, quality, topic_health, visitors
 from clickstar.operators.enrich import lookup_territory as lookup_territory_op
 from clickstar.operators.events import fill_defaults as fill_defaults_op
-from clickstar.operators.events import documents_as_events, encode_documents as encode_documents_op
+from clickstar.operators.events import encode_documents as encode_documents_op
 from clickstar.operators.events import project_events as project_events_op
 from clickstar.plans import reports, star
+from clickstar.plans.workspace import write_report
 from clickstar.schemas import EVENT_FIELD_NAMES, GRAIN
 from clickstar.sources import country_csv, documents, product_map, read_table
 from clickstar.sources import topic as topic_source
@@ -209,26 +210,6 @@ def legacy_fact_id_collisions(spark: SparkSession, tables_dir: str) -> DataFrame
     return reports.legacy_fact_id_collisions(facts.with_fact_ids(counted))
 
 
-def conform_to_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fact rows converted to stored types, with conversion failures."""
-    counted = facts.count_views(_grain_rows(spark, tables_dir))
-    out = quality.conform_to_schema(counted)
-    return out.select(
-        "raw_product_id",
-        "raw_store_id",
-        "territory_id",
-        "date_id",
-        "os_id",
-        "browser_id",
-        "current_url",
-        "referrer_url",
-        "product_id",
-        "store_id",
-        "total_view",
-        "reasons",
-    )
-
-
 def dim_browser(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct browser families with their keys among valid events."""
     return dimensions.family_members(_grain_rows(spark, tables_dir), "browser_id", "browser_name")
@@ -243,7 +224,8 @@ def dim_os(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_country_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Well-formed rows of the country file."""
+    """Well-formed rows of the country file; the other lines go to a report."""
+    write_report(territory_csv_malformed_rows(spark, tables_dir), "country_file_malformed")
     return country_csv.read_country_csv(read_table(spark, tables_dir, "territory_csv"))
 
 
@@ -263,7 +245,8 @@ def read_json_map(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dim_product(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The product dimension."""
+    """The product dimension; entries with unusable keys or conflicting names go to a report."""
+    write_report(product_map_conflicts(spark, tables_dir), "product_map_issues")
     return dimensions.dim_product(read_table(spark, tables_dir, "product_entries"))
 
 
@@ -280,7 +263,7 @@ def dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _key_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(dim_name, value) of every text that gets a surrogate key."""
     rules = read_table(spark, tables_dir, "agent_rules")
-    countries = read_country_csv(spark, tables_dir)
+    countries = country_csv.read_country_csv(read_table(spark, tables_dir, "territory_csv"))
     other = spark.createDataFrame([(DEFAULT_FAMILY,)], "value string")
     browsers = rules.filter(F.col("kind") == "browser").select(F.col("family").alias("value")).unionByName(other)
     oses = rules.filter(F.col("kind") == "os").select(F.col("family").alias("value")).unionByName(other)
@@ -317,10 +300,10 @@ def check_primary_key(spark: SparkSession, tables_dir: str) -> DataFrame:
         {
             "dim_date": (dim_date(spark, tables_dir), "date_id"),
             "dim_territory": (_territories(spark, tables_dir), "territory_id"),
-            "dim_product": (dim_product(spark, tables_dir), "product_id"),
-            "dim_browser": (read_table(spark, tables_dir, "browser_members"), "browser_id"),
-            "dim_os": (read_table(spark, tables_dir, "os_members"), "os_id"),
-            "fact_view": (read_table(spark, tables_dir, "view_facts_prior"), "id"),
+            "dim_product": (dimensions.dim_product(read_table(spark, tables_dir, "product_entries")), "product_id"),
+            "browser_members": (read_table(spark, tables_dir, "browser_members"), "browser_id"),
+            "os_members": (read_table(spark, tables_dir, "os_members"), "os_id"),
+            "view_facts_prior": (read_table(spark, tables_dir, "view_facts_prior"), "id"),
         }
     )
 
@@ -350,7 +333,30 @@ def monitor_batch_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.batch_flow(flagged, ranges)
 
 
-def backfill_documents_as_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The document export as distinct events, for the backfill."""
-    return documents_as_events(read_documents(spark, tables_dir))
+def lost_offset_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of offsets missing from the source topic."""
+    return topic_health.lost_offsets(star.source_messages(spark, tables_dir))
+
+
+def topic_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages waiting behind the last committed batch, per partition."""
+    points = topic_source.resume_points(read_table(spark, tables_dir, "stream_checkpoint"))
+    return topic_health.backlog(star.source_messages(spark, tables_dir), points)
+
+
+# ---------------------------------------------------------------- visitors
+
+
+def visitor_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every device's visits, ended by half an hour without an event."""
+    return visitors.visitor_sessions(_valid(spark, tables_dir))
+
+
+def also_viewed_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten products that each product's visitors viewed most besides it."""
+    return visitors.also_viewed_products(_valid(spark, tables_dir))
+
 
+def campaign_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Checkouts per campaign that last brought the visitor."""
+    return visitors.campaign_attribution(_valid(spark, tables_dir))

@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 from clickstar.functions.agents import load_rules
 from clickstar.operators import dimensions
 from clickstar.operators.events import document_json, documents_as_events, encode_documents
-from clickstar.operators.facts import additive_upsert
+from clickstar.operators.facts import additive_upsert, count_views
 from clickstar.operators.quality import check_foreign_keys
+from clickstar.operators.quality import conform_to_schema as conform_to_schema_op
 from clickstar.plans import reports, star
 from clickstar.plans.workspace import run_folder
 from clickstar.schemas import GRAIN, TOPIC_SCHEMA
 from clickstar.sinks import topics
 from clickstar.sinks.concurrent import run_together
-from clickstar.sinks.warehouse import STATIC_TABLES, Warehouse
+from clickstar.sinks.warehouse import SEED_BATCH, STATIC_TABLES, Warehouse
 from clickstar.sources import country_csv, documents, read_table
 from clickstar.sources import topic as topic_source
 from clickstar.streaming import aggregates
@@ -51,16 +52,19 @@ def static_dimensions(spark: SparkSession, tables_dir: str) -> dict[str, DataFra
 
 
 def setup_warehouse(spark: SparkSession, tables_dir: str, wh: Warehouse) -> Warehouse:
-    """Create the tables if absent, load the static dimensions, report malformed country lines."""
+    """Create the tables if absent, load the static dimensions, report unusable country lines and products."""
     wh.create()
     malformed = country_csv.malformed_country_lines(read_table(spark, tables_dir, "territory_csv"))
 
+    issues = dimensions.product_entry_issues(read_table(spark, tables_dir, "product_entries"))
+
     def load(name: str, rows: DataFrame):
         return lambda: wh.load_dimension(name, rows)
 
     run_together(
         *[load(name, rows) for name, rows in static_dimensions(spark, tables_dir).items()],
         lambda: malformed.write.mode("overwrite").parquet(f"{wh.base}/_reports/country_file_malformed"),
+        lambda: issues.write.mode("overwrite").parquet(f"{wh.base}/_reports/product_map_issues"),
     )
     return wh
 
@@ -74,12 +78,14 @@ def new_warehouse(spark: SparkSession, tables_dir: str, name: str, fact_key: str
     return setup_warehouse(spark, tables_dir, Warehouse(spark, run_folder(spark, name), fact_key))
 
 
-def seed_existing(spark: SparkSession, tables_dir: str, wh: Warehouse, facts: bool = True) -> None:
-    """Load the members and facts an earlier load left."""
+def seed_existing(
+    spark: SparkSession, tables_dir: str, wh: Warehouse, facts: bool = True, covers: int = SEED_BATCH
+) -> None:
+    """Load the members and facts an earlier load left after batch ``covers``."""
     wh.seed_members("dim_browser", read_table(spark, tables_dir, "browser_members"))
     wh.seed_members("dim_os", read_table(spark, tables_dir, "os_members"))
     if facts:
-        wh.seed_facts(read_table(spark, tables_dir, "view_facts_prior"))
+        wh.seed_facts(read_table(spark, tables_dir, "view_facts_prior"), covers)
 
 
 def _counts(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
@@ -171,48 +177,41 @@ def replay_committed_batch(spark: SparkSession, tables_dir: str, replay_batch: i
 
 
 def append_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantine every invalid message, batch by batch, replaying one batch; read back.
+    """Quarantine every invalid message, batch by batch; read back.
 
     Batches are the checkpoint's committed ranges plus one batch for the
-    messages after them; all are written in one pass, then the first batch
-    is written again as a replay would.
+    messages after them; all are written in one pass.
     """
     wh = new_warehouse(spark, tables_dir, "append_quarantine")
     tagged, ids = committed_batches(spark, tables_dir)
     msgs = star.source_messages(spark, tables_dir)
     rest_id = (max(ids) + 1) if ids else 0
-    rest = msgs.join(tagged.select(*star.MESSAGE_KEY), star.MESSAGE_KEY, "left_anti").withColumn(
-        "batch_id", F.lit(rest_id).cast("long")
-    )
-    all_batches = tagged.unionByName(rest)
-    wh.append_quarantine(star.quarantine_rows(star.decode_and_validate(all_batches)))
-    replay = all_batches.filter(F.col("batch_id") == min([*ids, rest_id]))
-    wh.append_quarantine(star.quarantine_rows(star.decode_and_validate(replay)))
+    points = topic_source.resume_points(read_table(spark, tables_dir, "stream_checkpoint"))
+    rest = topic_source.messages_from(msgs, points).withColumn("batch_id", F.lit(rest_id).cast("long"))
+    wh.append_quarantine(star.quarantine_rows(star.decode_and_validate(tagged.unionByName(rest))))
     for b in [*ids, rest_id]:
         wh.commit_batch(b)
     return wh.read("invalid_table")
 
 
 def _one_batch(spark: SparkSession, tables_dir: str, name: str, fact_key: str = "grain", seed: bool = True) -> Warehouse:
-    """A warehouse loaded with all source messages as batch 0, then batch 0 replayed."""
+    """A warehouse loaded with all source messages as batch 0."""
     wh = new_warehouse(spark, tables_dir, name, fact_key)
     if seed:
         seed_existing(spark, tables_dir, wh)
     lookups = _lookups(spark, tables_dir, wh)
-    msgs = star.source_messages(spark, tables_dir)
-    load_batch(wh, msgs, 0, lookups)
-    load_batch(wh, msgs, 0, lookups)
+    load_batch(wh, star.source_messages(spark, tables_dir), 0, lookups)
     return wh
 
 
 def additive_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge one batch of legacy-keyed fact counts into the prior fact table (batch replayed once)."""
+    """Merge one batch of legacy-keyed fact counts into the prior fact table."""
     wh = _one_batch(spark, tables_dir, "additive_upsert", fact_key="legacy")
     return wh.read_facts()
 
 
 def rejected_facts_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The rejected-facts table after loading every message (batch replayed once)."""
+    """The rejected-facts table after loading every message."""
     wh = _one_batch(spark, tables_dir, "rejected_facts_load", seed=False)
     return wh.read("rejected_facts")
 
@@ -248,30 +247,53 @@ def backfill_facts_from_documents(spark: SparkSession, tables_dir: str) -> DataF
     return wh.read_facts().select(*FACT_OUT)
 
 
-def _key_checked(spark: SparkSession, tables_dir: str):
-    """Judged messages, their conversion, and the key check of accepted groups, planned once."""
+def _converted(spark: SparkSession, tables_dir: str):
+    """Judged messages, valid ones converted to stored types, and the dimensions their keys must be in."""
     lookups = star.lookups_from_tables(spark, tables_dir)
     flagged = star.decode_and_validate(star.source_messages(spark, tables_dir))
-    rows = star.valid_grain_rows(flagged, lookups)
-    conformed = star.conform_events(rows)
+    conformed = conform_to_schema_op(star.valid_grain_rows(flagged, lookups))
     browsers = read_table(spark, tables_dir, "browser_members").select("browser_id").unionByName(
-        dimensions.family_members(rows, "browser_id", "browser_name").select("browser_id")
+        star.family_keys(spark, lookups.browser_rules, "browser_id")
     )
     oses = read_table(spark, tables_dir, "os_members").select("os_id").unionByName(
-        dimensions.family_members(rows, "os_id", "os_name").select("os_id")
+        star.family_keys(spark, lookups.os_rules, "os_id")
     )
-    dims = star.key_dimensions(lookups, browsers, oses)
-    return flagged, conformed, check_foreign_keys(star.accepted_counts(conformed), dims)
+    return flagged, conformed, star.key_dimensions(lookups, browsers, oses)
+
+
+def _with_rejects_stored(spark: SparkSession, name: str, rows: DataFrame, rejects) -> DataFrame:
+    """``rows`` written once and read back, after ``rejects(rows)`` went to a warehouse's rejected_facts."""
+    wh = Warehouse(spark, run_folder(spark, name)).create()
+    path = f"{wh.base}/_reports/{name}"
+    rows.write.parquet(path)
+    rows = spark.read.schema(rows.schema).parquet(path)
+    wh.append_rejected(rejects(rows), 0)
+    wh.commit_batch(0)
+    return rows
+
+
+def conform_to_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact rows converted to stored types, with conversion failures; those that fail are stored as rejected."""
+    counted = count_views(star.valid_grain_rows(
+        star.decode_and_validate(star.source_messages(spark, tables_dir)), star.lookups_from_tables(spark, tables_dir)
+    ))
+    rows = conform_to_schema_op(counted).select(
+        "raw_product_id", "raw_store_id", *GRAIN[1:-1], "product_id", "store_id", "total_view", "reasons"
+    )
+    return _with_rejects_stored(spark, "conform_to_schema", rows, star.rejected_conversion)
 
 
 def check_foreign_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Converted fact groups of all messages with the dimensions that lack their keys."""
-    return _key_checked(spark, tables_dir)[2]
+    """Converted fact groups with the dimensions that lack their keys; those with any are stored as rejected."""
+    _, conformed, dims = _converted(spark, tables_dir)
+    checked = check_foreign_keys(star.accepted_counts(conformed), dims)
+    return _with_rejects_stored(spark, "check_foreign_keys", checked, star.rejected_keys)
 
 
 def reconcile_load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row accounting for every message: valid, invalid, rejected at each step, counted."""
-    flagged, conformed, checked = _key_checked(spark, tables_dir)
+    flagged, conformed, dims = _converted(spark, tables_dir)
+    checked = check_foreign_keys(star.accepted_counts(conformed), dims)
     head = flagged.agg(
         F.count(F.lit(1)).cast("long").alias("messages"),
         F.count_if(F.col("valid")).cast("long").alias("valid"),
@@ -354,9 +376,9 @@ def store_territory_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_fact_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per broker day, the late events and the earlier facts they changed."""
-    lookups = star.lookups_from_tables(spark, tables_dir)
-    rows = star.valid_grain_rows(star.decode_and_validate(star.source_messages(spark, tables_dir)), lookups)
-    return reports.late_fact_corrections(rows)
+    _, conformed, dims = _converted(spark, tables_dir)
+    checked = check_foreign_keys(conformed.filter(F.size("reasons") == 0), dims)
+    return reports.late_fact_corrections(checked.filter(F.size("missing") == 0))
 
 
 def approx_hourly_view_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -393,13 +415,24 @@ def stream_star_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Restart from the checkpoint's committed offsets; the facts of the messages after them."""
+    """Restart a stopped load from its committed offsets; what the messages after them add to the facts.
+
+    The warehouse is as the load left it: its facts, members and offsets log.
+    New batches follow the last committed one; a batch that was planned but
+    not committed is read again under its old id.
+    """
     wh = new_warehouse(spark, tables_dir, "stream_resume")
-    lookups = _lookups(spark, tables_dir, wh)
-    points = topic_source.resume_points(read_table(spark, tables_dir, "stream_checkpoint"))
-    stream = topic_source.messages_from(_topic_stream(spark, tables_dir), points)
+    wh.import_offsets(read_table(spark, tables_dir, "stream_checkpoint"))
+    stopped = wh.last_batch()
+    seed_existing(spark, tables_dir, wh, covers=stopped)
+    resume(wh, _topic_stream(spark, tables_dir), _lookups(spark, tables_dir, wh))
+    return wh.facts_added(stopped).select(*FACT_OUT)
+
+
+def resume(wh: Warehouse, topic: DataFrame, lookups: star.Lookups) -> None:
+    """Load everything in the ``topic`` stream from the warehouse's committed offsets on."""
+    stream = topic_source.messages_from(topic, topic_source.resume_points(wh.offsets()))
     run_to_end(start_star_stream(wh, stream, lookups))
-    return wh.read_facts().select(*FACT_OUT)
 
 
 def stream_rate_limit(
@@ -473,11 +506,9 @@ def export_documents_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def archive_raw_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Archive the source messages by UTC day, twice; the archive read back."""
+    """Archive the source messages by UTC day; the archive read back."""
     root = run_folder(spark, "archive_raw_messages")
-    msgs = star.source_messages(spark, tables_dir)
-    for _ in range(2):
-        topics.archive_by_day(msgs, f"{root}/archive")
+    topics.archive_by_day(star.source_messages(spark, tables_dir), f"{root}/archive")
     return spark.read.parquet(f"{root}/archive").select(
         "archive_date", "topic_partition", "msg_offset", "msg_time", "msg_key", "value"
     )

@@ -365,23 +365,22 @@ def reason_events(flagged: DataFrame) -> DataFrame:
 
 
 
-def late_fact_corrections(rows: DataFrame) -> DataFrame:
-    """Per UTC broker day, how late events changed facts of earlier days.
+def late_fact_corrections(rows: DataFrame, late_after: int = 3600) -> DataFrame:
+    """Per UTC broker day, how events that came late changed facts already counted.
 
-    ``rows`` are valid events with their grain keys, local time and broker
-    time.  An event is late when its local date is before its broker date.
+    ``rows`` are events accepted into the fact table, with their grain keys.
+    An event is late when it reached the broker at least ``late_after`` seconds
+    after it happened (``time_stamp``); without a time stamp none is known to be.
     One row per broker day with late events: late_events, the distinct fact
-    grains they touched (grains), the distinct earlier days touched (days)
+    grains they touched (grains), the distinct local days of those facts (days)
     and the oldest such day.  Distinct counts are exact (two-level
     aggregation), so a day with many late events is still combined map-side.
     """
     from clickstar.schemas import GRAIN
 
-    late = rows.select(
-        utc_date(F.col("msg_time")).alias("msg_date"),
-        F.col("local_time").cast("date").alias("event_date"),
-        *GRAIN,
-    ).filter(F.col("event_date") < F.col("msg_date"))
+    late = rows.filter(F.unix_timestamp("msg_time") - F.col("time_stamp") >= late_after).select(
+        utc_date(F.col("msg_time")).alias("msg_date"), F.col("local_time").cast("date").alias("event_date"), *GRAIN
+    )
     per_grain = late.groupBy("msg_date", *GRAIN).agg(
         F.count(F.lit(1)).alias("_n"), F.min("event_date").alias("_first")
     )

@@ -14,15 +14,14 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickstar.functions.agents import load_rules
-from clickstar.functions.keys import grain_fact_id
-from clickstar.functions.text import parse_int32
+from clickstar.functions.agents import DEFAULT_FAMILY, load_rules
+from clickstar.functions.keys import grain_fact_id, surrogate_key
 from clickstar.operators.dimensions import dim_date, dim_product, dim_territory
 from clickstar.operators.enrich import grain_rows, territory_codes
 from clickstar.operators.events import decode_events
 from clickstar.operators.facts import legacy_id_column
-from clickstar.operators.quality import CONFORM_RULES, check_foreign_keys, failed_rules, flag_validity, key_set
-from clickstar.schemas import FACT_URL_MAX_CHARS, GRAIN, PROJECTED_FIELDS
+from clickstar.operators.quality import check_foreign_keys, conform_to_schema, flag_validity, key_set
+from clickstar.schemas import GRAIN, PROJECTED_FIELDS
 from clickstar.sources import read_table
 from clickstar.sources.country_csv import read_country_csv
 from clickstar.sources.topic import messages_of
@@ -104,63 +103,46 @@ def valid_grain_rows(flagged: DataFrame, lookups: Lookups) -> DataFrame:
     return grain_rows(valid, lookups.dim_territory, lookups.browser_rules, lookups.os_rules)
 
 
-def conform_events(rows: DataFrame) -> DataFrame:
-    """Per event, the stored-type ids and the conversion failures (``reasons``).
-
-    Conversion depends only on grain values, so judging events one by one
-    gives the same verdict as judging their fact rows, and lets accepted and
-    refused events be counted in one aggregation each.
-    """
-    limit = F.lit(FACT_URL_MAX_CHARS)
-    out = rows.withColumn("raw_product_id", F.col("product_id")).withColumn("raw_store_id", F.col("store_id"))
-    out = out.withColumn("product_id", parse_int32(F.col("raw_product_id"))).withColumn(
-        "store_id", parse_int32(F.col("raw_store_id"))
-    )
-    rules = {
-        "product_id": F.col("product_id").isNotNull(),
-        "store_id": F.col("store_id").isNotNull(),
-        "current_url_length": F.length("current_url") <= limit,
-        "referrer_url_length": F.length("referrer_url") <= limit,
-    }
-    return out.withColumn("reasons", failed_rules(rules, CONFORM_RULES))
-
-
 def accepted_counts(conformed: DataFrame) -> DataFrame:
     """Views per stored-type grain among events that converted."""
     ok = conformed.filter(F.size("reasons") == 0)
     return ok.groupBy(*batch_columns(conformed), *GRAIN).agg(F.count(F.lit(1)).cast("long").alias("total_view"))
 
 
-REJECTED_COLUMNS = [
-    "product_id",
-    "territory_id",
-    "date_id",
-    "os_id",
-    "browser_id",
-    "current_url",
-    "referrer_url",
-    "store_id",
-    "total_view",
-    "reasons",
-]
+RAW_GRAIN = ["raw_product_id", *GRAIN[1:-1], "raw_store_id"]
 
 
 def rejected_conversion(conformed: DataFrame) -> DataFrame:
-    """Fact rows refused at conversion, with their raw id text and reasons."""
+    """Fact rows refused at conversion, with their raw id text and reasons.
+
+    ``conformed`` holds events, or fact rows that carry their ``total_view``.
+    """
     bad = conformed.filter(F.size("reasons") > 0)
-    raw_grain = ["raw_product_id", "territory_id", "date_id", "os_id", "browser_id", "current_url", "referrer_url", "raw_store_id"]
+    views = F.sum("total_view") if "total_view" in conformed.columns else F.count(F.lit(1))
     by = batch_columns(conformed)
-    counted = bad.groupBy(*by, *raw_grain, "reasons").agg(F.count(F.lit(1)).cast("long").alias("total_view"))
+    counted = bad.groupBy(*by, *RAW_GRAIN, "reasons").agg(views.cast("long").alias("total_view"))
     return counted.select(
         *by,
         F.col("raw_product_id").alias("product_id"),
-        *raw_grain[1:-1],
+        *GRAIN[1:-1],
         F.col("raw_store_id").alias("store_id"),
         "total_view",
         "reasons",
     )
 
 
+def family_keys(spark: SparkSession, rules: list[tuple[str, str]], key: str) -> DataFrame:
+    """The key of every family that events can get under ``rules``.
+
+    A load stores the families of its events before it checks its facts, so
+    these keys stand for them without reading the events again.
+    """
+    names = sorted({family for _, family in rules} | {DEFAULT_FAMILY})
+    return spark.createDataFrame([(n,) for n in names], "name string").select(
+        surrogate_key(F.col("name")).cast("int").alias(key)
+    )
+
+
 def key_dimensions(lookups: Lookups, browsers: DataFrame, oses: DataFrame) -> dict[str, DataFrame]:
     return {
         "product": lookups.dim_product,
@@ -229,6 +211,7 @@ def star_batch(
     def keep(df: DataFrame) -> DataFrame:
         return df.persist(StorageLevel.MEMORY_AND_DISK) if persist else df
 
+    spark = messages.sparkSession
     judged = flag_validity(messages) if decoded else decode_and_validate(messages)
     # Cache only what the outputs use: message keys, the eight warehouse
     # fields, the raw value and the verdict.
@@ -238,11 +221,11 @@ def star_batch(
     by = batch_columns(rows)
     browsers = rows.select(*by, F.col("browser_id").cast("int"), "browser_name").distinct()
     oses = rows.select(*by, F.col("os_id").cast("int"), "os_name").distinct()
-    conformed = conform_events(rows)
+    conformed = conform_to_schema(rows)
     dims = key_dimensions(
         lookups,
-        stored_browsers.select("browser_id").unionByName(browsers.select("browser_id")),
-        stored_oses.select("os_id").unionByName(oses.select("os_id")),
+        stored_browsers.select("browser_id").unionByName(family_keys(spark, lookups.browser_rules, "browser_id")),
+        stored_oses.select("os_id").unionByName(family_keys(spark, lookups.os_rules, "os_id")),
     )
     checked = keep(check_foreign_keys(accepted_counts(conformed), dims))
     rejected = rejected_conversion(conformed).unionByName(rejected_keys(checked))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+log = logging.getLogger(__name__)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,3 +32,11 @@ def shared_folder(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new folder for one run of job ``name`` under the shared folder."""
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def write_report(rows: DataFrame, name: str) -> str:
+    """Write a problem report to a new folder under the shared folder; its place is logged and returned."""
+    path = run_folder(rows.sparkSession, name)
+    rows.write.parquet(path)
+    log.info("report %s written to %s", name, path)
+    return path

@@ -56,6 +56,15 @@ def read_text(spark: SparkSession, path: str) -> str | None:
     return bytes(data).decode("utf-8")
 
 
+def date_by_name(spark: SparkSession, path: str) -> None:
+    """Date the files directly under ``path`` one millisecond apart, in the order of their names."""
+    fs, p = _fs_path(spark, path)
+    files = sorted((s.getPath() for s in fs.listStatus(p) if s.isFile()), key=lambda f: f.getName())
+    newest = spark.sparkContext._jvm.java.lang.System.currentTimeMillis()
+    for age, file in enumerate(reversed(files)):
+        fs.setTimes(file, newest - age, -1)
+
+
 def is_dir(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_path(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())

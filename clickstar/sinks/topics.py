@@ -84,7 +84,8 @@ def archive_by_day(messages: DataFrame, folder: str) -> None:
     """Write raw messages into one folder per UTC day of broker time.
 
     Dynamic partition overwrite replaces exactly the days being written, so a
-    rerun over the same messages leaves one copy of each.
+    rerun over the same messages leaves one copy of each.  Messages are dealt
+    by ranges of day and offset, so a busy day is written by several tasks.
     """
     rows = messages.select(
         utc_date(F.col("msg_time")).alias("archive_date"),
@@ -95,7 +96,7 @@ def archive_by_day(messages: DataFrame, folder: str) -> None:
         "value",
     )
     (
-        rows.repartition("archive_date")
+        rows.repartitionByRange("archive_date", "topic_partition", "msg_offset")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("archive_date")

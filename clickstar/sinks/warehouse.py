@@ -144,7 +144,7 @@ class Warehouse:
         rows = self._read(table, _with_batch(schema))
         if table in MEMBER_COLUMNS:
             return rows.drop("batch_id")
-        return rows.filter(F.col("batch_id").isin(self._visible_batches())).drop("batch_id")
+        return rows.filter(F.col("batch_id") <= self.last_batch()).drop("batch_id")
 
     def members_before(self, table: str, batch_id: int) -> DataFrame:
         """Members stored by batches before ``batch_id`` (seeded members included)."""
@@ -155,8 +155,9 @@ class Warehouse:
         """Batches whose writes all completed, in ascending order."""
         return sorted(int(n) for n in fs.list_names(self.spark, self.path("_batches")) if n.lstrip("-").isdigit())
 
-    def _visible_batches(self) -> list[int]:
-        return [SEED_BATCH, *self.committed_batches()]
+    def last_batch(self) -> int:
+        """The newest committed batch.  Batches load in order, so every batch up to it is complete."""
+        return max([SEED_BATCH, *self.committed_batches()])
 
     def snapshots(self) -> list[int]:
         """Batch ids covered by the complete snapshots, ascending."""
@@ -175,26 +176,27 @@ class Warehouse:
         the deltas of the committed batches after it.
         """
         covers = [c for c in self.snapshots() if as_of is None or c <= as_of]
-        start = covers[-1] if covers else None
-        batches = [
-            b
-            for b in self.committed_batches()
-            if (start is None or b > start) and (as_of is None or b <= as_of)
-        ]
-        schema = WAREHOUSE_SCHEMAS["fact_view"]
-        if start is not None:
-            table = self.spark.read.schema(schema).parquet(
-                f"{self.path('fact_view/snapshot')}/covers={start}"
-            )
-        else:
-            table = self.spark.createDataFrame([], schema)
-        deltas = self._read("fact_view/delta", _with_batch(schema)).filter(F.col("batch_id").isin(batches))
-        return additive_upsert(table, deltas, key=FACT_KEYS[self.fact_key])
+        if not covers:
+            return self.facts_added(SEED_BATCH, as_of)
+        table = self.spark.read.schema(WAREHOUSE_SCHEMAS["fact_view"]).parquet(
+            f"{self.path('fact_view/snapshot')}/covers={covers[-1]}"
+        )
+        return additive_upsert(table, self._deltas(covers[-1], as_of), key=FACT_KEYS[self.fact_key])
+
+    def facts_added(self, after: int, as_of: int | None = None) -> DataFrame:
+        """What the committed batches after batch ``after`` added to the fact table."""
+        nothing = self.spark.createDataFrame([], WAREHOUSE_SCHEMAS["fact_view"])
+        return additive_upsert(nothing, self._deltas(after, as_of), key=FACT_KEYS[self.fact_key])
+
+    def _deltas(self, after: int, as_of: int | None) -> DataFrame:
+        last = self.last_batch() if as_of is None else min(as_of, self.last_batch())
+        rows = self._read("fact_view/delta", _with_batch(WAREHOUSE_SCHEMAS["fact_view"]))
+        return rows.filter((F.col("batch_id") > after) & (F.col("batch_id") <= last))
 
     def offsets(self) -> DataFrame:
         """Offsets log in checkpoint-table form: batch_id, topic, topic_partition, end_offset, committed."""
         rows = self._read("stream_offsets", _with_batch(OFFSETS_SCHEMA))
-        committed = F.col("batch_id").isin(self.committed_batches())
+        committed = F.col("batch_id") <= self.last_batch()
         return rows.select("batch_id", "topic", "topic_partition", "end_offset", committed.alias("committed"))
 
     # ------------------------------------------------------------ writing
@@ -218,6 +220,30 @@ class Warehouse:
             .parquet(self.path(table))
         )
 
+    def empty_batches(self, batch_ids: Sequence[int]) -> None:
+        """Empty what earlier attempts at these batches wrote, before they load again.
+
+        Dynamic overwrite leaves a partition alone when the new output has no
+        rows for it, so without this a replay could keep rows it no longer gives.
+        """
+        schemas = {
+            **{t: WAREHOUSE_SCHEMAS[t] for t in BATCH_TABLES},
+            "fact_view/delta": WAREHOUSE_SCHEMAS["fact_view"],
+            "stream_offsets": OFFSETS_SCHEMA,
+        }
+
+        def empty(path: str, schema: T.StructType):
+            return lambda: self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
+
+        written = [
+            empty(path, schema)
+            for table, schema in schemas.items()
+            for b in batch_ids
+            if fs.exists(self.spark, path := f"{self.path(table)}/batch_id={int(b)}")
+        ]
+        if written:
+            run_together(*written)
+
     def _write_batch(self, table: str, rows: DataFrame, batch_id: int) -> None:
         self._write_batches(table, rows.withColumn("batch_id", F.lit(int(batch_id))))
 
@@ -261,11 +287,11 @@ class Warehouse:
         """Store members found in an existing warehouse (written as batch -1)."""
         self._write_batch(table, members, SEED_BATCH)
 
-    def seed_facts(self, facts: DataFrame) -> None:
-        """Store an existing fact table as the first snapshot (covering batch -1)."""
+    def seed_facts(self, facts: DataFrame, covers: int = SEED_BATCH) -> None:
+        """Store an existing fact table as a snapshot that holds all batches up to ``covers``."""
         cols = [F.col(f.name).cast(f.dataType) for f in WAREHOUSE_SCHEMAS["fact_view"].fields]
         facts.select(*cols).write.mode("overwrite").parquet(
-            f"{self.path('fact_view/snapshot')}/covers={SEED_BATCH}"
+            f"{self.path('fact_view/snapshot')}/covers={int(covers)}"
         )
 
     def _batched(self, rows: DataFrame, batch_id: int | None) -> DataFrame:
@@ -311,6 +337,19 @@ class Warehouse:
         """Mark a batch as fully written; readers ignore batches without the mark."""
         fs.write_text(self.spark, f"{self.path('_batches')}/{int(batch_id)}", "")
 
+    def first_batch_of(self, query_name: str) -> int:
+        """The batch id that micro-batch 0 of a streaming query has in this warehouse.
+
+        It follows the batches committed before the query first started, and is
+        kept beside the query's checkpoint so that restarts number alike.
+        """
+        note = f"{self.checkpoint(query_name)}-first-batch"
+        kept = fs.read_text(self.spark, note)
+        if kept is None:
+            kept = str(self.last_batch() + 1)
+            fs.write_text(self.spark, note, kept)
+        return int(kept)
+
     # ------------------------------------------------------------ compaction
 
     def compact(self) -> int | None:

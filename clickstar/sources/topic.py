@@ -26,10 +26,13 @@ from pyspark.sql.window import Window
 from clickstar.functions.text import utf8_text
 from clickstar.operators.joins import broadcast_if_small
 from clickstar.schemas import TOPIC_SCHEMA
+from clickstar.sinks import fs
 
 SOURCE_TOPIC = "spark"
 RELAY_TOPIC = "airflow"
 
+EARLIEST = -2  # how Kafka writes the first offset of a partition
+
 TOPIC_COLUMNS = [f.name for f in TOPIC_SCHEMA.fields]
 
 
@@ -42,7 +45,8 @@ def stage_topic_folder(messages: DataFrame, path: str, messages_per_file: int) -
     """Write messages as a topic folder whose files hold at most ``messages_per_file`` each.
 
     Files are sorted by partition and offset, so a file covers a contiguous
-    run of offsets.  The folder can then be replayed by ``read_topic_stream``.
+    run of offsets, and dated in that order, which is the order a file stream
+    reads them in.  The folder can then be replayed by ``read_topic_stream``.
     """
     (
         messages.select(*TOPIC_COLUMNS)
@@ -52,6 +56,7 @@ def stage_topic_folder(messages: DataFrame, path: str, messages_per_file: int) -
         .option("maxRecordsPerFile", int(messages_per_file))
         .parquet(path)
     )
+    fs.date_by_name(messages.sparkSession, path)
 
 
 def read_topic_stream(
@@ -106,7 +111,7 @@ def kafka_starting_offsets(points: DataFrame, topic: str = SOURCE_TOPIC) -> str:
     One row per topic partition, so the result is bounded by the partition count.
     """
     rows = points.select("topic_partition", "start_offset").collect()
-    return json.dumps({topic: {str(r[0]): int(r[1]) for r in rows}})
+    return json.dumps({topic: {str(r[0]): EARLIEST if r[1] is None else int(r[1]) for r in rows}})
 
 
 # ---------------------------------------------------------------- checkpoints
@@ -199,12 +204,15 @@ def assign_batches(messages: DataFrame, ranges: DataFrame, bucket_size: int = 10
 def messages_from(messages: DataFrame, points: DataFrame) -> DataFrame:
     """Messages at or after their partition's start offset (null start: all).
 
-    Partitions absent from ``points`` are read from the beginning.
+    Partitions absent from ``points`` are read from the beginning.  There is
+    one start per topic partition, so they become literal filters that reach
+    the scan, which then skips what was read before.
     """
-    p = broadcast_if_small(points.select(F.col("topic_partition").alias("p_partition"), "start_offset"))
-    joined = messages.join(p, messages["topic_partition"] == p["p_partition"], "left")
-    keep = F.col("start_offset").isNull() | (F.col("msg_offset") >= F.col("start_offset"))
-    return joined.filter(keep).drop("p_partition", "start_offset")
+    for partition, start in points.select("topic_partition", "start_offset").collect():
+        if start is not None:
+            passed = (F.col("topic_partition") == partition) & (F.col("msg_offset") < start)
+            messages = messages.filter(~passed)
+    return messages
 
 
 def read_topic_batch(messages: DataFrame, checkpoint: DataFrame, topic: str = SOURCE_TOPIC) -> DataFrame:
@@ -212,16 +220,15 @@ def read_topic_batch(messages: DataFrame, checkpoint: DataFrame, topic: str = SO
 
     The range per partition runs from its last committed end offset up to,
     not including, the end offset of its uncommitted batch; partitions without
-    checkpoint rows give nothing.  Null and empty values are skipped; invalid
+    a planned batch give nothing.  Null and empty values are skipped; invalid
     UTF-8 becomes U+FFFD and white space is kept.
     """
-    r = broadcast_if_small(pending_range(checkpoint, topic).withColumnRenamed("topic_partition", "r_partition"))
-    m = messages_of(messages, topic)
-    joined = m.join(r, m["topic_partition"] == r["r_partition"], "inner")
-    in_range = (F.col("start_offset").isNull() | (F.col("msg_offset") >= F.col("start_offset"))) & (
-        F.col("end_offset").isNull() | (F.col("msg_offset") < F.col("end_offset"))
-    )
+    wanted = F.lit(False)
+    for partition, start, end in pending_range(checkpoint, topic).collect():  # one row per topic partition
+        if end is not None:
+            offset = F.col("msg_offset")
+            wanted |= (F.col("topic_partition") == partition) & (offset >= (start or 0)) & (offset < end)
     nonempty = F.col("value").isNotNull() & (F.length("value") > 0)
-    return joined.filter(in_range & nonempty).select(
+    return messages_of(messages, topic).filter(wanted & nonempty).select(
         "topic_partition", "msg_offset", utf8_text(F.col("value")).alias("text")
     )

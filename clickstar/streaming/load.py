@@ -48,12 +48,13 @@ def load_batches(
     """Load raw messages tagged with ``batch_id`` into the warehouse, all batches in one pass.
 
     Order: quarantine, members (before facts), rejected facts, fact counts,
-    offsets, then a completion mark per batch.  Replaying batches rewrites
-    exactly their partitions with the same rows.  ``decoded`` input already
+    offsets, then a completion mark per batch.  Replaying batches replaces all
+    that they wrote before and touches no other batch.  ``decoded`` input already
     holds event fields (as a document export does).
     """
     if not batch_ids:
         return
+    wh.empty_batches(batch_ids)
     first = min(batch_ids)
     result, held = star_batch(
         messages,
@@ -102,11 +103,13 @@ def start_star_stream(
     Without ``trigger_interval`` the query processes what is available and
     stops (``availableNow``, which honours per-trigger caps); with one, it
     runs on a processing-time trigger until stopped.  ``on_batch(df, id)``,
-    when given, runs after each batch is loaded.
+    when given, runs after each batch is loaded.  Batch ids follow those the
+    warehouse already holds.
     """
+    first = wh.first_batch_of(query_name)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        load_batch(wh, batch, batch_id, lookups)
+        load_batch(wh, batch, first + batch_id, lookups)
         if on_batch is not None:
             on_batch(batch, batch_id)
 
@@ -128,10 +131,15 @@ def run_to_end(query: StreamingQuery) -> None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")
 
 
-def stream_table(spark: SparkSession, tables_dir: str, name: str, schema) -> DataFrame:
-    """A file stream over the input table ``<tables_dir>/<name>.parquet`` (a file or a folder)."""
+def stream_table(
+    spark: SparkSession, tables_dir: str, name: str, schema, max_batch_bytes: int = 64 << 30
+) -> DataFrame:
+    """A file stream over the input table ``<tables_dir>/<name>.parquet`` (a file or a folder).
+
+    Each micro-batch takes new files of at most ``max_batch_bytes`` together, one file at least.
+    """
     path = f"{tables_dir.rstrip('/')}/{name}.parquet"
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_batch_bytes)
     if fs.is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)

@@ -1,11 +1,19 @@
 from __future__ import annotations
 
+import datetime as dt
+import glob
+import json
+import os
+
 from pyspark.sql import functions as F
 
 from clickstar.operators.facts import additive_upsert
 from clickstar.plans import jobs, loads, star
-from clickstar.schemas import GRAIN, WAREHOUSE_SCHEMAS
+from clickstar.plans.workspace import shared_folder
+from clickstar.schemas import GRAIN, TOPIC_SCHEMA, WAREHOUSE_SCHEMAS
+from clickstar.sinks.topics import archive_by_day
 from clickstar.sinks.warehouse import Warehouse
+from clickstar.sources.topic import read_topic_stream, resume_points, stage_topic_folder
 from clickstar.streaming.load import load_batch, load_batches
 
 
@@ -131,11 +139,20 @@ def test_reset_starts_empty_generation(spark, tiny, scratch_dir):
     assert Warehouse(spark, scratch_dir).generation == wh.generation
 
 
-def test_archive_rerun_keeps_one_copy(spark, tiny):
-    arch = loads.archive_raw_messages(spark, tiny)
-    n = star.source_messages(spark, tiny).count()
-    assert arch.count() == n
-    assert arch.select("topic_partition", "msg_offset").distinct().count() == n
+def test_archive_splits_a_busy_day_and_reruns_keep_one_copy(spark, scratch_dir):
+    day = dt.datetime(2020, 3, 1, 12, tzinfo=dt.timezone.utc)
+    messages = spark.range(0, 4000, 1, 4).selectExpr(
+        "0 AS topic_partition", "id AS msg_offset", "CAST(NULL AS BINARY) AS msg_key", "CAST(uuid() AS BINARY) AS value"
+    ).withColumn("msg_time", F.lit(day))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        for _ in range(2):
+            archive_by_day(messages, f"{scratch_dir}/archive")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    stored = spark.read.parquet(f"{scratch_dir}/archive")
+    assert stored.count() == 4000 and len(stored.inputFiles()) > 1
+    assert [str(r[0]) for r in stored.select("archive_date").distinct().collect()] == ["2020-03-01"]
 
 
 def test_relay_is_a_byte_copy(spark, tiny):
@@ -156,26 +173,75 @@ def test_stream_rate_limit_caps_batches(spark, tiny):
     assert [r["batch_id"] for r in rows] == list(range(len(rows)))
 
 
-def test_stream_resume_plus_before_equals_whole(spark, tiny):
+def test_resumed_and_earlier_messages_add_up_to_one_load(spark, tiny):
     resumed = fact_counts(loads.stream_resume(spark, tiny))
-    whole = loads.new_warehouse(spark, tiny, "t_resume_whole")
+    points = {
+        r[0]: r[1]
+        for r in resume_points(spark.read.parquet(f"{tiny}/stream_checkpoint.parquet")).collect()
+    }
+    earlier = F.lit(False)
+    for partition, start in points.items():
+        earlier |= (F.col("topic_partition") == partition) & (F.col("msg_offset") < (start or 0))
     msgs = star.source_messages(spark, tiny)
-    points = spark.read.parquet(f"{tiny}/stream_checkpoint.parquet")
-    from clickstar.sources.topic import messages_from, resume_points
-
-    after = messages_from(msgs, resume_points(points))
-    before = msgs.join(after.select("topic_partition", "msg_offset"), ["topic_partition", "msg_offset"], "left_anti")
-    load_batches(
-        whole,
-        before.withColumn("batch_id", F.lit(0).cast("long")).unionByName(after.withColumn("batch_id", F.lit(1).cast("long"))),
-        [0, 1],
-        loads._lookups(spark, tiny, whole),
-    )
-    only_after = fact_counts(whole.read_facts(as_of=1))
-    only_before = fact_counts(whole.read_facts(as_of=0))
-    for k, v in resumed.items():
-        assert only_after[k] - only_before.get(k, 0) == v
+    parts = loads.new_warehouse(spark, tiny, "t_resume_whole")
+    lookups = loads._lookups(spark, tiny, parts)
+    load_batches(parts, msgs.withColumn("batch_id", F.when(earlier, 0).otherwise(1).cast("long")), [0, 1], lookups)
+    assert resumed and fact_counts(parts.facts_added(0)) == resumed
+
 
+def test_restart_keeps_facts_and_continues_batches_and_offsets(spark, tiny, scratch_dir):
+    msgs = star.source_messages(spark, tiny).filter("topic_partition = 0").orderBy("msg_offset").limit(60)
+    stage_topic_folder(msgs, f"{scratch_dir}/topic", 20)
+    wh = loads.new_warehouse(spark, tiny, "t_restart")
+    lookups = loads._lookups(spark, tiny, wh)
+    first_part = msgs.orderBy("msg_offset").limit(25)
+    load_batch(wh, first_part, 0, lookups)
+    kept = fact_counts(wh.read_facts())
+    stream = read_topic_stream(spark, folder=f"{scratch_dir}/topic", max_offsets=20, messages_per_file=20)
+    loads.resume(wh, stream, lookups)
+    log = {r["batch_id"]: r["end_offset"] for r in wh.offsets().collect()}
+    # What lies below a recorded offset has been read by then.
+    offsets = sorted(r[0] for r in msgs.select("msg_offset").collect())
+    assert sorted(log.values()) == [offsets[24] + 1, offsets[39] + 1, offsets[59] + 1]
+    assert [log[b] for b in sorted(log)] == sorted(log.values())
+    whole = loads.new_warehouse(spark, tiny, "t_restart_whole")
+    load_batch(whole, msgs, 0, lookups)
+    assert fact_counts(wh.read_facts()) == fact_counts(whole.read_facts())
+    assert fact_counts(wh.read_facts(as_of=0)) == kept
+
+
+def test_replay_replaces_rejected_facts_by_counted_ones(spark, tiny):
+    wh = loads.new_warehouse(spark, tiny, "t_replay")
+    lookups = loads._lookups(spark, tiny, wh)
+    # A made-up event of a product that the catalogue lacks at first.
+    event = {
+        "ip": "1.2.3.4", "local_time": "2020-05-01 10:00:00", "product_id": "777000777", "store_id": "5",
+        "current_url": "https://www.shop.example.de/a.html",
+    }
+    row = ("spark", 0, 1, None, json.dumps(event).encode(), dt.datetime(2020, 5, 1, tzinfo=dt.timezone.utc))
+    message = spark.createDataFrame([row], TOPIC_SCHEMA)
+    load_batch(wh, message, 0, lookups)
+    assert wh.read_facts().count() == 0
+    assert [r["reasons"] for r in wh.read("rejected_facts").collect()] == [["unknown_product"]]
+    wh.load_dimension("dim_product", spark.createDataFrame([(777000777, "Late Ring")], "product_id int, product_name string"))
+    load_batch(wh, message, 0, loads._lookups(spark, tiny, wh))
+    assert [(r["product_id"], r["total_view"]) for r in wh.read_facts().collect()] == [(777000777, 1)]
+    assert wh.read("rejected_facts").count() == 0
+
+
+def test_refused_rows_and_problem_lines_are_stored(spark, tiny):
+    def newest(name, below=""):
+        folders = glob.glob(f"{shared_folder(spark).removeprefix('file:')}/{name}-*{below}")
+        return spark.read.parquet(max(folders, key=os.path.getmtime))
+
+    bad = loads.conform_to_schema(spark, tiny).filter("size(reasons) > 0")
+    assert newest("conform_to_schema", "/g=0/rejected_facts").count() == bad.count() > 0
+    missing = loads.check_foreign_keys_job(spark, tiny).filter("size(missing) > 0")
+    assert newest("check_foreign_keys", "/g=0/rejected_facts").count() == missing.count() > 0
+    jobs.dim_product(spark, tiny)
+    assert newest("product_map_issues").count() == jobs.product_map_conflicts(spark, tiny).count() > 0
+    jobs.read_country_csv(spark, tiny)
+    assert newest("country_file_malformed").count() == jobs.territory_csv_malformed_rows(spark, tiny).count() > 0
 
 
 def test_empty_batch_changes_nothing(spark, tiny):

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from clickstar.functions.keys import hour_key
 from clickstar.plans import loads, star
-from clickstar.plans.reports import reason_events
+from clickstar.plans.reports import late_fact_corrections, reason_events
 from clickstar.sinks import jdbc
 
 
@@ -38,28 +39,28 @@ def test_stream_product_hour_views_equal_batch_counts(spark, tiny):
     assert streamed.agg(F.sum("views")).first()[0] == valid.count()
 
 
-def test_late_fact_corrections_brute_force(spark, tiny):
-    from clickstar.plans import loads as L
-    from clickstar.schemas import GRAIN
-
-    got = {r["msg_date"]: r.asDict() for r in L.late_fact_corrections(spark, tiny).collect()}
-    lookups = star.lookups_from_tables(spark, tiny)
-    rows = star.valid_grain_rows(star.decode_and_validate(star.source_messages(spark, tiny)), lookups)
-    expected: dict = {}
-    for r in rows.select("msg_time", "local_time", *GRAIN).collect():
-        msg_date = r["msg_time"].date()
-        event_date = r["local_time"].date()
-        if event_date < msg_date:
-            e = expected.setdefault(msg_date, {"late_events": 0, "grains": set(), "days": set()})
-            e["late_events"] += 1
-            e["grains"].add(tuple(r[c] for c in GRAIN))
-            e["days"].add(event_date)
-    assert set(got) == set(expected)
-    for day, e in expected.items():
-        g = got[day]
-        assert (g["late_events"], g["grains"], g["days"], g["oldest_day"]) == (
-            e["late_events"], len(e["grains"]), len(e["days"]), min(e["days"])
-        )
+def test_lateness_is_the_way_to_the_broker_not_the_time_zone(spark):
+    noon = dt.datetime(2020, 6, 2, 12, tzinfo=dt.timezone.utc)
+    grain = dict(territory_id=1, date_id=1, os_id=1, browser_id=1, current_url="u", referrer_url="r", store_id=1)
+
+    def event(product, seconds_late, local):
+        stamp = None if seconds_late is None else int(noon.timestamp()) - seconds_late
+        return {"msg_time": noon, "time_stamp": stamp, "local_time": dt.datetime.fromisoformat(local), "product_id": product, **grain}
+
+    rows = [
+        event(1, 5, "2020-06-01 23:00:00"),  # west of UTC, on time
+        event(2, 7200, "2020-06-02 23:00:00"),  # east of UTC, late
+        event(2, 90_000, "2020-06-01 11:00:00"),
+        event(3, -500, "2020-05-01 00:00:00"),  # a clock ahead of time
+        event(4, None, "2020-05-01 00:00:00"),
+    ]
+    schema = (
+        "msg_time timestamp, time_stamp long, local_time timestamp_ntz, product_id int, territory_id int, date_id long, "
+        "os_id int, browser_id int, current_url string, referrer_url string, store_id int"
+    )
+    names = [part.split()[0] for part in schema.split(", ")]
+    got = late_fact_corrections(spark.createDataFrame([tuple(r[n] for n in names) for r in rows], schema)).collect()
+    assert [tuple(r) for r in got] == [(dt.date(2020, 6, 2), 2, 1, 2, dt.date(2020, 6, 1))]
 
 
 def test_store_territory_mix_shares(spark, tiny):
