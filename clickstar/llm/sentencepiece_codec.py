@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import cache
 
@@ -20,7 +21,23 @@ from clickstar.llm.vocabulary import Remembered
 SPACE = "▁"  # the metaspace marker that stands for a blank
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 UNIGRAM, BPE = 1, 2
-_PIECE = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
+_WORD = f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+"
+_LATIN = "A-Za-zÀ-ÖØ-öø-ÿ"
+
+
+def _cutter(pieces: list[str], byte_fallback: bool) -> re.Pattern:
+    """How to cut a text where no piece of the vocabulary spans the cut, so the parts can be encoded alone.
+
+    That is before blanks, and between Latin letters and those ASCII marks that
+    no piece joins to one.  Without byte fallback, unknown neighbours become one
+    token, so only blanks are cut there.
+    """
+    joined = set(re.findall(f"(?<=[{_LATIN}])[^{_LATIN}]|[^{_LATIN}](?=[{_LATIN}])", "\0".join(pieces)))
+    marks = "".join(chr(k) for k in [9, 10, 13, *range(33, 127)] if not chr(k).isalpha() and chr(k) not in joined)
+    if not byte_fallback or not marks:
+        return re.compile(_WORD)
+    marks = re.escape(marks)
+    return re.compile(f"{SPACE}*[{_LATIN}]+(?=[{marks}])|{SPACE}*[{marks}]+(?=[{_LATIN}])|{_WORD}")
 
 
 def _merges(pieces: dict[str, float]) -> list[tuple[str, str]]:
@@ -67,6 +84,7 @@ class Codec:
         )
         self.identity = not spec.precompiled_charsmap and not spec.remove_extra_whitespaces
         self.prefix = SPACE if spec.add_dummy_prefix else ""
+        self.cut = _cutter([p.piece for p in proto.pieces if p.type == NORMAL], trainer.byte_fallback).findall
         self.tokenizer = Tokenizer(model)
         self.reference = SentencePieceProcessor(model_file=path)
         self.known = Remembered(None)
@@ -85,11 +103,11 @@ class Codec:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of every text.  New words go to the library as one batch, on all its threads."""
-        cut = [_PIECE.findall(self.normalised(t)) for t in texts]
+        cut = [self.cut(self.normalised(t)) for t in texts]
         fresh = list({p for pieces in cut for p in pieces if p not in self.known})
         now = {
-            p: np.array(e.ids, np.int32).tobytes()
-            for p, e in zip(fresh, self.tokenizer.encode_batch(fresh, add_special_tokens=False))
+            p: array("i", e.ids).tobytes()
+            for p, e in zip(fresh, self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False))
         }
         self.known.encode = now.__getitem__
         return [np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), np.int32) for pieces in cut]
