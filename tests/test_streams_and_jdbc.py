@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from clickstar.functions.keys import hour_key
 from clickstar.plans import loads, star
 from clickstar.plans.reports import late_fact_corrections, reason_events
+from clickstar.schemas import WAREHOUSE_SCHEMAS
 from clickstar.sinks import jdbc
 
 
@@ -25,6 +26,36 @@ def test_jdbc_merge_equals_parquet_upsert(spark, data_root, tables):
     assert sorted(got, key=repr) == sorted(want, key=repr)
 
 
+def test_a_database_batch_lands_whole_once_or_not_at_all(spark, scratch_dir):
+    db = jdbc.JdbcWarehouse(spark, jdbc.derby_url(f"{scratch_dir}/db"), jdbc.DERBY_PROPERTIES)
+    db.create()
+
+    def batch(product, views):
+        fact = [("a", product, 1, 1001012020, 7, 8, "u", None, 5, views)]
+        wrong = [(1, "1.2.3", "agent", "5", None, "u" * 2000, "", None, b"{}", ["ip", "product_id"])]
+        return (
+            spark.createDataFrame(fact, WAREHOUSE_SCHEMAS["fact_view"]),
+            spark.createDataFrame([(8, "Firefox")], WAREHOUSE_SCHEMAS["dim_browser"]),
+            spark.createDataFrame([(7, "Linux")], WAREHOUSE_SCHEMAS["dim_os"]),
+            spark.createDataFrame(wrong, WAREHOUSE_SCHEMAS["invalid_table"]),
+        )
+
+    def stored():
+        found = [db.read(t).count() for t in ("dim_browser", "dim_os", "invalid_table", "fact_batches")]
+        return found, [r["total_view"] for r in db.read_facts().collect()]
+
+    with pytest.raises(Exception):
+        db.merge_batch(0, *batch(None, 2))  # the database refuses facts without a product
+    assert stored() == ([0, 0, 0, 0], [])
+    db.merge_batch(0, *batch(3, 2))
+    db.merge_batch(0, *batch(3, 2))
+    assert stored() == ([1, 1, 1, 1], [2])
+    db.merge_batch(1, *batch(3, 5))
+    assert stored() == ([1, 1, 2, 2], [7])
+    event = db.read("invalid_table").first()
+    assert (len(event["current_url"]), event["reasons"]) == (2000, '["ip","product_id"]')
+
+
 def test_stream_quarantine_counts_equal_batch_counts(spark, tiny):
     streamed = loads.stream_quarantine_counts(spark, tiny)
     batch = reason_events(star.decode_and_validate(star.source_messages(spark, tiny))).groupBy("msg_date", "reason").count()
