@@ -350,3 +350,23 @@ def test_toxicity_on_held_out_labels(spark):
     for few in (labels.limit(0), labels.filter("toxic = 1")):
         assert {r.score for r in toxicity.toxicity_scores(people, few).collect()} == {float(few.count() > 0)}
     assert toxicity.toxicity_scores(people.limit(0), labels).count() == 0
+
+
+def insulted(spark, toxic_part, ordinary_part, n=600):
+    """Scores of invented texts of both kinds, half of them without a label, and the labels."""
+    pick = random.Random(10)
+    ordinary = [a + b for a in ("lan", "mor", "tis", "ved", "kul") for b in ("a", "eto", "ism", "ora", "und", "ix")]
+    rows = []
+    for k in range(n):
+        words = pick.choices(ordinary, k=20)
+        words.insert(pick.randrange(20), toxic_part if k % 4 == 0 else ordinary_part)
+        rows.append((k, " ".join(words), int(k % 4 == 0)))
+    people = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    got = {r.doc_id: r.score for r in toxicity.toxicity_scores(people, people.filter("doc_id % 8 < 5").select("doc_id", "toxic")).collect()}
+    return [(got[k], label) for k, _, label in rows if k % 8 >= 5 or k % 8 == 4]
+
+
+def test_toxicity_of_a_pair_of_harmless_words(spark):
+    # Both words are as frequent in either kind; only their order tells, in too few texts for a table of frequent pairs.
+    scores = insulted(spark, "grumpf blorg", "blorg grumpf", 240)
+    assert min(s for s, label in scores if label) > max(s for s, label in scores if not label)
