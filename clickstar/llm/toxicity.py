@@ -57,7 +57,7 @@ def _neighbours(texts: pa.Array, hashes: RunHashes) -> tuple[np.ndarray, np.ndar
     signs = np.frombuffer(line, np.uint8)
     turns = np.flatnonzero(np.diff((signs != 32).astype(np.int8), prepend=0, append=0))
     starts, ends = turns[::2], turns[1::2]
-    words, edge = hashes.of(line, starts, np.minimum(ends, starts + 5)), signs[starts] == 1  # forms of a word count together
+    words, edge = hashes.of(line, starts, ends), signs[starts] == 1
     told = ~(edge[:-1] & edge[1:])  # a text without words has no pairs
     return words[:-1][told], words[1:][told], np.cumsum(edge)[:-1][told] - 1
 

@@ -370,3 +370,8 @@ def test_toxicity_of_a_pair_of_harmless_words(spark):
     # Both words are as frequent in either kind; only their order tells, in too few texts for a table of frequent pairs.
     scores = insulted(spark, "grumpf blorg", "blorg grumpf", 240)
     assert min(s for s, label in scores if label) > max(s for s, label in scores if not label)
+
+
+def test_toxicity_tells_words_with_equal_beginnings_apart(spark):
+    scores = insulted(spark, "worthless", "worthy")
+    assert min(s for s, label in scores if label) > max(s for s, label in scores if not label)
