@@ -375,3 +375,13 @@ def test_toxicity_of_a_pair_of_harmless_words(spark):
 def test_toxicity_tells_words_with_equal_beginnings_apart(spark):
     scores = insulted(spark, "worthless", "worthy")
     assert min(s for s, label in scores if label) > max(s for s, label in scores if not label)
+
+
+def test_toxicity_of_many_milder_cues(spark):
+    # Invented texts of the same words; toxic ones use half of them three times as often.
+    pick = random.Random(13)
+    words = [a + b for a in ("lan", "mor", "tis", "ved", "kul") for b in ("a", "eto", "ism", "ora")]
+    rows = [(k, " ".join(pick.choices(words, [3 if k % 2 else 1] * 10 + [1 if k % 2 else 3] * 10, k=40)), k % 2) for k in range(1600)]
+    people = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    got = {r.doc_id: r.score for r in toxicity.toxicity_scores(people, people.filter("doc_id < 1200").select("doc_id", "toxic")).collect()}
+    assert np.mean([(got[k] >= 0.5) == bool(label) for k, _, label in rows[1200:]]) > 0.95
