@@ -9,15 +9,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickstar.llm.text import arrow_map, sampled_ids, staged, without_documents
+from clickstar.llm.text import arrow_map, staged, without_documents
 
-# Labelled texts the letter model is fitted on, at most.
-SAMPLE_DOCS = 20_000
+# Texts of each declared language that the letter model is fitted on, about, if there are more.
+LANGUAGE_DOCS = 5_000
 SLOTS = 1 << 16
 # Neighbouring letter triples repeat each other's evidence; this share of it counts.
 INDEPENDENT = 0.2
 # So many texts weigh as much as what the broader group says.
 WEIGHT = 20.0
+# A text is in no known language if its letter triples are so many log units less likely
+# than that language's usually are; short texts vary more, by the second number over the root of their triples.
+UNUSUAL, UNUSUAL_SHORT = 3.0, 6.0
 SUFFIX = r"\.([^.]+)$"
 
 
@@ -30,10 +33,11 @@ def _triples(text: bytes) -> np.ndarray:
 
 
 def _letter_model(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
-    """Languages and log probabilities (slot, language) from a bounded sample of labelled texts."""
-    usable = labelled.filter("declared IS NOT NULL AND text IS NOT NULL")
-    chosen = sampled_ids(usable, SAMPLE_DOCS).withColumnRenamed("doc_id", "chosen_id")
-    sample = usable.join(F.broadcast(chosen), F.col("doc_id") == F.col("chosen_id"))
+    """Languages and log probabilities (slot, language) from a bounded sample of each declared language."""
+    usable = labelled.filter("declared IS NOT NULL AND text IS NOT NULL AND doc_id IS NOT NULL")
+    sizes = usable.groupBy(F.col("declared").alias("of_language")).agg(F.count(F.lit(1)).alias("n"))
+    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) * F.col("n") < LANGUAGE_DOCS * (1 << 30)
+    sample = usable.join(F.broadcast(sizes), (F.col("declared") == F.col("of_language")) & (chosen | (F.col("n") <= LANGUAGE_DOCS)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
@@ -74,7 +78,8 @@ def identify_languages(docs: DataFrame, declared: Column, address: Column, min_c
     The counts behind the last two come from aggregations over all rows, so a
     declaration is trusted as far as it agrees with the texts.  A missing
     declaration or address gives no evidence.  A text without letters, null or
-    empty ones included, has no language and is not accepted.
+    empty ones included, has no language and is not accepted.  Nor is a text whose
+    letters are far less likely than those of its best language usually are.
 
     Returns doc_id, language, confidence and accepted.
     """
@@ -88,19 +93,20 @@ def identify_languages(docs: DataFrame, declared: Column, address: Column, min_c
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = sent.value
         for batch in batches:
-            scores = []
+            scores, triples = [], []
             for text in batch["text"]:
                 slots = _triples(text.as_py())
+                triples.append(len(slots))
                 scores.append((INDEPENDENT * table[slots].sum(axis=0, dtype=np.float64)).tolist() if len(slots) else None)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["declared"], batch["host"], pa.array(scores, pa.list_(pa.float64()))],
-                names=["doc_id", "declared", "host", "scores"],
+                [batch["doc_id"], batch["declared"], batch["host"], pa.array(scores, pa.list_(pa.float64())), pa.array(triples, pa.int64())],
+                names=["doc_id", "declared", "host", "scores", "triples"],
             )
 
     own = staged(
         rows.withColumn("text", F.coalesce("text", F.lit("")).cast("binary"))
         .select("doc_id", "declared", "host", "text")
-        .transform(arrow_map, run, "doc_id long, declared string, host string, scores array<double>"),
+        .transform(arrow_map, run, "doc_id long, declared string, host string, scores array<double>, triples long"),
         "language-scores",
     )
     if not names:
@@ -108,12 +114,17 @@ def identify_languages(docs: DataFrame, declared: Column, address: Column, min_c
             "doc_id", F.lit(None).cast("string").alias("language"), F.lit(0.0).alias("confidence"), F.lit(False).alias("accepted")
         )
     best = F.array_position("scores", F.array_max("scores")).cast("int") - 1
+    likelihood = F.array_max("scores") / INDEPENDENT / F.col("triples")
     seen = staged(
-        own.filter("scores IS NOT NULL").groupBy("host", "declared", best.alias("best")).agg(F.count(F.lit(1)).alias("n")),
+        own.filter("scores IS NOT NULL").groupBy("host", "declared", best.alias("best")).agg(
+            F.count(F.lit(1)).alias("n"), F.sum(likelihood).alias("likelihood")
+        ),
         "language-counts",
     )
     languages = range(len(names))
-    totals = dict(seen.groupBy("best").agg(F.sum("n")).collect())  # a row a language
+    per_best = seen.groupBy("best").agg(F.sum("n"), F.sum("likelihood") / F.sum("n")).collect()  # a row a language
+    totals, usual = {r[0]: r[1] for r in per_best}, {r[0]: r[2] for r in per_best}
+    least = F.array(*[F.lit(float(usual.get(i, 0.0))) for i in languages])[best] - UNUSUAL - UNUSUAL_SHORT / F.sqrt("triples")
     everywhere = [(totals.get(i, 0) + 1) / (sum(totals.values()) + len(names)) for i in languages]
 
     def counted(key: Column, name: str) -> DataFrame:
@@ -152,7 +163,8 @@ def identify_languages(docs: DataFrame, declared: Column, address: Column, min_c
         "doc_id",
         F.col("top.language").alias("language"),
         F.coalesce(1 / sum((F.exp(F.col("fused")[i]["score"] - F.col("top.score")) for i in languages), F.lit(0.0)), F.lit(0.0)).alias("confidence"),
-    ).withColumn("accepted", F.col("confidence") >= min_confidence)
+        F.coalesce(likelihood >= least, F.lit(False)).alias("accepted"),
+    ).withColumn("accepted", F.col("accepted") & (F.col("confidence") >= min_confidence))
 
 
 def drop_unidentified(docs: DataFrame, declared: Column, address: Column) -> DataFrame:

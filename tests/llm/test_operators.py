@@ -288,6 +288,17 @@ def test_languages_need_no_declaration(spark):
     assert kept.count() == 300 and kept.columns == docs.columns
 
 
+def test_rare_languages_are_known_and_strange_letters_refused(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "LANGUAGE_DOCS", 20)
+    letters = {"en": "the of and with that house water", "fr": "les une dans où être maison était"}
+    pick = random.Random(12)
+    rows = [(k, " ".join(pick.choices(letters["fr" if k % 500 == 7 else "en"].split(), k=30)), "fr" if k % 500 == 7 else "en") for k in range(2000)]
+    rows.append((5000, "zqxj vkzq jjxq wqzx " * 10, None))  # made up: letters of no language
+    got = by_id(language_id.identify_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), F.col("lang"), F.lit(None).cast("string")))
+    assert all(got[k].language == lang and got[k].accepted for k, _, lang in rows if lang)
+    assert not got[5000].accepted
+
+
 # all of them
 
 
