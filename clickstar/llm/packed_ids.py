@@ -29,9 +29,9 @@ from clickstar.llm.vocabulary import Remembered, WordPieces
 BLOCK_IDS = 1 << 20
 SCHEMA = "part int, part_ids long, width int, n_ids long, doc_ids array<long>, offsets array<long>, bits binary"
 
-_WHITE = "\t-\r \x85\xa0  -     　"
+WHITE = "\t-\r \x85\xa0  -     　"
 # A word with the blank before it, or white space that belongs to no word.
-_PIECE = re.compile(f" ?[^{_WHITE}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+")
+_PIECE = re.compile(f" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
 
 
 def pack(ids: np.ndarray, width: int) -> bytes:

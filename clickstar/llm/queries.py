@@ -16,6 +16,7 @@ from clickstar.llm.repeated_lines import drop_repeated_lines
 from clickstar.llm.repeated_passages import drop_repeated_passages
 from clickstar.llm.sentencepiece_codec import verified_encoding
 from clickstar.llm.token_counts import token_counts
+from clickstar.llm.token_alignment import align_tokens
 from clickstar.llm.toxicity import toxicity_scores
 from clickstar.plans.workspace import run_folder
 
@@ -51,6 +52,11 @@ def document_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored_digests(spark, path)
 
 
+def document_token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies correspond in every document."""
+    return align_tokens(_documents(spark, tables_dir), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+
+
 def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which document of each group of equal texts stays."""
     return exact_duplicates(_documents(spark, tables_dir))

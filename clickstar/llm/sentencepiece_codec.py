@@ -22,7 +22,7 @@ SPACE = "▁"  # the metaspace marker that stands for a blank
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 UNIGRAM, BPE = 1, 2
 _WORD = f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+"
-_LATIN = "A-Za-zÀ-ÖØ-öø-ÿ"
+LATIN = "A-Za-zÀ-ÖØ-öø-ÿ"
 
 
 def _cutter(pieces: list[str], byte_fallback: bool) -> re.Pattern:
@@ -32,12 +32,12 @@ def _cutter(pieces: list[str], byte_fallback: bool) -> re.Pattern:
     no piece joins to one.  Without byte fallback, unknown neighbours become one
     token, so only blanks are cut there.
     """
-    joined = set(re.findall(f"(?<=[{_LATIN}])[^{_LATIN}]|[^{_LATIN}](?=[{_LATIN}])", "\0".join(pieces)))
+    joined = set(re.findall(f"(?<=[{LATIN}])[^{LATIN}]|[^{LATIN}](?=[{LATIN}])", "\0".join(pieces)))
     marks = "".join(chr(k) for k in [9, 10, 13, *range(33, 127)] if not chr(k).isalpha() and chr(k) not in joined)
     if not byte_fallback or not marks:
         return re.compile(_WORD)
     marks = re.escape(marks)
-    return re.compile(f"{SPACE}*[{_LATIN}]+(?=[{marks}])|{SPACE}*[{marks}]+(?=[{_LATIN}])|{_WORD}")
+    return re.compile(f"{SPACE}*[{LATIN}]+(?=[{marks}])|{SPACE}*[{marks}]+(?=[{LATIN}])|{_WORD}")
 
 
 def _merges(pieces: dict[str, float]) -> list[tuple[str, str]]:
@@ -65,6 +65,7 @@ class Codec:
         if USER_DEFINED in kinds or any(SPACE in p.piece.lstrip(SPACE) for p in proto.pieces if p.type == NORMAL):
             raise ValueError("models with user-defined symbols or blanks inside pieces are not supported")
         trainer = proto.trainer_spec
+        self.unigram = trainer.model_type == UNIGRAM
         unknown = next(k for k, p in enumerate(proto.pieces) if p.type == UNKNOWN)
         if trainer.model_type == UNIGRAM:
             scores = [(p.piece, p.score) for p in proto.pieces]

@@ -39,7 +39,7 @@ _MARKS = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum() and chr(
 _LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 
-def _byte_letters() -> str:
+def byte_letters() -> str:
     """How byte-level vocabularies write bytes: visible ones as themselves, the others from U+0100 on."""
     visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
     hidden = iter(range(256, 512))
@@ -55,7 +55,7 @@ class WordPieces:
 
     def __init__(self, tokenizer: Tokenizer, whole: Callable, part: Callable, lowered: bool = False):
         """``whole`` maps a text and ``part`` the model's tokens to a value; values of parts add up."""
-        letters, model = _byte_letters(), tokenizer.model
+        letters, model = byte_letters(), tokenizer.model
         self.whole, self.lowered = whole, lowered
         self.parts = Remembered(lambda p: part(model.tokenize(charmap_decode(p.encode(), "strict", letters)[0])))
 
