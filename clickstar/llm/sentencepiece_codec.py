@@ -16,7 +16,7 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto
 from tokenizers import Regex, Tokenizer, models, normalizers
 
 from clickstar.llm.text import arrow_map
-from clickstar.llm.vocabulary import Remembered
+from clickstar.llm.vocabulary import RememberedBatches
 
 SPACE = "▁"  # the metaspace marker that stands for a blank
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
@@ -88,7 +88,7 @@ class Codec:
         self.cut = _cutter([p.piece for p in proto.pieces if p.type == NORMAL], trainer.byte_fallback).findall
         self.tokenizer = Tokenizer(model)
         self.reference = SentencePieceProcessor(model_file=path)
-        self.known = Remembered(None)
+        self.known = RememberedBatches(self._encoded)
         self.text_of = [
             bytes([int(p.piece[3:5], 16)]) if p.type == BYTE
             else b"" if p.type == CONTROL
@@ -102,16 +102,15 @@ class Codec:
         plain = text if self.identity else self.steps.normalize_str(text)
         return self.prefix + plain.replace(" ", SPACE) if plain else ""
 
+    def _encoded(self, words: list[str]) -> Iterator[bytes]:
+        """Ids of words, which go to the library as one batch, on all its threads."""
+        return (array("i", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False))
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Ids of every text.  New words go to the library as one batch, on all its threads."""
+        """Ids of every text."""
         cut = [self.cut(self.normalised(t)) for t in texts]
-        fresh = list({p for pieces in cut for p in pieces if p not in self.known})
-        now = {
-            p: array("i", e.ids).tobytes()
-            for p, e in zip(fresh, self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False))
-        }
-        self.known.encode = now.__getitem__
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), np.int32) for pieces in cut]
+        ids = self.known.of(set().union(*cut))
+        return [np.frombuffer(b"".join(map(ids.__getitem__, pieces)), np.int32) for pieces in cut]
 
     def decode(self, ids: list[int] | np.ndarray) -> str:
         """The text of ids; bytes that are not UTF-8 become U+FFFD."""
@@ -132,7 +131,7 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text"), F.lit("")).alias("text"))
 
 
-def _slices(batches: Iterator[pa.RecordBatch], rows: int = 128) -> Iterator[pa.RecordBatch]:
+def _slices(batches: Iterator[pa.RecordBatch], rows: int = 1024) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, rows):
             yield batch.slice(at, rows)

@@ -30,11 +30,11 @@ from tokenizers import Tokenizer
 from clickstar.llm.packed_ids import WHITE
 from clickstar.llm.sentencepiece_codec import LATIN, SPACE, codec
 from clickstar.llm.text import arrow_map, document_bytes, staged
-from clickstar.llm.vocabulary import byte_letters
+from clickstar.llm.vocabulary import RememberedBatches, byte_letters
 
 BLOCK_TOKENS = 1 << 20
 TEXTS_AT_ONCE = 512
-# Bounds a worker's memory: words and alignments remembered before it starts anew.
+# Bounds a worker's memory: alignments remembered before it starts anew.
 MAX_REMEMBERED = 400_000
 
 BLOCKS = (
@@ -80,7 +80,7 @@ class Aligner:
         self.text_of = [f"{k}{end}" for known, last in ((self.a_bytes, "|"), (self.b_bytes, ";")) for k in range(len(known)) for end in (",", last)]
         self.blank = [np.array([x.startswith(b" ") for x in known]) for known in (self.a_bytes, self.b_bytes)]
         self.cut = _cuts([b.reference.id_to_piece(k) for k in range(len(self.b_bytes))]).findall
-        self.words: dict[str, tuple[bytes, bytes] | None] = {}
+        self.words = RememberedBatches(self._encoded)
         self._forget()
 
     def _forget(self) -> None:
@@ -88,26 +88,23 @@ class Aligner:
         self.shown: list[str] = []
         self.starts, self.linked = array("q", [0]), array("q")
 
-    def _learn(self, words: list[str]) -> None:
-        """Token ids of words from both libraries; None where the tokens' bytes are not the word."""
+    def _encoded(self, words: list[str]) -> Iterator[tuple[bytes, ...]]:
+        """Token ids of words from both vocabularies; nothing where the tokens' bytes are not the word."""
         a = self.a.encode_batch_fast(words, add_special_tokens=False)
         b = self.b.encode_batch_fast([w.replace(" ", SPACE) for w in words], add_special_tokens=False)
         for word, x, y in zip(words, a, b):
             x, y, data = x.ids, y.ids, word.encode()
             same = b"".join(map(self.a_bytes.__getitem__, x)) == data == b"".join(map(self.b_bytes.__getitem__, y))
-            self.words[word] = (array("i", x).tobytes(), array("i", y).tobytes()) if same else None
+            yield (array("i", x).tobytes(), array("i", y).tobytes()) if same else (b"",)
 
     def tokens(self, texts: list[str]) -> list[tuple[bytes, bytes]]:
         """Both tokenizers' ids of a blank and each text, as 32-bit integers; none if their bytes differ from it."""
         parts = [self.cut(f" {t}") if t else [] for t in texts]
-        words = set().union(*parts)
-        if len(self.words) > MAX_REMEMBERED:
-            self.words = {w: self.words[w] for w in words if w in self.words}
-        self._learn([w for w in words if w not in self.words])
+        words = self.words.of(set().union(*parts))
         out = []
         for own in parts:
-            found = list(map(self.words.__getitem__, own))
-            a, b = zip(*found) if found and None not in found else ((), ())
+            found = list(map(words.__getitem__, own))
+            a, b = zip(*found) if found and (b"",) not in found else ((), ())
             out.append((b"".join(a), b"".join(b)))
         return out
 

@@ -9,31 +9,63 @@ from __future__ import annotations
 
 import re
 from codecs import charmap_decode
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from typing import Any
 
 from tokenizers import Tokenizer
 
-# Bounds a worker's memory: pieces kept, and the longest piece worth keeping.
-MAX_PIECES = 600_000
+# Bounds a worker's memory: pieces of a generation, two of which are kept, and the longest piece worth keeping.
+MAX_PIECES = 300_000
 MAX_PIECE = 64
 
 
 class Remembered(dict):
-    """A dictionary that fills itself from ``encode`` and starts anew when full."""
+    """A dictionary that fills itself from ``encode``.
+
+    A full one starts a new generation and looks in the one before as well, so
+    pieces in use are never forgotten.
+    """
 
     def __init__(self, encode: Callable):
         super().__init__()
         self.encode = encode
+        self.older: dict = {}
 
     def __missing__(self, piece):
-        value = self.encode(piece)
+        value = self.older.get(piece)
+        if value is None:
+            value = self.encode(piece)
         if len(piece) <= MAX_PIECE:
             if len(self) >= MAX_PIECES:
+                self.older = dict(self)
                 self.clear()
             self[piece] = value
         return value
 
 
+class RememberedBatches:
+    """Values of the pieces of whole batches, in two generations like ``Remembered``.
+
+    ``encode`` maps a list of new pieces to their values, none of them None.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], Iterable]):
+        self.encode = encode
+        self.recent: dict[str, Any] = {}
+        self.older: dict[str, Any] = {}
+
+    def of(self, pieces: set[str]) -> dict[str, Any]:
+        """The values of all ``pieces``, in a dictionary of the caller's own."""
+        recent, older = self.recent.get, self.older.get
+        found = {p: recent(p) or older(p) for p in pieces}
+        fresh = [p for p, value in found.items() if value is None]
+        found.update(zip(fresh, self.encode(fresh)))
+        if len(self.recent) >= MAX_PIECES:
+            self.older, self.recent = self.recent, {}
+        self.recent.update((p, value) for p, value in found.items() if len(p) <= MAX_PIECE)
+        return found
+
+
 # Marks that byte-level tokenizers cut off behind a word; an apostrophe may begin a contraction.
 _MARKS = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum() and chr(c) != "'")
 _LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
