@@ -19,7 +19,10 @@ LOCAL_TIME_PATTERN = (
 MISSING_URL = "Undefine"
 MISSING_PRODUCT = "-1"
 UNKNOWN_TERRITORY = -1
-ONE_OBJECT = T.StructType([T.StructField("event", JSON_EVENT_SCHEMA), T.StructField("end", T.IntegerType())])
+# Name of the field behind the event that closes its frame; events have no field like it.
+SEAL = "_seal"
+FRAMED_EVENT = T.ArrayType(T.StructType([*JSON_EVENT_SCHEMA.fields, T.StructField(SEAL, T.StringType())]))
+JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_local_time(text: Column) -> Column:
@@ -27,6 +30,21 @@ def parse_local_time(text: Column) -> Column:
     return F.when(text.rlike(LOCAL_TIME_PATTERN), text.try_cast("timestamp_ntz"))
 
 
+def parsed_event(value: Column) -> Column:
+    """The event that a message value holds, or null if the value is not exactly one JSON object.
+
+    The text is parsed as the first element of an array whose second holds a
+    hash of the text, so no text can pass for the frame around it.
+    """
+    text = utf8_text(value)
+    seal = F.xxhash64(text).cast("string")
+    framed = F.concat(F.lit("["), text, F.lit(f',{{"{SEAL}":"'), seal, F.lit('"}]'))
+    found = F.from_json(framed, FRAMED_EVENT, JSON_OPTIONS)
+    # The filter names the parse once; naming it twice would parse the text twice.
+    framed_alone = F.filter(F.array(found), lambda f: (F.size(f) == 2) & (F.get(f, F.lit(1))[SEAL] == seal))
+    return F.get(F.get(framed_alone, F.lit(0)), F.lit(0))
+
+
 def decode_events(messages: DataFrame, value: str = "value", raw_value: str = "raw_value") -> DataFrame:
     """Parse each message value into the 20-field behaviour event.
 
@@ -43,16 +61,13 @@ def decode_events(messages: DataFrame, value: str = "value", raw_value: str = "r
     one-element ``inline`` generator, so filters on event fields stay above
     it instead of being inlined into one parse per referenced field.
     """
-    # Text behind the object, or a second object, would end the wrapper before its own "end".
-    wrapped = F.concat(F.lit('{"event":'), utf8_text(F.col(value)), F.lit(',"end":1}'))
-    parsed = F.from_json(wrapped, ONE_OBJECT, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     keep = [c for c in messages.columns if c != value]
     staged = messages.select(
-        *keep, F.inline(F.array(F.struct(parsed.alias("_event"), F.col(value).alias(raw_value))))
+        *keep, F.inline(F.array(F.struct(parsed_event(F.col(value)).alias("_event"), F.col(value).alias(raw_value))))
     )
     fields = []
     for name in EVENT_FIELD_NAMES:
-        c = F.when(F.col("_event")["end"] == 1, F.col("_event")["event"][name])
+        c = F.col("_event")[name]
         if name == "local_time":
             c = parse_local_time(c)
         fields.append(c.alias(name))

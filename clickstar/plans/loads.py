@@ -8,6 +8,8 @@ reads back.  Nothing is deleted; a reset starts a new warehouse generation.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from clickstar.plans.workspace import run_folder
 from clickstar.schemas import GRAIN, TOPIC_SCHEMA
 from clickstar.sinks import topics
 from clickstar.sinks.concurrent import run_together
+from clickstar.sinks.jdbc import JdbcWarehouse, embedded_warehouse
 from clickstar.sinks.warehouse import SEED_BATCH, STATIC_TABLES, Warehouse
 from clickstar.sources import country_csv, documents, read_table
 from clickstar.sources import topic as topic_source
@@ -216,15 +219,68 @@ def rejected_facts_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.read("rejected_facts")
 
 
+def load_database(spark: SparkSession, tables_dir: str, db: JdbcWarehouse) -> None:
+    """Load the static dimensions and then all source messages, as batch 0, into a database.
+
+    Running it again on the same database changes nothing.
+    """
+    db.create()
+    for name, rows in static_dimensions(spark, tables_dir).items():
+        db.load_dimension(name, rows)
+    result, held = star.star_batch(
+        star.source_messages(spark, tables_dir), star.lookups_from_tables(spark, tables_dir), db.read("dim_browser"), db.read("dim_os")
+    )
+    try:
+        db.merge_batch(0, result.facts, result.browsers, result.oses, result.quarantine)
+    finally:
+        for df in held:
+            df.unpersist()
+
+
+def database_star_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the whole star schema into an empty database; its facts with their dimensions.
+
+    Uses an embedded Derby database in the job's folder.
+    """
+    db = embedded_warehouse(spark, "database_star_load")
+    load_database(spark, tables_dir, db)
+    return db.read_star().select(
+        "product_id", "product_name", "territory_id", "country_name", "full_date", "hour", "os_name", "browser_name",
+        "current_url", "referrer_url", "store_id", "total_view",
+    )
+
+
+def reload_rejected_facts(
+    spark: SparkSession,
+    tables_dir: str,
+    first_hour: dt.datetime = dt.datetime(2019, 1, 1),
+    last_hour: dt.datetime = dt.datetime(2021, 12, 31, 23),
+) -> DataFrame:
+    """What the fact table gains once the calendar reaches from ``first_hour`` to ``last_hour``.
+
+    All messages are loaded with the calendar of 2020 first.
+    """
+    wh = _one_batch(spark, tables_dir, "reload_rejected_facts", seed=False)
+    wh.load_dimension("dim_date", dimensions.dim_date(spark, first_hour, last_hour))
+    wh.reload_rejected()
+    return wh.reloaded_facts().select(*FACT_OUT)
+
+
 def insert_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored browser and OS members after adding the families seen in valid events, twice."""
+    """Stored browser and OS members after adding the families seen in valid events, twice.
+
+    Events are read once, to find the distinct families; the rest works on those few.
+    """
     wh = new_warehouse(spark, tables_dir, "insert_if_absent")
     seed_existing(spark, tables_dir, wh, facts=False)
     browser_rules, os_rules = _rules(spark, tables_dir)
     from clickstar.operators.enrich import with_families
 
     valid = star.valid_events(star.source_messages(spark, tables_dir))
-    labelled = with_families(valid, browser_rules, os_rules)
+    families = ["browser_id", "browser_name", "os_id", "os_name"]
+    path = f"{wh.base}/_reports/families"
+    with_families(valid, browser_rules, os_rules).select(*families).distinct().write.parquet(path)
+    labelled = spark.read.parquet(path)
     for b in (0, 1):
         wh.insert_members("dim_browser", dimensions.family_members(labelled, "browser_id", "browser_name"), b)
         wh.insert_members("dim_os", dimensions.family_members(labelled, "os_id", "os_name"), b)

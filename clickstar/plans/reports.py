@@ -13,6 +13,7 @@ from pyspark.sql.window import Window
 
 from clickstar.functions.calendar import epoch_seconds, utc_date
 from clickstar.functions.urls import referrer_host
+from clickstar.operators.events import parsed_event
 from clickstar.operators.joins import broadcast_if_small
 
 
@@ -28,8 +29,7 @@ def quarantine_reason_summary(flagged: DataFrame) -> DataFrame:
 
     Undecodable: a value that is null, empty or not a JSON object.
     """
-    text = F.make_valid_utf8(F.col("raw_value").cast("string"))
-    undecodable = F.col("raw_value").isNull() | F.json_object_keys(text).isNull()
+    undecodable = parsed_event(F.col("raw_value")).isNull()
     bad = flagged.filter(~F.col("valid"))
     return bad.groupBy(F.array_join("reasons", "+").alias("reasons")).agg(
         _count("events"), F.count_if(undecodable).cast("long").alias("undecodable")

@@ -11,8 +11,9 @@ Layout under ``root`` (any Hadoop-compatible path)::
       rejected_facts/batch_id=<b>/              facts refused by batch b
       fact_view/snapshot/covers=<b>/            compacted facts up to batch b
       fact_view/delta/batch_id=<b>/             fact counts of batch b
+      fact_view/reloaded/batch_id=<b>/          facts of batch b first refused, now loaded
       stream_offsets/batch_id=<b>/              end offsets read by batch b
-      _batches/<b>                              batch b fully written
+      _last_batch/                              the newest batch fully written
       _checkpoints/<name>/                      Structured Streaming state
 
 Every write of batch ``b`` goes to its own ``batch_id=b`` folder and is
@@ -32,7 +33,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickstar.operators.facts import additive_upsert
+from clickstar.functions.keys import grain_fact_id
+from clickstar.operators.facts import additive_upsert, legacy_id_column
 from clickstar.schemas import GRAIN, WAREHOUSE_KEYS, WAREHOUSE_SCHEMAS
 from clickstar.sinks import fs
 from clickstar.sinks.concurrent import run_together
@@ -49,7 +51,19 @@ OFFSETS_SCHEMA = T.StructType(
         T.StructField("committed", T.BooleanType()),
     ]
 )
+# Tables divided by batch.
+BATCH_SCHEMAS = {
+    **{t: WAREHOUSE_SCHEMAS[t] for t in BATCH_TABLES},
+    "fact_view/delta": WAREHOUSE_SCHEMAS["fact_view"],
+    "fact_view/reloaded": WAREHOUSE_SCHEMAS["fact_view"],
+    "stream_offsets": OFFSETS_SCHEMA,
+}
 SEED_BATCH = -1
+
+def _only_hour_unknown():
+    """The reasons of a fact that was refused because the calendar lacks its hour, and for nothing else."""
+    return F.array(F.lit("unknown_date"))
+
 MEMBER_COLUMNS = {"dim_browser": ("browser_id", "browser_name"), "dim_os": ("os_id", "os_name")}
 FACT_KEYS = {"grain": list(GRAIN), "legacy": ["id"]}
 
@@ -103,21 +117,15 @@ class Warehouse:
     def create(self) -> Warehouse:
         """Create every table that does not exist yet; existing tables are left alone."""
         targets = {self.path(name): WAREHOUSE_SCHEMAS[name] for name in STATIC_TABLES}
-        batch_tables = {
-            **{t: WAREHOUSE_SCHEMAS[t] for t in BATCH_TABLES},
-            "fact_view/delta": WAREHOUSE_SCHEMAS["fact_view"],
-            "stream_offsets": OFFSETS_SCHEMA,
-        }
         # An empty seed partition fixes the partitioned layout from the start,
         # so readers created before the first batch see batch_id as a partition.
-        targets.update({f"{self.path(n)}/batch_id={SEED_BATCH}": sch for n, sch in batch_tables.items()})
+        targets.update({f"{self.path(n)}/batch_id={SEED_BATCH}": sch for n, sch in BATCH_SCHEMAS.items()})
 
         def create_empty(path: str, schema: T.StructType):
             return lambda: self.spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
 
         run_together(*[create_empty(p, sch) for p, sch in targets.items()])
-        for name in ["fact_view/snapshot", "_batches"]:
-            fs.mkdirs(self.spark, self.path(name))
+        fs.mkdirs(self.spark, self.path("fact_view/snapshot"))
         fs.write_text(self.spark, f"{self.base}/_READY", "")
         return self
 
@@ -144,20 +152,31 @@ class Warehouse:
         rows = self._read(table, _with_batch(schema))
         if table in MEMBER_COLUMNS:
             return rows.drop("batch_id")
-        return rows.filter(F.col("batch_id") <= self.last_batch()).drop("batch_id")
+        rows = rows.filter(F.col("batch_id") <= self.last_batch())
+        if table == "rejected_facts":
+            # Facts refused for their hour alone are gone from here once they are loaded.
+            loaded = self._reloaded().select(
+                "batch_id", *[F.col(c).cast(schema[c].dataType).alias(c) for c in GRAIN], _only_hour_unknown().alias("reasons")
+            )
+            rows = rows.join(loaded, loaded.columns, "left_anti")
+        return rows.drop("batch_id")
 
     def members_before(self, table: str, batch_id: int) -> DataFrame:
         """Members stored by batches before ``batch_id`` (seeded members included)."""
         rows = self._read(table, _with_batch(WAREHOUSE_SCHEMAS[table]))
         return rows.filter(F.col("batch_id") < F.lit(int(batch_id))).drop("batch_id")
 
-    def committed_batches(self) -> list[int]:
-        """Batches whose writes all completed, in ascending order."""
-        return sorted(int(n) for n in fs.list_names(self.spark, self.path("_batches")) if n.lstrip("-").isdigit())
+    def _marks(self) -> dict[str, int]:
+        """The two places of the newest committed batch; a mark cut short while written does not count."""
+        marks = {}
+        for place in ("a", "b"):
+            text = fs.read_text(self.spark, f"{self.path('_last_batch')}/{place}") or ""
+            marks[place] = int(text[:-1]) if text.endswith(".") else SEED_BATCH
+        return marks
 
     def last_batch(self) -> int:
-        """The newest committed batch.  Batches load in order, so every batch up to it is complete."""
-        return max([SEED_BATCH, *self.committed_batches()])
+        """The newest committed batch (-1: none).  Batches load in order, so every batch up to it is complete."""
+        return max(self._marks().values())
 
     def snapshots(self) -> list[int]:
         """Batch ids covered by the complete snapshots, ascending."""
@@ -173,26 +192,43 @@ class Warehouse:
         """The fact table after batch ``as_of`` (default: all committed batches).
 
         Starts from the newest snapshot covering at most ``as_of`` and adds
-        the deltas of the committed batches after it.
+        the deltas of the committed batches after it, and the facts reloaded
+        since, which no snapshot holds.
         """
+        reloaded = self._reloaded(as_of)
+        return self._stored_facts(as_of, reloaded)
+
+    def _stored_facts(self, as_of: int | None, more: DataFrame | None = None) -> DataFrame:
+        """Snapshot and deltas up to ``as_of``, with ``more`` fact rows of given batches."""
         covers = [c for c in self.snapshots() if as_of is None or c <= as_of]
+        added = self._deltas(covers[-1] if covers else SEED_BATCH, as_of)
+        if more is not None:
+            added = added.unionByName(more)
         if not covers:
-            return self.facts_added(SEED_BATCH, as_of)
+            nothing = self.spark.createDataFrame([], WAREHOUSE_SCHEMAS["fact_view"])
+            return additive_upsert(nothing, added, key=FACT_KEYS[self.fact_key])
         table = self.spark.read.schema(WAREHOUSE_SCHEMAS["fact_view"]).parquet(
             f"{self.path('fact_view/snapshot')}/covers={covers[-1]}"
         )
-        return additive_upsert(table, self._deltas(covers[-1], as_of), key=FACT_KEYS[self.fact_key])
+        return additive_upsert(table, added, key=FACT_KEYS[self.fact_key])
 
     def facts_added(self, after: int, as_of: int | None = None) -> DataFrame:
         """What the committed batches after batch ``after`` added to the fact table."""
         nothing = self.spark.createDataFrame([], WAREHOUSE_SCHEMAS["fact_view"])
         return additive_upsert(nothing, self._deltas(after, as_of), key=FACT_KEYS[self.fact_key])
 
-    def _deltas(self, after: int, as_of: int | None) -> DataFrame:
+    def _deltas(self, after: int, as_of: int | None, part: str = "delta") -> DataFrame:
         last = self.last_batch() if as_of is None else min(as_of, self.last_batch())
-        rows = self._read("fact_view/delta", _with_batch(WAREHOUSE_SCHEMAS["fact_view"]))
+        rows = self._read(f"fact_view/{part}", _with_batch(WAREHOUSE_SCHEMAS["fact_view"]))
         return rows.filter((F.col("batch_id") > after) & (F.col("batch_id") <= last))
 
+    def _reloaded(self, as_of: int | None = None) -> DataFrame:
+        return self._deltas(SEED_BATCH, as_of, "reloaded")
+
+    def reloaded_facts(self) -> DataFrame:
+        """The fact rows first refused and loaded later, one per batch and grain."""
+        return self._reloaded().drop("batch_id")
+
     def offsets(self) -> DataFrame:
         """Offsets log in checkpoint-table form: batch_id, topic, topic_partition, end_offset, committed."""
         rows = self._read("stream_offsets", _with_batch(OFFSETS_SCHEMA))
@@ -208,7 +244,7 @@ class Warehouse:
         batches present, so a replay rewrites its own output and leaves every
         other batch alone; many batches load in one job.
         """
-        schema = WAREHOUSE_SCHEMAS.get(table)
+        schema = BATCH_SCHEMAS.get(table)
         cols = [F.col(f.name).cast(f.dataType) for f in schema.fields] if schema is not None else [
             F.col(c) for c in rows.columns if c != "batch_id"
         ]
@@ -226,18 +262,13 @@ class Warehouse:
         Dynamic overwrite leaves a partition alone when the new output has no
         rows for it, so without this a replay could keep rows it no longer gives.
         """
-        schemas = {
-            **{t: WAREHOUSE_SCHEMAS[t] for t in BATCH_TABLES},
-            "fact_view/delta": WAREHOUSE_SCHEMAS["fact_view"],
-            "stream_offsets": OFFSETS_SCHEMA,
-        }
 
         def empty(path: str, schema: T.StructType):
             return lambda: self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
 
         written = [
             empty(path, schema)
-            for table, schema in schemas.items()
+            for table, schema in BATCH_SCHEMAS.items()
             for b in batch_ids
             if fs.exists(self.spark, path := f"{self.path(table)}/batch_id={int(b)}")
         ]
@@ -305,15 +336,26 @@ class Warehouse:
         self._write_batches("rejected_facts", self._batched(rows, batch_id))
 
     def write_fact_delta(self, facts: DataFrame, batch_id: int | None = None) -> None:
-        rows = self._batched(facts, batch_id)
-        schema = WAREHOUSE_SCHEMAS["fact_view"]
-        (
-            rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields], F.col("batch_id").cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(self.path("fact_view/delta"))
+        self._write_batches("fact_view/delta", self._batched(facts, batch_id))
+
+    def reload_rejected(self) -> None:
+        """Load the facts that were refused only because the calendar lacked their hour and that it holds now.
+
+        A reloaded fact counts as one of its own batch.  Its row in the batch's
+        ``reloaded`` partition both adds it to the facts and takes it off the
+        rejected ones, so no stop can leave it in both tables or in neither.
+        Every run writes all such facts of a batch again: a second one adds
+        nothing, and one that was cut short is completed.
+        """
+        rejected = self._read("rejected_facts", _with_batch(WAREHOUSE_SCHEMAS["rejected_facts"]))
+        hours = self.read("dim_date").select("date_id")
+        known = (
+            rejected.filter((F.col("reasons") == _only_hour_unknown()) & (F.col("batch_id") <= self.last_batch()))
+            .join(hours, "date_id", "left_semi")
+            .withColumns({c: F.col(c).cast("int") for c in ("product_id", "store_id")})
         )
+        fact_id = grain_fact_id(GRAIN) if self.fact_key == "grain" else legacy_id_column()
+        self._write_batches("fact_view/reloaded", known.withColumn("id", fact_id))
 
     def record_offsets(self, offsets: DataFrame, batch_id: int | None = None) -> None:
         """Record the end offset per partition read by each batch (topic, topic_partition, end_offset)."""
@@ -330,12 +372,18 @@ class Warehouse:
     def import_offsets(self, checkpoint: DataFrame) -> None:
         """Adopt an offsets log in checkpoint-table form (batch_id, topic, topic_partition, end_offset, committed)."""
         self.record_offsets(checkpoint.select("batch_id", "topic", "topic_partition", "end_offset"))
-        for (b,) in checkpoint.filter(F.col("committed")).select("batch_id").distinct().toLocalIterator():
-            self.commit_batch(b)
+        last = checkpoint.filter(F.col("committed")).agg(F.max("batch_id")).first()[0]
+        if last is not None:
+            self.commit_batch(last)
 
     def commit_batch(self, batch_id: int) -> None:
-        """Mark a batch as fully written; readers ignore batches without the mark."""
-        fs.write_text(self.spark, f"{self.path('_batches')}/{int(batch_id)}", "")
+        """Mark this batch and all before it as fully written; readers ignore later ones.
+
+        The older of two marks is replaced, so one of them is whole at any time.
+        """
+        marks = self._marks()
+        if int(batch_id) > max(marks.values()):
+            fs.write_text(self.spark, f"{self.path('_last_batch')}/{min(marks, key=marks.get)}", f"{int(batch_id)}.")
 
     def first_batch_of(self, query_name: str) -> int:
         """The batch id that micro-batch 0 of a streaming query has in this warehouse.
@@ -358,14 +406,13 @@ class Warehouse:
         The snapshot goes to a new ``covers=<b>`` folder and is written only
         when it does not exist, so compacting again changes nothing.
         """
-        batches = self.committed_batches()
         snaps = self.snapshots()
-        last = max([*batches, *snaps]) if (batches or snaps) else None
-        if last is None:
+        last = max([self.last_batch(), *snaps])
+        if last == SEED_BATCH and not snaps:
             return None
         target = f"{self.path('fact_view/snapshot')}/covers={last}"
         if last not in snaps:
-            self.read_facts().write.mode("overwrite").parquet(target)
+            self._stored_facts(None).write.mode("overwrite").parquet(target)
         return last
 
     def row_counts(self, tables: Sequence[str] = TABLES) -> dict[str, int]:

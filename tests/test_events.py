@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickstar.operators.events import decode_events, encode_documents, fill_defaults
 from clickstar.operators.quality import flag_validity
+from clickstar.plans.reports import quarantine_reason_summary
 from clickstar.schemas import EVENT_FIELD_NAMES, TOPIC_SCHEMA
 
 # A made-up, well-formed behaviour event used as the base of each case.
@@ -157,3 +158,21 @@ def test_only_one_json_object_is_an_event(spark):
     events = decode_events(spark.createDataFrame(rows, "n int, value binary"))
     got = {r["n"]: r["product_id"] for r in events.collect()}
     assert got == {0: "7", 1: "7"} | {k: None for k in range(2, 10)}
+
+
+def test_only_one_json_object_is_an_event(spark):
+    """Broken values made up to look like the end of an event, or like the frame it is parsed in."""
+    good = b'{"_id":"a","ip":"1.1.1.1"}'
+    events = [good, b" \n" + good + b"\t", b'{"_id":"\xff"}', b"{}", b'{"_id":"b","_seal":"9"}']
+    broken = [
+        good + b',"z":1', good + b',"event":{"_id":"b"}', good + b',"end":1} xyz', good + b" xyz", good + good, good + b"," + good,
+        good + b',{"_seal":"1"}', good + b',{"_seal":"1"}]', good + b"]", b"[" + good + b"]", b"{'_id':'a'}", b'{"_id":"a"',
+        b"5", b"null", b'"x"', b"[]", b"", b"  ", b"\xff", None,
+    ]
+    df = spark.createDataFrame([(k, v) for k, v in enumerate([*events, *broken])], "k int, value binary")
+    decoded = decode_events(df).orderBy("k").collect()
+    assert [r["_id"] for r in decoded[: len(events)]] == ["a", "a", "�", None, "b"]
+    for r in decoded[len(events) :]:
+        assert all(r[c] is None for c in EVENT_FIELD_NAMES), r["raw_value"]
+    summary = quarantine_reason_summary(flag_validity(decode_events(df))).agg(F.sum("events"), F.sum("undecodable")).first()
+    assert tuple(summary) == (len(events) + len(broken), len(broken))

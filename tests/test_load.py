@@ -135,7 +135,7 @@ def test_reset_starts_empty_generation(spark, tiny, scratch_dir):
     old = wh.generation
     wh.reset()
     assert wh.generation == old + 1
-    assert wh.read_facts().count() == 0 and wh.committed_batches() == []
+    assert wh.read_facts().count() == 0 and wh.last_batch() == -1
     assert Warehouse(spark, scratch_dir).generation == wh.generation
 
 
@@ -252,4 +252,4 @@ def test_empty_batch_changes_nothing(spark, tiny):
     load_batch(wh, star.source_messages(spark, tiny).limit(0), 0, lookups)
     assert fact_counts(wh.read_facts()) == before
     assert wh.read("invalid_table").count() == 0
-    assert wh.committed_batches() == [0]
+    assert wh.last_batch() == 0
