@@ -33,9 +33,12 @@ from clickstar.llm.text import arrow_map, document_bytes, staged
 from clickstar.llm.vocabulary import RememberedBatches, byte_letters
 
 BLOCK_TOKENS = 1 << 20
-TEXTS_AT_ONCE = 512
-# Bounds a worker's memory: alignments remembered before it starts anew.
-MAX_REMEMBERED = 400_000
+TEXTS_AT_ONCE = 128
+# Bounds a worker's memory: words of a generation, two of which are kept, and alignments remembered before it starts anew.
+MAX_WORDS = 100_000
+MAX_REMEMBERED = 150_000
+# Tells the second tokenizer's ids from the first one's where both stand in one array, and words that have none.
+B_IDS, NO_IDS = 1 << 30, -1
 
 BLOCKS = (
     "block long, doc_ids array<long>, figures array<long>, digests array<string>, "
@@ -80,33 +83,41 @@ class Aligner:
         self.text_of = [f"{k}{end}" for known, last in ((self.a_bytes, "|"), (self.b_bytes, ";")) for k in range(len(known)) for end in (",", last)]
         self.blank = [np.array([x.startswith(b" ") for x in known]) for known in (self.a_bytes, self.b_bytes)]
         self.cut = _cuts([b.reference.id_to_piece(k) for k in range(len(self.b_bytes))]).findall
-        self.words = RememberedBatches(self._encoded)
+        self.words = RememberedBatches(self._encoded, MAX_WORDS)
         self._forget()
 
     def _forget(self) -> None:
-        self.windows: dict[tuple[bytes, bytes], int] = {}
+        self.windows: dict[bytes, int] = {}
         self.shown: list[str] = []
         self.starts, self.linked = array("q", [0]), array("q")
 
-    def _encoded(self, words: list[str]) -> Iterator[tuple[bytes, ...]]:
-        """Token ids of words from both vocabularies; nothing where the tokens' bytes are not the word."""
+    def _encoded(self, words: list[str]) -> Iterator[bytes]:
+        """Ids of each word in both vocabularies as 32-bit integers; ``NO_IDS`` where the tokens' bytes are not the word."""
         a = self.a.encode_batch_fast(words, add_special_tokens=False)
         b = self.b.encode_batch_fast([w.replace(" ", SPACE) for w in words], add_special_tokens=False)
         for word, x, y in zip(words, a, b):
             x, y, data = x.ids, y.ids, word.encode()
             same = b"".join(map(self.a_bytes.__getitem__, x)) == data == b"".join(map(self.b_bytes.__getitem__, y))
-            yield (array("i", x).tobytes(), array("i", y).tobytes()) if same else (b"",)
+            yield array("i", [*x, *[B_IDS | k for k in y]] if same else [NO_IDS]).tobytes()
 
-    def tokens(self, texts: list[str]) -> list[tuple[bytes, bytes]]:
-        """Both tokenizers' ids of a blank and each text, as 32-bit integers; none if their bytes differ from it."""
+    def tokens(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Both tokenizers' ids of a blank and each text, all in a row, and how many each text has of either.
+
+        A text whose bytes the tokens do not give back has none.
+        """
         parts = [self.cut(f" {t}") if t else [] for t in texts]
         words = self.words.of(set().union(*parts))
-        out = []
-        for own in parts:
-            found = list(map(words.__getitem__, own))
-            a, b = zip(*found) if found and (b"",) not in found else ((), ())
-            out.append((b"".join(a), b"".join(b)))
-        return out
+        found = [b"".join(map(words.__getitem__, own)) for own in parts]
+        ids = np.frombuffer(b"".join(found), np.int32)
+        text = np.repeat(np.arange(len(texts)), [len(own) // 4 for own in found])
+        broken = np.zeros(len(texts), bool)
+        broken[text[ids == NO_IDS]] = True
+        sides = []
+        for side in (ids < B_IDS, ids >= B_IDS):
+            side &= ~broken[text]
+            sides.append((ids[side].astype(np.int64) & ~B_IDS, np.bincount(text[side], minlength=len(texts))))
+        (a, n_a), (b, n_b) = sides
+        return a, b, n_a, n_b
 
     def links(self, texts: list[str]) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray, np.ndarray]:
         """Figures (tokens of a and b, groups, links) and digests of every text, then its distinct pairs.
@@ -115,9 +126,7 @@ class Aligner:
         """
         if len(self.shown) > MAX_REMEMBERED:
             self._forget()
-        tokens = self.tokens(texts)
-        a, b = (np.frombuffer(b"".join(side), np.int32).astype(np.int64) for side in zip(*tokens))
-        n_a, n_b = (np.array([len(side) // 4 for side in sides], np.int64) for sides in zip(*tokens))
+        a, b, n_a, n_b = self.tokens(texts)
         a_ends, b_ends = np.cumsum(self.sizes[0][a]), np.cumsum(self.sizes[1][b])
         ends_here = np.zeros((2, int(a_ends[-1]) + 1 if len(a) else 1), bool)
         ends_here[0, a_ends] = ends_here[1, b_ends] = True
@@ -129,7 +138,7 @@ class Aligner:
         anchors = np.flatnonzero(
             last[groups.a_end] | (self.blank[0][np.append(a, 0)[groups.a_end]] & self.blank[1][np.append(b, 0)[groups.b_end]])
         )
-        windows = self._windows(tokens, groups, anchors)
+        windows = self._windows(groups, anchors)
         per_text = np.diff(np.searchsorted(groups.a_end[anchors], text_ends, "right"), prepend=0)
         digests, start = [], 0
         for end in np.cumsum(per_text).tolist():
@@ -148,14 +157,14 @@ class Aligner:
         x, y = np.divmod(pair, len(self.b_bytes))
         return figures, digests, own, x << 32 | y, times
 
-    def _windows(self, tokens: list[tuple[bytes, bytes]], groups: Groups, anchors: np.ndarray) -> list[int]:
+    def _windows(self, groups: Groups, anchors: np.ndarray) -> list[int]:
         """The number of every window between anchors; those met for the first time are aligned and remembered."""
         sides = []
-        for data, ends in zip(zip(*tokens), (groups.a_end[anchors], groups.b_end[anchors])):
-            stops = (4 * ends).tolist()
-            sides.append(map(b"".join(data).__getitem__, map(slice, [0, *stops], stops)))
+        for ids, ends in ((groups.a, groups.a_end[anchors]), (groups.b | B_IDS, groups.b_end[anchors])):
+            data, stops = ids.astype(np.int32).tobytes(), (4 * ends).tolist()
+            sides.append(map(data.__getitem__, map(slice, [0, *stops], stops)))
         known, before = self.windows, len(self.windows)
-        numbers = [known.setdefault(key, len(known)) for key in zip(*sides)]
+        numbers = [known.setdefault(key, len(known)) for key in map(bytes.__add__, *sides)]
         fresh, first = np.unique(np.array(numbers, np.int64), return_index=True)
         first = first[fresh >= before]
         if len(first):

@@ -47,10 +47,11 @@ class RememberedBatches:
     """Values of the pieces of whole batches, in two generations like ``Remembered``.
 
     ``encode`` maps a list of new pieces to their values, none of them None.
+    A generation holds about ``size`` pieces, by default ``MAX_PIECES``.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable]):
-        self.encode = encode
+    def __init__(self, encode: Callable[[list[str]], Iterable], size: int | None = None):
+        self.encode, self.size = encode, size
         self.recent: dict[str, Any] = {}
         self.older: dict[str, Any] = {}
 
@@ -60,7 +61,7 @@ class RememberedBatches:
         found = {p: recent(p) or older(p) for p in pieces}
         fresh = [p for p, value in found.items() if value is None]
         found.update(zip(fresh, self.encode(fresh)))
-        if len(self.recent) >= MAX_PIECES:
+        if len(self.recent) >= (self.size or MAX_PIECES):
             self.older, self.recent = self.recent, {}
         self.recent.update((p, value) for p, value in found.items() if len(p) <= MAX_PIECE)
         return found

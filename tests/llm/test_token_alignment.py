@@ -9,7 +9,7 @@ from collections import Counter
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from clickstar.llm import token_alignment, vocabulary
+from clickstar.llm import token_alignment
 from clickstar.llm.token_alignment import align_tokens, token_links
 from clickstar.llm.vocabulary import byte_letters
 from tests.llm.documents import odd_texts, table, tokenizer
@@ -76,7 +76,7 @@ def test_small_memory_and_blocks_change_nothing(monkeypatch):
     texts = random_texts()
     want = token_alignment.Aligner(*FILES).links(texts)
     monkeypatch.setattr(token_alignment, "MAX_REMEMBERED", 20)
-    monkeypatch.setattr(vocabulary, "MAX_PIECES", 20)
+    monkeypatch.setattr(token_alignment, "MAX_WORDS", 20)
     small = token_alignment.Aligner(*FILES)
     assert [small.links(texts[k : k + 7])[1] for k in range(0, len(texts), 7)] == [want[1][k : k + 7] for k in range(0, len(texts), 7)]
 
