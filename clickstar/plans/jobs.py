@@ -328,7 +328,7 @@ def read_topic_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monitor_batch_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages, valid and invalid per committed micro-batch and partition."""
     msgs = star.source_messages(spark, tables_dir)
-    ranges = topic_source.committed_ranges(read_table(spark, tables_dir, "stream_checkpoint"), msgs)
+    ranges = topic_source.committed_ranges(read_table(spark, tables_dir, "stream_checkpoint"))
     flagged = star.decode_and_validate(topic_source.assign_batches(msgs, ranges))
     return reports.batch_flow(flagged, ranges)
 

@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickstar.functions.agents import load_rules
 from clickstar.operators import dimensions
+from clickstar.operators.enrich import grain_rows, with_families
 from clickstar.operators.events import document_json, documents_as_events, encode_documents
 from clickstar.operators.facts import additive_upsert, count_views
 from clickstar.operators.quality import check_foreign_keys
@@ -139,12 +140,16 @@ def _lookups(spark: SparkSession, tables_dir: str, wh: Warehouse):
     return warehouse_lookups(wh, browser_rules, os_rules)
 
 
-def committed_batches(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[int]]:
-    """Messages tagged with their committed batch id, and the committed ids in order."""
-    msgs = star.source_messages(spark, tables_dir)
-    ranges = topic_source.committed_ranges(read_table(spark, tables_dir, "stream_checkpoint"), msgs)
+def committed_batches(spark: SparkSession, tables_dir: str, with_rest: bool = False) -> tuple[DataFrame, list[int]]:
+    """Messages tagged with their committed batch id, and the batch ids in order.
+
+    With ``with_rest`` the messages behind the committed ones make up one more batch.
+    """
+    ranges = topic_source.committed_ranges(read_table(spark, tables_dir, "stream_checkpoint"))
     ids = sorted(r[0] for r in ranges.select("batch_id").distinct().collect())
-    return topic_source.assign_batches(msgs, ranges), ids
+    rest = ids[-1] + 1 if ids else 0
+    tagged = topic_source.assign_batches(star.source_messages(spark, tables_dir), ranges, rest=rest if with_rest else None)
+    return tagged, [*ids, rest] if with_rest else ids
 
 
 def load_committed(spark: SparkSession, tables_dir: str, name: str) -> tuple[Warehouse, list[int], DataFrame]:
@@ -186,14 +191,9 @@ def append_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     messages after them; all are written in one pass.
     """
     wh = new_warehouse(spark, tables_dir, "append_quarantine")
-    tagged, ids = committed_batches(spark, tables_dir)
-    msgs = star.source_messages(spark, tables_dir)
-    rest_id = (max(ids) + 1) if ids else 0
-    points = topic_source.resume_points(read_table(spark, tables_dir, "stream_checkpoint"))
-    rest = topic_source.messages_from(msgs, points).withColumn("batch_id", F.lit(rest_id).cast("long"))
-    wh.append_quarantine(star.quarantine_rows(star.decode_and_validate(tagged.unionByName(rest))))
-    for b in [*ids, rest_id]:
-        wh.commit_batch(b)
+    tagged, ids = committed_batches(spark, tables_dir, with_rest=True)
+    wh.append_quarantine(star.quarantine_rows(star.decode_and_validate(tagged)))
+    wh.commit_batch(ids[-1])
     return wh.read("invalid_table")
 
 
@@ -274,8 +274,6 @@ def insert_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = new_warehouse(spark, tables_dir, "insert_if_absent")
     seed_existing(spark, tables_dir, wh, facts=False)
     browser_rules, os_rules = _rules(spark, tables_dir)
-    from clickstar.operators.enrich import with_families
-
     valid = star.valid_events(star.source_messages(spark, tables_dir))
     families = ["browser_id", "browser_name", "os_id", "os_name"]
     path = f"{wh.base}/_reports/families"
@@ -303,18 +301,19 @@ def backfill_facts_from_documents(spark: SparkSession, tables_dir: str) -> DataF
     return wh.read_facts().select(*FACT_OUT)
 
 
-def _converted(spark: SparkSession, tables_dir: str):
-    """Judged messages, valid ones converted to stored types, and the dimensions their keys must be in."""
+def _converted(spark: SparkSession, tables_dir: str, with_invalid: bool = False):
+    """Valid events, or all of them, converted to stored types, and the dimensions their keys must be in."""
     lookups = star.lookups_from_tables(spark, tables_dir)
     flagged = star.decode_and_validate(star.source_messages(spark, tables_dir))
-    conformed = conform_to_schema_op(star.valid_grain_rows(flagged, lookups))
+    events = flagged if with_invalid else flagged.filter("valid")
+    conformed = conform_to_schema_op(grain_rows(events, lookups.dim_territory, lookups.browser_rules, lookups.os_rules))
     browsers = read_table(spark, tables_dir, "browser_members").select("browser_id").unionByName(
         star.family_keys(spark, lookups.browser_rules, "browser_id")
     )
     oses = read_table(spark, tables_dir, "os_members").select("os_id").unionByName(
         star.family_keys(spark, lookups.os_rules, "os_id")
     )
-    return flagged, conformed, star.key_dimensions(lookups, browsers, oses)
+    return conformed, star.key_dimensions(lookups, browsers, oses)
 
 
 def _with_rejects_stored(spark: SparkSession, name: str, rows: DataFrame, rejects) -> DataFrame:
@@ -341,28 +340,33 @@ def conform_to_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_foreign_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Converted fact groups with the dimensions that lack their keys; those with any are stored as rejected."""
-    _, conformed, dims = _converted(spark, tables_dir)
+    conformed, dims = _converted(spark, tables_dir)
     checked = check_foreign_keys(star.accepted_counts(conformed), dims)
     return _with_rejects_stored(spark, "check_foreign_keys", checked, star.rejected_keys)
 
 
 def reconcile_load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row accounting for every message: valid, invalid, rejected at each step, counted."""
-    flagged, conformed, dims = _converted(spark, tables_dir)
-    checked = check_foreign_keys(star.accepted_counts(conformed), dims)
-    head = flagged.agg(
-        F.count(F.lit(1)).cast("long").alias("messages"),
-        F.count_if(F.col("valid")).cast("long").alias("valid"),
-        F.count_if(~F.col("valid")).cast("long").alias("invalid"),
+    """One row accounting for every message: valid, invalid, rejected at each step, counted.
+
+    Messages are counted once by verdict and grain, and the few groups checked and added up.
+    """
+    events, dims = _converted(spark, tables_dir, with_invalid=True)
+    ok = F.col("valid") & (F.size("reasons") == 0)
+    groups = events.groupBy("valid", ok.alias("converted"), *[F.when(ok, F.col(c)).alias(c) for c in GRAIN]).agg(
+        F.count(F.lit(1)).alias("n")
     )
-    conv = conformed.agg(F.count_if(F.size("reasons") > 0).cast("long")).scalar()
-    refused = checked.agg(F.sum(F.when(F.size("missing") > 0, F.col("total_view")))).scalar()
-    counted = checked.agg(F.sum(F.when(F.size("missing") == 0, F.col("total_view")))).scalar()
-    return head.select(
-        "*",
-        conv.alias("rejected_conversion"),
-        F.coalesce(refused, F.lit(0)).cast("long").alias("rejected_keys"),
-        F.coalesce(counted, F.lit(0)).cast("long").alias("counted"),
+    known = F.size("missing") == 0
+
+    def views(which: Column) -> Column:
+        return F.coalesce(F.sum(F.when(which, F.col("n"))), F.lit(0)).cast("long")
+
+    return check_foreign_keys(groups, dims).agg(
+        views(F.lit(True)).alias("messages"),
+        views(F.col("valid")).alias("valid"),
+        views(~F.col("valid")).alias("invalid"),
+        views(F.col("valid") & ~F.col("converted")).alias("rejected_conversion"),
+        views(F.col("converted") & ~known).alias("rejected_keys"),
+        views(F.col("converted") & known).alias("counted"),
     )
 
 

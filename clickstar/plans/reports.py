@@ -152,15 +152,10 @@ def approx_distinct_devices(valid: DataFrame, rsd: float = 0.01) -> DataFrame:
 def repeated_message_report(messages: DataFrame) -> DataFrame:
     """Values delivered more than once: first (partition, offset), copies, time spread.
 
-    Two passes keep the shuffle small: repeated values are found by grouping
-    32-byte SHA-256 digests (combined map-side), then only messages whose
-    digest repeats are grouped by their exact bytes, so the report stays
-    exact even if two values shared a digest.
+    Messages are grouped by the SHA-256 of their value, so no value is shuffled
+    and one sent very often costs one row per task.
     """
-    m = messages.filter(F.col("value").isNotNull()).withColumn("_digest", F.sha2(F.col("value"), 256))
-    repeated = m.groupBy("_digest").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select("_digest")
-    candidates = m.join(broadcast_if_small(repeated), "_digest", "left_semi")
-    grouped = candidates.groupBy("_digest", "value").agg(
+    grouped = messages.filter(F.col("value").isNotNull()).groupBy(F.sha2("value", 256).alias("digest")).agg(
         F.min(F.struct("topic_partition", "msg_offset")).alias("_first"),
         F.count(F.lit(1)).cast("long").alias("copies"),
         F.max(F.unix_micros("msg_time")).alias("_tmax"),

@@ -144,31 +144,32 @@ def pending_range(checkpoint: DataFrame, topic: str = SOURCE_TOPIC) -> DataFrame
     )
 
 
-def committed_ranges(checkpoint: DataFrame, messages: DataFrame, topic: str = SOURCE_TOPIC) -> DataFrame:
+def committed_ranges(checkpoint: DataFrame, topic: str = SOURCE_TOPIC) -> DataFrame:
     """Offset range of every committed batch and partition.
 
     A batch covers [end offset of the partition's previous batch, its own end
-    offset); batch 0 starts at the partition's first offset.  Columns:
+    offset); the first one covers all offsets before its end.  Columns:
     batch_id, topic_partition, start_offset, end_offset.
     """
     cp = checkpoint.filter(F.col("topic") == F.lit(topic))
     prev = F.lag("end_offset").over(Window.partitionBy("topic_partition").orderBy("batch_id"))
-    firsts = messages_of(messages, topic).groupBy("topic_partition").agg(
-        F.min("msg_offset").alias("first_offset")
-    )
     ranges = cp.select(
         "batch_id", "topic_partition", "committed", "end_offset", prev.alias("prev_end")
     ).filter(F.col("committed"))
-    return ranges.join(firsts, "topic_partition", "left").select(
+    return ranges.select(
         "batch_id",
         "topic_partition",
-        F.coalesce("prev_end", "first_offset", F.lit(0)).cast("long").alias("start_offset"),
+        F.coalesce("prev_end", F.lit(0)).cast("long").alias("start_offset"),
         F.col("end_offset").cast("long"),
     )
 
 
-def assign_batches(messages: DataFrame, ranges: DataFrame, bucket_size: int = 100_000) -> DataFrame:
-    """Tag each message with the batch whose offset range holds it (inner join).
+def assign_batches(
+    messages: DataFrame, ranges: DataFrame, bucket_size: int = 100_000, rest: int | None = None
+) -> DataFrame:
+    """Tag each message with the batch whose offset range holds it.
+
+    Messages in no range are left out, or belong to batch ``rest`` if it is given.
 
     A range join done as an equi-join: ranges are exploded into the offset
     buckets of ``bucket_size`` that they touch, and messages join on
@@ -196,8 +197,10 @@ def assign_batches(messages: DataFrame, ranges: DataFrame, bucket_size: int = 10
         & (m["_bucket"] == exploded["r_bucket"])
         & (m["msg_offset"] >= exploded["start_offset"])
         & (m["msg_offset"] < exploded["end_offset"]),
-        "inner",
+        "inner" if rest is None else "left",
     )
+    if rest is not None:
+        joined = joined.withColumn("batch_id", F.coalesce("batch_id", F.lit(int(rest)).cast("long")))
     return joined.drop("_bucket", "r_partition", "r_bucket", "start_offset", "end_offset")
 
 
