@@ -8,7 +8,7 @@ import pytest
 
 from clickstar.operators.quality import check_primary_key
 from clickstar.plans import jobs, loads
-from clickstar.schemas import TOPIC_SCHEMA
+from clickstar.schemas import GRAIN, TOPIC_SCHEMA
 
 EVENT = b'{"product_id":"1","ip":"10.0.0.1","local_time":"2020-06-04 12:21:27"}'
 NO_IP = b'{"product_id":"1","local_time":"2020-06-04 12:21:27"}'
@@ -81,3 +81,32 @@ def test_null_and_repeated_keys_are_found(spark):
     clean = spark.createDataFrame([("x",), ("y",)], "code string")
     found = check_primary_key({"members": (rows, "id"), "codes": (clean, "code")})
     assert values(found, "table_name", "key_value", "occurrences") == [("members", "1", 2), ("members", None, 1)]
+
+
+def counted(df):
+    return sorted((tuple(r) for r in df.select(*GRAIN, "total_view").collect()), key=repr)
+
+
+def test_replays_snapshots_and_earlier_states_agree(spark, tiny):
+    replayed = counted(loads.replay_committed_batch(spark, tiny))
+    compacted = loads.compact_fact_batches(spark, tiny)
+    last = compacted.agg({"covers_batch": "max"}).first()[0]
+    assert replayed == counted(compacted) == counted(loads.facts_as_of_batch(spark, tiny, as_of=last))
+    first = loads.facts_as_of_batch(spark, tiny, as_of=0)
+    assert 0 < sum(r[-1] for r in counted(first)) < sum(r[-1] for r in replayed)
+
+
+def test_dimensions_hold_each_key_once_and_a_reset_empties_all(spark, tiny):
+    copies = loads.load_dimension(spark, tiny)
+    assert {r.table_name: r["count"] for r in copies.groupBy("table_name").count().collect()} == {
+        "dim_date": 8784, "dim_product": jobs.dim_product(spark, tiny).count(), "dim_territory": jobs.dim_territory(spark, tiny).count(),
+    }
+    assert copies.filter("copies <> 1").count() == 0
+    assert {r.row_count for r in loads.reset_warehouse(spark, tiny).collect()} == {0}
+
+
+def test_every_document_is_exported_once(spark, tiny):
+    sent = loads.export_documents_to_topic(spark, tiny)
+    ids = [r["_id"] for r in sent.collect()]
+    assert sorted(ids) == sorted(r["_id"] for r in jobs.read_documents(spark, tiny).select("_id").collect())
+    assert len(set(ids)) == len(ids)
