@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
 import pytest
 
 from clickstar.llm import repeated_passages
-from clickstar.llm.repeated_passages import drop_repeated_passages
+from clickstar.llm.repeated_passages import Prefixes, drop_repeated_passages, prefix_levels
 from tests.llm.documents import odd_texts, table, texts_by_id
 
 
@@ -38,15 +39,32 @@ def invented() -> list[str]:
     return texts + ["same words " * 30] * 5
 
 
-@pytest.mark.parametrize("words, seen", [(2_000_000, 200_000), (60, 3)])
-def test_repeated_passages(spark, monkeypatch, words, seen):
-    monkeypatch.setattr(repeated_passages, "GROUP_WORDS", words)
+@pytest.mark.parametrize("size, stretches, seen", [(2_000_000, 10_000, 200_000), (300, 10_000, 3), (300, 3, 3), (2_000_000, 1, 3)])
+def test_repeated_passages(spark, monkeypatch, size, stretches, seen):
+    monkeypatch.setattr(repeated_passages, "GROUP_BYTES", size)
+    monkeypatch.setattr(repeated_passages, "GROUP_STRETCHES", stretches)
     monkeypatch.setattr(repeated_passages, "SEEN_PASSAGES", seen)
     docs = table(spark, odd_texts() + invented())
     got = {r.doc_id: tuple(r)[1:] for r in drop_repeated_passages(docs).collect()}
     assert got == plain(texts_by_id(docs))
 
 
+def test_frequent_prefixes_are_extended_until_groups_are_small(spark, monkeypatch):
+    # Invented texts: a third begin with the same twelve words and go on differently, in pairs.
+    monkeypatch.setattr(repeated_passages, "GROUP_STRETCHES", 20)
+    texts = [" ".join(["each of these texts begins with the same words as all others"] * (k % 3 == 0) + [f"w{k // 6}x{j}" for j in range(30)]) for k in range(600)]
+    docs = table(spark, texts)
+    levels = prefix_levels(docs.selectExpr("doc_id", "cast(text AS binary) text"), 13)
+    prefixes, sizes = Prefixes(13, levels), Counter()
+    for text in texts:
+        _, _, keys, may, left = prefixes.of(text.encode())
+        assert not left.any()
+        sizes.update(keys[may].tolist())
+    assert len(levels) > 1 and max(sizes.values()) <= 20
+    got = {r.doc_id: tuple(r)[1:] for r in drop_repeated_passages(docs).collect()}
+    assert got == plain(texts_by_id(docs))
+
+
 def test_odd_tables(spark):
     docs = table(spark, odd_texts()[:12])
     assert drop_repeated_passages(docs.limit(0)).count() == 0
