@@ -166,8 +166,7 @@ def compact_fact_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh, _, _ = load_committed(spark, tables_dir, "compact_fact_batches")
     covers = wh.compact()
     wh.compact()
-    snap = spark.read.parquet(f"{wh.path('fact_view/snapshot')}/covers={covers}")
-    return snap.select(*FACT_OUT, F.lit(covers).cast("long").alias("covers_batch"))
+    return wh.read_snapshot().select(*FACT_OUT, F.lit(covers).cast("long").alias("covers_batch"))
 
 
 def facts_as_of_batch(spark: SparkSession, tables_dir: str, as_of: int = 2) -> DataFrame:

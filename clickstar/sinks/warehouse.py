@@ -9,7 +9,8 @@ Layout under ``root`` (any Hadoop-compatible path)::
       dim_os/batch_id=<b>/
       invalid_table/batch_id=<b>/               quarantine of batch b
       rejected_facts/batch_id=<b>/              facts refused by batch b
-      fact_view/snapshot/covers=<b>/            compacted facts up to batch b
+      fact_view/snapshot/covers=<b>/day=<d>/    facts up to batch b of the days changed since
+                                                the snapshot before; _DAYS names all days' folders
       fact_view/delta/batch_id=<b>/             fact counts of batch b
       fact_view/reloaded/batch_id=<b>/          facts of batch b first refused, now loaded
       stream_offsets/batch_id=<b>/              end offsets read by batch b
@@ -20,16 +21,19 @@ Every write of batch ``b`` goes to its own ``batch_id=b`` folder and is
 overwritten on replay, so loading a batch twice changes nothing and the cost
 of a batch never grows with history.  The fact table is the latest snapshot
 plus the deltas of later committed batches, merged by key; compaction folds
-them into a new snapshot folder and never rewrites one in place.  A reset
+them into a new snapshot folder and never rewrites one in place.  Only days
+with new facts are written again; the snapshot points to the folders of the
+others, so late events cost no more than their own days.  A reset
 starts a new generation (empty tables, fresh checkpoints) and leaves the old
 one untouched.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -59,6 +63,8 @@ BATCH_SCHEMAS = {
     "stream_offsets": OFFSETS_SCHEMA,
 }
 SEED_BATCH = -1
+HOURS = 100_000_000  # an hour key counts hours in this unit, before day, month and year
+
 
 def _only_hour_unknown():
     """The reasons of a fact that was refused because the calendar lacks its hour, and for nothing else."""
@@ -72,6 +78,14 @@ def _with_batch(schema: T.StructType) -> T.StructType:
     return T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
 
 
+def _day() -> Column:
+    """Day, month and year of a fact, ``ddMMyyyy`` read as a number.
+
+    Facts that merge have the same one, as either fact key begins with the hour.
+    """
+    return F.col("date_id") % HOURS
+
+
 class Warehouse:
     """A generation-versioned Parquet warehouse rooted at ``root``.
 
@@ -178,39 +192,55 @@ class Warehouse:
         """The newest committed batch (-1: none).  Batches load in order, so every batch up to it is complete."""
         return max(self._marks().values())
 
-    def snapshots(self) -> list[int]:
-        """Batch ids covered by the complete snapshots, ascending."""
-        out = []
-        for name in fs.list_names(self.spark, self.path("fact_view/snapshot")):
-            if name.startswith("covers=") and fs.exists(
-                self.spark, f"{self.path('fact_view/snapshot')}/{name}/_SUCCESS"
-            ):
-                out.append(int(name.split("=", 1)[1]))
-        return sorted(out)
-
-    def read_facts(self, as_of: int | None = None) -> DataFrame:
-        """The fact table after batch ``as_of`` (default: all committed batches).
+    def _snapshot(self, as_of: int | None = None) -> tuple[int, dict[int, int]] | None:
+        """The last batch that the newest complete snapshot covers, ``as_of`` at most, and
+        for each of its days the snapshot whose folder holds it."""
+        names = fs.list_names(self.spark, self.path("fact_view/snapshot"))
+        for covers in sorted((int(n.split("=")[1]) for n in names if n.startswith("covers=")), reverse=True):
+            if as_of is None or covers <= as_of:
+                days = fs.read_text(self.spark, f"{self.path('fact_view/snapshot')}/covers={covers}/_DAYS") or ""
+                if days.endswith("."):  # written last, so all else is there
+                    return covers, {int(d): int(c) for d, c in (line.split() for line in days[:-1].splitlines())}
+        return None
+
+    def read_snapshot(self, as_of: int | None = None, days: Collection[int] | None = None) -> DataFrame:
+        """Facts of the newest snapshot that covers at most ``as_of``; with ``days``, only their folders are read."""
+        _, places = self._snapshot(as_of) or (None, {})
+        root, schema = self.path("fact_view/snapshot"), WAREHOUSE_SCHEMAS["fact_view"]
+        paths = [f"{root}/covers={c}/day={d}" for d, c in sorted(places.items()) if days is None or d in days]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def _write_snapshot(self, facts: DataFrame, covers: int, places: dict[int, int]) -> None:
+        """Store ``facts``, all those of their days, as a snapshot; other days stay where ``places`` has them."""
+        target = f"{self.path('fact_view/snapshot')}/covers={covers}"
+        by_day = facts.withColumn("day", _day())
+        if places:  # few days, so several tasks share a large one
+            by_day = by_day.hint("rebalance", F.col("day"))
+        else:  # all days there are, so the tasks share them out
+            by_day = by_day.repartition(int(self.spark.conf.get("spark.sql.shuffle.partitions")), "day")
+        by_day.write.mode("overwrite").partitionBy("day").parquet(target)
+        written = {int(n[4:]): covers for n in fs.list_names(self.spark, target) if n.startswith("day=")}
+        fs.write_text(self.spark, f"{target}/_DAYS", "".join(f"{d} {c}\n" for d, c in (places | written).items()) + ".")
+
+    def read_facts(self, as_of: int | None = None, day: date | None = None) -> DataFrame:
+        """The fact table after batch ``as_of`` (default: all committed batches), or one day of it.
 
         Starts from the newest snapshot covering at most ``as_of`` and adds
         the deltas of the committed batches after it, and the facts reloaded
         since, which no snapshot holds.
         """
-        reloaded = self._reloaded(as_of)
-        return self._stored_facts(as_of, reloaded)
+        days = None if day is None else [int(day.strftime("%d%m%Y"))]
+        return self._stored_facts(as_of, self._reloaded(as_of), days)
 
-    def _stored_facts(self, as_of: int | None, more: DataFrame | None = None) -> DataFrame:
-        """Snapshot and deltas up to ``as_of``, with ``more`` fact rows of given batches."""
-        covers = [c for c in self.snapshots() if as_of is None or c <= as_of]
-        added = self._deltas(covers[-1] if covers else SEED_BATCH, as_of)
+    def _stored_facts(self, as_of: int | None, more: DataFrame | None = None, days: Collection[int] | None = None) -> DataFrame:
+        """Snapshot and deltas up to ``as_of``, with ``more`` fact rows of given batches; all days or some."""
+        covers, _ = self._snapshot(as_of) or (SEED_BATCH, {})
+        added = self._deltas(covers, as_of)
         if more is not None:
             added = added.unionByName(more)
-        if not covers:
-            nothing = self.spark.createDataFrame([], WAREHOUSE_SCHEMAS["fact_view"])
-            return additive_upsert(nothing, added, key=FACT_KEYS[self.fact_key])
-        table = self.spark.read.schema(WAREHOUSE_SCHEMAS["fact_view"]).parquet(
-            f"{self.path('fact_view/snapshot')}/covers={covers[-1]}"
-        )
-        return additive_upsert(table, added, key=FACT_KEYS[self.fact_key])
+        if days is not None:
+            added = added.filter(_day().isin(list(days)))
+        return additive_upsert(self.read_snapshot(covers, days), added, key=FACT_KEYS[self.fact_key])
 
     def facts_added(self, after: int, as_of: int | None = None) -> DataFrame:
         """What the committed batches after batch ``after`` added to the fact table."""
@@ -321,9 +351,7 @@ class Warehouse:
     def seed_facts(self, facts: DataFrame, covers: int = SEED_BATCH) -> None:
         """Store an existing fact table as a snapshot that holds all batches up to ``covers``."""
         cols = [F.col(f.name).cast(f.dataType) for f in WAREHOUSE_SCHEMAS["fact_view"].fields]
-        facts.select(*cols).write.mode("overwrite").parquet(
-            f"{self.path('fact_view/snapshot')}/covers={int(covers)}"
-        )
+        self._write_snapshot(facts.select(*cols), int(covers), {})
 
     def _batched(self, rows: DataFrame, batch_id: int | None) -> DataFrame:
         return rows if batch_id is None else rows.withColumn("batch_id", F.lit(int(batch_id)))
@@ -404,15 +432,17 @@ class Warehouse:
         """Fold committed deltas into a new snapshot; returns the batch it covers.
 
         The snapshot goes to a new ``covers=<b>`` folder and is written only
-        when it does not exist, so compacting again changes nothing.
+        when it does not exist, so compacting again changes nothing.  Days
+        without new facts are neither read nor written.
         """
-        snaps = self.snapshots()
-        last = max([self.last_batch(), *snaps])
-        if last == SEED_BATCH and not snaps:
+        newest = self._snapshot()
+        covers, places = newest or (SEED_BATCH, {})
+        last = max(self.last_batch(), covers)
+        if last == SEED_BATCH and newest is None:
             return None
-        target = f"{self.path('fact_view/snapshot')}/covers={last}"
-        if last not in snaps:
-            self._stored_facts(None).write.mode("overwrite").parquet(target)
+        if newest is None or last > covers:
+            changed = [r[0] for r in self._deltas(covers, None).select(_day()).distinct().collect()]  # a number a day
+            self._write_snapshot(self._stored_facts(None, days=changed), last, places)
         return last
 
     def row_counts(self, tables: Sequence[str] = TABLES) -> dict[str, int]:

@@ -5,6 +5,7 @@ import glob
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from clickstar.operators.facts import additive_upsert
@@ -74,6 +75,41 @@ def test_compaction_and_as_of(spark, tiny):
     assert sum(early.values()) < sum(before.values())
 
 
+@pytest.mark.parametrize("fact_key", ["grain", "legacy"])
+def test_compaction_rewrites_only_changed_days(spark, tmp_path, fact_key):
+    wh = Warehouse(spark, str(tmp_path / "days"), fact_key).create()
+
+    def facts(*rows):
+        """Hour key, page and views of made-up facts; the id follows from hour and page."""
+        made = spark.createDataFrame(rows, "date_id long, current_url string, total_view long")
+        fixed = {c: F.lit(1) for c in ("product_id", "territory_id", "os_id", "browser_id", "store_id")}
+        return made.withColumns({"id": F.concat("date_id", "current_url"), "referrer_url": F.lit("r"), **fixed})
+
+    def views(rows):
+        return {(r.date_id, r.current_url): r.total_view for r in rows.collect()}
+
+    def load(batch, *rows):
+        wh.write_fact_delta(facts(*rows), batch)
+        wh.commit_batch(batch)
+
+    load(0, (1_04_06_2020, "a", 2), (23_04_06_2020, "a", 1), (5_06_2020, "a", 5))
+    assert wh.compact() == 0
+    load(1, (5_06_2020, "a", 1), (12_05_06_2020, "b", 1), (6_06_2020, "a", 1))
+    before = views(wh.read_facts())
+    assert wh.compact() == wh.compact() == 1
+    assert views(wh.read_facts()) == views(wh.read_snapshot()) == before and before[5_06_2020, "a"] == 6
+    days = {"/".join(f.split("/")[-3:-1]) for f in wh.read_snapshot().inputFiles()}
+    assert days == {"covers=0/day=4062020", "covers=1/day=5062020", "covers=1/day=6062020"}
+    assert views(wh.read_facts(as_of=0)) == {(1_04_06_2020, "a"): 2, (23_04_06_2020, "a"): 1, (5_06_2020, "a"): 5}
+
+    load(2, (7_05_06_2020, "c", 3), (7_06_2020, "a", 9))
+    one = wh.read_facts(day=dt.date(2020, 6, 5))
+    assert views(one) == {(5_06_2020, "a"): 6, (12_05_06_2020, "b"): 1, (7_05_06_2020, "c"): 3}
+    assert not [f for f in one.inputFiles() if "/snapshot/" in f and "day=5062020" not in f]
+    load(3)
+    assert wh.compact() == 3 and len(views(wh.read_snapshot())) == 7
+
+
 def test_reconcile_laws(spark, tiny):
     r = loads.reconcile_load_counts(spark, tiny).first().asDict()
     assert r["valid"] + r["invalid"] == r["messages"]
