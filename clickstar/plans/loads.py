@@ -20,6 +20,7 @@ from clickstar.operators.events import document_json, documents_as_events, encod
 from clickstar.operators.facts import additive_upsert, count_views
 from clickstar.operators.quality import check_foreign_keys
 from clickstar.operators.quality import conform_to_schema as conform_to_schema_op
+from clickstar.operators.recovery import recovered_messages
 from clickstar.plans import reports, star
 from clickstar.plans.workspace import run_folder
 from clickstar.schemas import GRAIN, TOPIC_SCHEMA
@@ -265,6 +266,35 @@ def reload_rejected_facts(
     return wh.reloaded_facts().select(*FACT_OUT)
 
 
+def recover_quarantined(wh: Warehouse, lookups: star.Lookups) -> None:
+    """Load what the quarantine holds only because of how its address or time is written.
+
+    New members are stored before the facts.  Facts refused for a key that a
+    dimension lacks are judged anew by every run.
+    """
+    dims = star.key_dimensions(
+        lookups,
+        wh.read("dim_browser").select("browser_id").unionByName(star.family_keys(wh.spark, lookups.browser_rules, "browser_id")),
+        wh.read("dim_os").select("os_id").unionByName(star.family_keys(wh.spark, lookups.os_rules, "os_id")),
+    )
+    found = recovered_messages(wh.quarantined(), lookups.dim_territory, lookups.browser_rules, lookups.os_rules, dims).persist()
+    try:
+        wh.add_members("dim_browser", found)
+        wh.add_members("dim_os", found)
+        wh.store_recovered(found)
+    finally:
+        found.unpersist()
+
+
+def recover_quarantined_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the fact table gains from quarantined events with IPv6 or padded addresses or fractions of a second."""
+    wh = new_warehouse(spark, tables_dir, "recover_quarantined_events")
+    wh.append_quarantine(star.quarantine_rows(star.decode_and_validate(star.source_messages(spark, tables_dir))), 0)
+    wh.commit_batch(0)
+    recover_quarantined(wh, _lookups(spark, tables_dir, wh))
+    return wh.recovered_facts().select(*FACT_OUT)
+
+
 def insert_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored browser and OS members after adding the families seen in valid events, twice.
 

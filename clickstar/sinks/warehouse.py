@@ -13,6 +13,7 @@ Layout under ``root`` (any Hadoop-compatible path)::
                                                 the snapshot before; _DAYS names all days' folders
       fact_view/delta/batch_id=<b>/             fact counts of batch b
       fact_view/reloaded/batch_id=<b>/          facts of batch b first refused, now loaded
+      recovered/batch_id=<b>/                   messages of batch b first quarantined, now loaded
       stream_offsets/batch_id=<b>/              end offsets read by batch b
       _last_batch/                              the newest batch fully written
       _checkpoints/<name>/                      Structured Streaming state
@@ -39,6 +40,7 @@ from pyspark.sql import types as T
 
 from clickstar.functions.keys import grain_fact_id
 from clickstar.operators.facts import additive_upsert, legacy_id_column
+from clickstar.operators.recovery import message_digest
 from clickstar.schemas import GRAIN, WAREHOUSE_KEYS, WAREHOUSE_SCHEMAS
 from clickstar.sinks import fs
 from clickstar.sinks.concurrent import run_together
@@ -60,6 +62,7 @@ BATCH_SCHEMAS = {
     **{t: WAREHOUSE_SCHEMAS[t] for t in BATCH_TABLES},
     "fact_view/delta": WAREHOUSE_SCHEMAS["fact_view"],
     "fact_view/reloaded": WAREHOUSE_SCHEMAS["fact_view"],
+    "recovered": T.StructType([T.StructField("message", T.StringType()), *WAREHOUSE_SCHEMAS["rejected_facts"].fields]),
     "stream_offsets": OFFSETS_SCHEMA,
 }
 SEED_BATCH = -1
@@ -173,6 +176,13 @@ class Warehouse:
                 "batch_id", *[F.col(c).cast(schema[c].dataType).alias(c) for c in GRAIN], _only_hour_unknown().alias("reasons")
             )
             rows = rows.join(loaded, loaded.columns, "left_anti")
+            refused = self._recovered().filter(F.size("reasons") > 0)
+            counted = refused.groupBy("batch_id", *GRAIN, "reasons").agg(F.sum("total_view").alias("total_view"))
+            rows = rows.unionByName(counted)
+        if table == "invalid_table":
+            gone = self._recovered().select(F.col("batch_id").alias("of_batch"), "message")
+            same = (F.col("batch_id") == F.col("of_batch")) & (message_digest(F.col("raw_value")) == F.col("message"))
+            rows = rows.join(gone, same, "left_anti")
         return rows.drop("batch_id")
 
     def members_before(self, table: str, batch_id: int) -> DataFrame:
@@ -230,7 +240,7 @@ class Warehouse:
         since, which no snapshot holds.
         """
         days = None if day is None else [int(day.strftime("%d%m%Y"))]
-        return self._stored_facts(as_of, self._reloaded(as_of), days)
+        return self._stored_facts(as_of, self._reloaded(as_of).unionByName(self._recovered_facts(as_of)), days)
 
     def _stored_facts(self, as_of: int | None, more: DataFrame | None = None, days: Collection[int] | None = None) -> DataFrame:
         """Snapshot and deltas up to ``as_of``, with ``more`` fact rows of given batches; all days or some."""
@@ -247,18 +257,32 @@ class Warehouse:
         nothing = self.spark.createDataFrame([], WAREHOUSE_SCHEMAS["fact_view"])
         return additive_upsert(nothing, self._deltas(after, as_of), key=FACT_KEYS[self.fact_key])
 
-    def _deltas(self, after: int, as_of: int | None, part: str = "delta") -> DataFrame:
+    def _deltas(self, after: int, as_of: int | None, part: str = "fact_view/delta") -> DataFrame:
         last = self.last_batch() if as_of is None else min(as_of, self.last_batch())
-        rows = self._read(f"fact_view/{part}", _with_batch(WAREHOUSE_SCHEMAS["fact_view"]))
+        rows = self._read(part, _with_batch(BATCH_SCHEMAS[part]))
         return rows.filter((F.col("batch_id") > after) & (F.col("batch_id") <= last))
 
     def _reloaded(self, as_of: int | None = None) -> DataFrame:
-        return self._deltas(SEED_BATCH, as_of, "reloaded")
+        return self._deltas(SEED_BATCH, as_of, "fact_view/reloaded")
 
     def reloaded_facts(self) -> DataFrame:
         """The fact rows first refused and loaded later, one per batch and grain."""
         return self._reloaded().drop("batch_id")
 
+    def _recovered(self, as_of: int | None = None) -> DataFrame:
+        return self._deltas(SEED_BATCH, as_of, "recovered")
+
+    def _recovered_facts(self, as_of: int | None = None) -> DataFrame:
+        accepted = self._recovered(as_of).filter(F.size("reasons") == 0)
+        typed = accepted.withColumns({c: F.col(c).cast("int") for c in ("product_id", "store_id")})
+        counted = typed.groupBy("batch_id", *GRAIN).agg(F.sum("total_view").alias("total_view"))
+        return counted.select(self._fact_id().alias("id"), *GRAIN, "total_view", "batch_id")
+
+    def recovered_facts(self) -> DataFrame:
+        """What recovered messages add to the fact table, one row per key."""
+        nothing = self.spark.createDataFrame([], WAREHOUSE_SCHEMAS["fact_view"])
+        return additive_upsert(nothing, self._recovered_facts(), key=FACT_KEYS[self.fact_key])
+
     def offsets(self) -> DataFrame:
         """Offsets log in checkpoint-table form: batch_id, topic, topic_partition, end_offset, committed."""
         rows = self._read("stream_offsets", _with_batch(OFFSETS_SCHEMA))
@@ -382,8 +406,31 @@ class Warehouse:
             .join(hours, "date_id", "left_semi")
             .withColumns({c: F.col(c).cast("int") for c in ("product_id", "store_id")})
         )
-        fact_id = grain_fact_id(GRAIN) if self.fact_key == "grain" else legacy_id_column()
-        self._write_batches("fact_view/reloaded", known.withColumn("id", fact_id))
+        self._write_batches("fact_view/reloaded", known.withColumn("id", self._fact_id()))
+
+    def _fact_id(self) -> Column:
+        return grain_fact_id(GRAIN) if self.fact_key == "grain" else legacy_id_column()
+
+    def quarantined(self) -> DataFrame:
+        """Everything that committed batches quarantined, recovered since or not, with its ``batch_id``."""
+        return self._deltas(SEED_BATCH, None, "invalid_table")
+
+    def add_members(self, table: str, members: DataFrame) -> None:
+        """Store members (id, name) that no batch has stored, for facts that are loaded outside their batch."""
+        id_col, name_col = MEMBER_COLUMNS[table]
+        new = members.select(F.col(id_col).cast("int").alias(id_col), name_col).join(self.read(table).select(id_col), id_col, "left_anti")
+        new.groupBy(id_col).agg(F.min(name_col).alias(name_col)).write.mode("append").parquet(f"{self.path(table)}/batch_id={SEED_BATCH}")
+
+    def store_recovered(self, messages: DataFrame) -> None:
+        """Move quarantined messages to the facts, or to the rejected facts if they have ``reasons``.
+
+        A message still counts as one of its own batch.  Its row in the batch's
+        ``recovered`` partition takes it off the quarantine and adds its views
+        at once, so no stop can leave it in both tables or in neither.
+        ``messages`` holds all that can be recovered from a batch, so a second
+        run adds nothing and completes one that was cut short.
+        """
+        self._write_batches("recovered", messages)
 
     def record_offsets(self, offsets: DataFrame, batch_id: int | None = None) -> None:
         """Record the end offset per partition read by each batch (topic, topic_partition, end_offset)."""
