@@ -95,6 +95,23 @@ def also_viewed_products(events: DataFrame, top: int = 10) -> DataFrame:
     )
 
 
+def visitor_retention(events: DataFrame) -> DataFrame:
+    """Per month in which devices were first seen, how many of them came back each number of months later.
+
+    ``share`` is their part of all devices first seen in that month.  Months are
+    those of the event's local time.  Events fold to one row per device and
+    month, and those to one row per device, so a busy device costs no more.
+    """
+    month = F.trunc(F.col("local_time").cast("date"), "month")
+    active = events.filter(_known_device()).select("device_id", month.alias("month")).distinct()
+    devices = active.groupBy("device_id").agg(F.min("month").alias("first_month"), F.collect_list("month").alias("months"))
+    came = devices.select("first_month", F.explode("months").alias("month"))
+    later = F.months_between("month", "first_month").cast("int")
+    counted = came.groupBy("first_month", later.alias("months_later")).agg(F.count(F.lit(1)).alias("devices"))
+    won = F.max("devices").over(Window.partitionBy("first_month"))  # all of them were there in their first month
+    return counted.withColumn("share", F.col("devices") / won)
+
+
 def campaign_attribution(events: DataFrame) -> DataFrame:
     """Checkouts per campaign (utm_source, utm_medium) that last brought the visitor to the shop.
 

@@ -18,7 +18,7 @@ from clickstar.functions.calendar import calendar_columns
 from clickstar.functions.keys import hour_key as hour_key_of
 from clickstar.functions.keys import surrogate_key as key_of
 from clickstar.functions.urls import url_country_code as url_country_code_col
-from clickstar.operators import dimensions, facts, quality, topic_health, visitors
+from clickstar.operators import dimensions, facts, identities, quality, topic_health, visitors
 from clickstar.operators.enrich import lookup_territory as lookup_territory_op
 from clickstar.operators.events import fill_defaults as fill_defaults_op
 from clickstar.operators.events import encode_documents as encode_documents_op
@@ -357,6 +357,16 @@ def also_viewed_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return visitors.also_viewed_products(_valid(spark, tables_dir))
 
 
+def visitor_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The visitor of every device, found through shared accounts and email addresses."""
+    return identities.visitor_identities(_valid(spark, tables_dir))
+
+
+def visitor_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Devices won each month that come back in later months."""
+    return visitors.visitor_retention(_valid(spark, tables_dir))
+
+
 def campaign_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Checkouts per campaign that last brought the visitor."""
     return visitors.campaign_attribution(_valid(spark, tables_dir))

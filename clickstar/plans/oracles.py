@@ -740,3 +740,16 @@ PRODUCT_VIEW_FUNNEL_SQL = _with(
     """
 )
 ORACLE_SQL["product_view_funnel"] = PRODUCT_VIEW_FUNNEL_SQL
+
+VISITOR_RETENTION_SQL = _with(
+    """
+    , active AS (
+        SELECT DISTINCT device_id, date_trunc('month', local_time)::DATE AS month FROM v WHERE valid AND device_id <> ''
+    ), won AS (SELECT device_id, min(month) AS first_month FROM active GROUP BY ALL),
+    sizes AS (SELECT first_month, count(*) AS won FROM won GROUP BY ALL)
+    SELECT first_month, date_diff('month', first_month, month)::INTEGER AS months_later, count(*) AS devices,
+           count(*) / any_value(sizes.won) AS share
+    FROM active JOIN won USING (device_id) JOIN sizes USING (first_month) GROUP BY 1, 2
+    """
+)
+ORACLE_SQL["visitor_retention"] = VISITOR_RETENTION_SQL

@@ -34,6 +34,13 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written to a new folder under the shared folder and read back, so that no later loss repeats their work."""
+    path = run_folder(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def write_report(rows: DataFrame, name: str) -> str:
     """Write a problem report to a new folder under the shared folder; its place is logged and returned."""
     path = run_folder(rows.sparkSession, name)
