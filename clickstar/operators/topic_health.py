@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from clickstar.operators.joins import broadcast_if_small
+from clickstar.sources.topic import assign_batches
 
 
 def lost_offsets(messages: DataFrame, block: int = 1_000_000) -> DataFrame:
@@ -40,6 +43,23 @@ def lost_offsets(messages: DataFrame, block: int = 1_000_000) -> DataFrame:
     )
 
 
+def silent_partitions(messages: DataFrame, silence: timedelta, as_of: datetime | None = None) -> DataFrame:
+    """Partitions whose newest message is more than ``silence`` older than ``as_of`` (default: the newest of all)."""
+    newest = messages.groupBy("topic_partition").agg(F.max("msg_time").alias("newest_time"))
+    newest_of_all = F.max("newest_time").over(Window.partitionBy())  # over one row per partition
+    newest = newest.withColumn("as_of", newest_of_all if as_of is None else F.lit(as_of))
+    return newest.filter(F.col("newest_time") < F.col("as_of") - F.lit(silence)).select("topic_partition", "newest_time")
+
+
+def unfinished_batches(messages: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Batches with offset ranges that were planned but never committed, and how many ``messages`` those hold."""
+    planned = ranges.filter(~F.col("committed")).drop("committed")
+    held = assign_batches(messages.select("topic_partition", "msg_offset"), planned).groupBy("batch_id").agg(F.count(F.lit(1)).alias("n"))
+    return planned.select("batch_id").distinct().join(held, "batch_id", "left").select(
+        "batch_id", F.coalesce("n", F.lit(0)).alias("messages")
+    )
+
+
 def backlog(messages: DataFrame, points: DataFrame) -> DataFrame:
     """Per partition with messages, those waiting at or after its resume point and their time range.
 

@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickstar.functions.agents import load_rules
-from clickstar.operators import dimensions
+from clickstar.operators import dimensions, topic_health
 from clickstar.operators.enrich import grain_rows, with_families
-from clickstar.operators.events import document_json, documents_as_events, encode_documents
+from clickstar.operators.events import decode_events, document_json, documents_as_events, encode_documents
 from clickstar.operators.facts import additive_upsert, count_views
 from clickstar.operators.quality import check_foreign_keys
 from clickstar.operators.quality import conform_to_schema as conform_to_schema_op
@@ -487,6 +487,19 @@ def post_load_quality_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def load_alerts(
+    spark: SparkSession, tables_dir: str, silence: dt.timedelta = dt.timedelta(hours=24), as_of: dt.datetime | None = None
+) -> DataFrame:
+    """Silent topic partitions, batches that never committed, and failed checks of the stored warehouse."""
+    msgs = star.source_messages(spark, tables_dir)
+    ranges = topic_source.batch_ranges(read_table(spark, tables_dir, "stream_checkpoint"))
+    return reports.load_alerts(
+        topic_health.silent_partitions(msgs, silence, as_of),
+        topic_health.unfinished_batches(msgs, ranges),
+        post_load_quality_check(spark, tables_dir),
+    )
+
+
 # ---------------------------------------------------------------- streams
 
 
@@ -584,14 +597,29 @@ def publish_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topics.read_topic_folder(spark, f"{root}/target").select("msg_key", "value")
 
 
-def export_documents_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish every document once as a JSON message; the topic read back with each _id."""
-    root = run_folder(spark, "export_documents_to_topic")
+def _document_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = documents.read_documents(read_table(spark, tables_dir, "behaviour_docs"))
-    topics.publish_texts(encode_documents(docs).select(F.col("json").alias("text")), folder=f"{root}/spark")
-    back = topics.read_topic_folder(spark, f"{root}/spark")
+    return encode_documents(docs).withColumnRenamed("json", "text")
+
+
+def _published(spark: SparkSession, folder: str) -> DataFrame:
     text = F.col("value").cast("string")
-    return back.select(F.get_json_object(text, "$._id").alias("_id"), text.alias("value"))
+    return topics.read_topic_folder(spark, folder).select(F.get_json_object(text, "$._id").alias("_id"), text.alias("value"))
+
+
+def export_documents_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish every document once as a JSON message; the topic read back with each _id."""
+    folder = f"{run_folder(spark, 'export_documents_to_topic')}/spark"
+    topics.publish_texts(_document_texts(spark, tables_dir).select("text"), folder=folder)
+    return _published(spark, folder)
+
+
+def resume_document_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the documents that the source topic does not hold yet; the new messages read back."""
+    folder = f"{run_folder(spark, 'resume_document_export')}/spark"
+    held = decode_events(star.source_messages(spark, tables_dir).select("value"))
+    topics.publish_missing(_document_texts(spark, tables_dir), held, folder)
+    return _published(spark, folder)
 
 
 def archive_raw_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -334,6 +334,22 @@ def post_load_quality_check(
     return out.distinct()
 
 
+def load_alerts(silent: DataFrame, unfinished: DataFrame, failures: DataFrame) -> DataFrame:
+    """One row per problem: its kind, what it concerns, and how many messages or failures it affects.
+
+    ``silent`` has topic partitions, ``unfinished`` batches with their messages,
+    and ``failures`` the rows of ``post_load_quality_check``.
+    """
+    failed = failures.groupBy(F.concat_ws(".", "table_name", "check").alias("subject")).agg(F.count(F.lit(1)).alias("affected"))
+    partitions = silent.select(F.col("topic_partition").cast("string").alias("subject"), F.lit(None).cast("long").alias("affected"))
+    batches = unfinished.select(F.col("batch_id").cast("string").alias("subject"), F.col("messages").alias("affected"))
+    kinds = [("ingestion", partitions), ("job", batches), ("quality", failed)]
+    first, *others = [rows.select(F.lit(kind).alias("kind"), "subject", "affected") for kind, rows in kinds]
+    for rows in others:
+        first = first.unionByName(rows)
+    return first
+
+
 # ---------------------------------------------------------------- streams and batches
 
 

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickstar.functions.calendar import utc_date
+from clickstar.operators.events import decode_events
+from clickstar.sinks import fs
 
 FOLDER_SCHEMA = "msg_key binary, value binary"
 
@@ -49,6 +51,18 @@ def publish_texts(
     records.withColumnRenamed("key", "msg_key").write.mode("append").parquet(folder)
 
 
+def publish_missing(docs: DataFrame, held: DataFrame, folder: str) -> None:
+    """Publish each of ``docs`` (_id, text) whose id neither ``held`` (_id) nor the topic folder has yet.
+
+    Ids are compared exactly.  An export that stopped halfway is completed by
+    running it again, and a further run publishes nothing.
+    """
+    fs.mkdirs(docs.sparkSession, folder)
+    sent = decode_events(read_topic_folder(docs.sparkSession, folder)).select("_id")
+    known = held.select("_id").unionByName(sent).filter("_id IS NOT NULL").distinct()
+    publish_texts(docs.join(known, "_id", "left_anti").select("text"), folder=folder)
+
+
 def read_topic_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The messages of a topic folder: (msg_key, value)."""
     return spark.read.schema(FOLDER_SCHEMA).parquet(folder)

@@ -145,22 +145,25 @@ def pending_range(checkpoint: DataFrame, topic: str = SOURCE_TOPIC) -> DataFrame
 
 
 def committed_ranges(checkpoint: DataFrame, topic: str = SOURCE_TOPIC) -> DataFrame:
-    """Offset range of every committed batch and partition.
+    """Offset range of every committed batch and partition, as ``batch_ranges`` gives them."""
+    return batch_ranges(checkpoint, topic).filter("committed").drop("committed")
+
+
+def batch_ranges(checkpoint: DataFrame, topic: str = SOURCE_TOPIC) -> DataFrame:
+    """Offset range of every batch and partition, and whether it was committed.
 
     A batch covers [end offset of the partition's previous batch, its own end
     offset); the first one covers all offsets before its end.  Columns:
-    batch_id, topic_partition, start_offset, end_offset.
+    batch_id, topic_partition, start_offset, end_offset, committed.
     """
     cp = checkpoint.filter(F.col("topic") == F.lit(topic))
     prev = F.lag("end_offset").over(Window.partitionBy("topic_partition").orderBy("batch_id"))
-    ranges = cp.select(
-        "batch_id", "topic_partition", "committed", "end_offset", prev.alias("prev_end")
-    ).filter(F.col("committed"))
-    return ranges.select(
+    return cp.select(
         "batch_id",
         "topic_partition",
-        F.coalesce("prev_end", F.lit(0)).cast("long").alias("start_offset"),
+        F.coalesce(prev, F.lit(0)).cast("long").alias("start_offset"),
         F.col("end_offset").cast("long"),
+        "committed",
     )
 
 
