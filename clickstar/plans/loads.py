@@ -18,6 +18,7 @@ from clickstar.operators import dimensions, topic_health
 from clickstar.operators.enrich import grain_rows, with_families
 from clickstar.operators.events import decode_events, document_json, documents_as_events, encode_documents
 from clickstar.operators.facts import additive_upsert, count_views
+from clickstar.operators.joins import broadcast_if_small
 from clickstar.operators.quality import check_foreign_keys
 from clickstar.operators.quality import conform_to_schema as conform_to_schema_op
 from clickstar.operators.recovery import recovered_messages
@@ -295,6 +296,18 @@ def recover_quarantined_events(spark: SparkSession, tables_dir: str) -> DataFram
     return wh.recovered_facts().select(*FACT_OUT)
 
 
+def archive_old_facts(spark: SparkSession, tables_dir: str, keep_months: int = 3) -> DataFrame:
+    """Move the facts of all but the last ``keep_months`` months to the archive; both places read back."""
+    wh = _one_batch(spark, tables_dir, "archive_old_facts")
+    wh.archive_facts(keep_months)
+    places = {"warehouse": wh.read_facts(), "archive": wh.read_archive()}
+    kept, moved = [facts.withColumn("place", F.lit(place)) for place, facts in places.items()]
+    months = wh.read("dim_date").select("date_id", F.trunc("full_date", "month").alias("fact_month"))
+    return kept.unionByName(moved).join(broadcast_if_small(months), "date_id", "left").select(
+        "place", "fact_month", "id", *FACT_OUT
+    )
+
+
 def insert_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored browser and OS members after adding the families seen in valid events, twice.
 

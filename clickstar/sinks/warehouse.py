@@ -13,6 +13,8 @@ Layout under ``root`` (any Hadoop-compatible path)::
                                                 the snapshot before; _DAYS names all days' folders
       fact_view/delta/batch_id=<b>/             fact counts of batch b
       fact_view/reloaded/batch_id=<b>/          facts of batch b first refused, now loaded
+      fact_view/archive/run=<n>/facts/month=<m>/   facts of past months that run n moved or added to
+      fact_view/archive/run=<n>/hours/          the hours archived so far; _MONTHS names all months' folders
       recovered/batch_id=<b>/                   messages of batch b first quarantined, now loaded
       stream_offsets/batch_id=<b>/              end offsets read by batch b
       _last_batch/                              the newest batch fully written
@@ -33,6 +35,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +43,7 @@ from pyspark.sql import types as T
 
 from clickstar.functions.keys import grain_fact_id
 from clickstar.operators.facts import additive_upsert, legacy_id_column
+from clickstar.operators.joins import broadcast_if_small
 from clickstar.operators.recovery import message_digest
 from clickstar.schemas import GRAIN, WAREHOUSE_KEYS, WAREHOUSE_SCHEMAS
 from clickstar.sinks import fs
@@ -77,6 +81,14 @@ MEMBER_COLUMNS = {"dim_browser": ("browser_id", "browser_name"), "dim_os": ("os_
 FACT_KEYS = {"grain": list(GRAIN), "legacy": ["id"]}
 
 
+class Archive(NamedTuple):
+    """Which facts are archived: those of ``hours``, as batch ``covers`` left them."""
+
+    covers: int
+    months: dict[str, int]  # first day of each month, and the run whose folder holds it
+    hours: DataFrame  # date_id, month
+
+
 def _with_batch(schema: T.StructType) -> T.StructType:
     return T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
 
@@ -217,8 +229,16 @@ class Warehouse:
         """Facts of the newest snapshot that covers at most ``as_of``; with ``days``, only their folders are read."""
         _, places = self._snapshot(as_of) or (None, {})
         root, schema = self.path("fact_view/snapshot"), WAREHOUSE_SCHEMAS["fact_view"]
-        paths = [f"{root}/covers={c}/day={d}" for d, c in sorted(places.items()) if days is None or d in days]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+        wanted = [(c, f"{root}/covers={c}/day={d}") for d, c in sorted(places.items()) if days is None or d in days]
+
+        def rows(paths: list[str]) -> DataFrame:
+            return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+        archive = self._archive()
+        if archive is None:
+            return rows([path for _, path in wanted])
+        older = self._outside(archive, rows([path for c, path in wanted if c <= archive.covers]))
+        return older.unionByName(rows([path for c, path in wanted if c > archive.covers]))
 
     def _write_snapshot(self, facts: DataFrame, covers: int, places: dict[int, int]) -> None:
         """Store ``facts``, all those of their days, as a snapshot; other days stay where ``places`` has them."""
@@ -237,21 +257,94 @@ class Warehouse:
 
         Starts from the newest snapshot covering at most ``as_of`` and adds
         the deltas of the committed batches after it, and the facts reloaded
-        since, which no snapshot holds.
+        since, which no snapshot holds.  Archived facts are left out.
         """
         days = None if day is None else [int(day.strftime("%d%m%Y"))]
-        return self._stored_facts(as_of, self._reloaded(as_of).unionByName(self._recovered_facts(as_of)), days)
+        more, archive = self._late_facts(as_of), self._archive()
+        return self._stored_facts(as_of, more if archive is None else self._outside(archive, more), days)
+
+    def _late_facts(self, as_of: int | None = None) -> DataFrame:
+        """Facts loaded after their batch."""
+        return self._reloaded(as_of).unionByName(self._recovered_facts(as_of))
 
     def _stored_facts(self, as_of: int | None, more: DataFrame | None = None, days: Collection[int] | None = None) -> DataFrame:
         """Snapshot and deltas up to ``as_of``, with ``more`` fact rows of given batches; all days or some."""
         covers, _ = self._snapshot(as_of) or (SEED_BATCH, {})
-        added = self._deltas(covers, as_of)
+        added, archive = self._deltas(covers, as_of), self._archive()
+        if archive is not None:
+            added = self._outside(archive, added, F.col("batch_id") <= archive.covers)
         if more is not None:
             added = added.unionByName(more)
         if days is not None:
             added = added.filter(_day().isin(list(days)))
         return additive_upsert(self.read_snapshot(covers, days), added, key=FACT_KEYS[self.fact_key])
 
+    # ------------------------------------------------------------ archive
+
+    def _archive(self) -> Archive | None:
+        """What the newest complete archiving run left."""
+        root = self.path("fact_view/archive")
+        for run in sorted((int(n[4:]) for n in fs.list_names(self.spark, root) if n.startswith("run=")), reverse=True):
+            text = fs.read_text(self.spark, f"{root}/run={run}/_MONTHS") or ""
+            if text.endswith("."):  # written last, so all else is there
+                covers, *months = text[:-1].splitlines()
+                hours = self.spark.read.schema("date_id long, month date").parquet(f"{root}/run={run}/hours")
+                return Archive(int(covers), {m: int(r) for m, r in (line.split() for line in months)}, hours)
+        return None
+
+    def _outside(self, archive: Archive, facts: DataFrame, among: Column | None = None) -> DataFrame:
+        """``facts`` without those of archived hours, or without those of them for which ``among`` holds."""
+        hours = broadcast_if_small(archive.hours.select(F.col("date_id").alias("hour")))
+        archived = F.col("date_id") == F.col("hour")
+        return facts.join(hours, archived if among is None else archived & among, "left_anti")
+
+    def _archived_months(self, archive: Archive | None, months: Collection[str] | None = None) -> DataFrame:
+        root, schema = self.path("fact_view/archive"), WAREHOUSE_SCHEMAS["fact_view"]
+        places = archive.months if archive is not None else {}
+        paths = [f"{root}/run={r}/facts/month={m}" for m, r in sorted(places.items()) if months is None or m in months]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def read_archive(self) -> DataFrame:
+        """The archived facts.  Refused or quarantined ones of archived hours join them as soon as they are loaded."""
+        archive, facts = self._archive(), self._archived_months(self._archive())
+        if archive is None:
+            return facts
+        late = self._late_facts().join(broadcast_if_small(archive.hours.select("date_id")), "date_id", "left_semi")
+        return additive_upsert(facts, late, key=FACT_KEYS[self.fact_key])
+
+    def archive_facts(self, keep_months: int = 3) -> None:
+        """Move facts to the archive, except those of the last ``keep_months`` calendar months up to the newest with facts.
+
+        Facts whose hour the calendar lacks stay.  Views that came for archived
+        facts since the last run are added to them; only months that gain views
+        are written again.  One small file, written last, changes what both
+        places hold, so a fact is in exactly one of them at any time; a run that
+        was cut short has no effect and the next one does its work.
+        """
+        last, archive = self.last_batch(), self._archive()
+        calendar = self.read("dim_date").select("date_id", F.trunc("full_date", "month").alias("month"))
+        newest = self.read_facts(last).join(broadcast_if_small(calendar), "date_id").agg(F.max("month")).first()[0]
+        if newest is None:
+            return
+        past = calendar.filter(F.col("month") <= F.add_months(F.lit(newest), -keep_months))
+        if archive is not None:
+            past = past.unionByName(archive.hours).distinct()
+        root = self.path("fact_view/archive")
+        run = 1 + max([0, *(int(n[4:]) for n in fs.list_names(self.spark, root) if n.startswith("run="))])
+        hours = broadcast_if_small(past)
+        moved = self._stored_facts(last).join(hours, "date_id")
+        months = [m.isoformat() for (m,) in moved.select("month").distinct().collect()]  # a date a month
+        if not months and archive is not None and past.count() == archive.hours.count():
+            return
+        merged = additive_upsert(
+            self._archived_months(archive, months), moved.withColumn("batch_id", F.lit(last)), key=FACT_KEYS[self.fact_key]
+        )
+        by_month = merged.join(hours, "date_id").hint("rebalance", F.col("month"))
+        by_month.write.partitionBy("month").parquet(f"{root}/run={run}/facts")
+        past.coalesce(1).write.parquet(f"{root}/run={run}/hours")
+        places = (archive.months if archive is not None else {}) | dict.fromkeys(months, run)
+        fs.write_text(self.spark, f"{root}/run={run}/_MONTHS", f"{last}\n" + "".join(f"{m} {r}\n" for m, r in places.items()) + ".")
+
     def facts_added(self, after: int, as_of: int | None = None) -> DataFrame:
         """What the committed batches after batch ``after`` added to the fact table."""
         nothing = self.spark.createDataFrame([], WAREHOUSE_SCHEMAS["fact_view"])
