@@ -71,6 +71,27 @@ def test_every_message_has_one_outcome(spark, folder):
     assert row["rejected_conversion"] + row["rejected_keys"] + row["counted"] == 1
 
 
+def test_late_events_are_counted_per_broker_day(spark, tiny, folder, tmp_path):
+    product = spark.read.parquet(f"{tiny}/product_entries.parquet").filter("product_key rlike '^[1-9][0-9]*$'").first().product_key
+    day = dt.datetime(2020, 6, 4, tzinfo=dt.timezone.utc)
+
+    def event(hour: int, key: str = product) -> bytes:
+        stamp = int(day.timestamp()) + 3600 * hour
+        return (
+            f'{{"product_id":"{key}","store_id":"1","ip":"10.0.0.1","local_time":"2020-06-04 {hour:02}:00:00",'
+            f'"time_stamp":{stamp},"current_url":"https://www.shop.de/"}}'
+        ).encode()
+
+    # Two late views of one hour, one of another, one on time and a late one of a product that does not exist.
+    values = [event(1), event(1), event(2), event(12), event(1, "2147483001")]
+    rows = [("spark", 0, k, None, value, day + dt.timedelta(hours=12)) for k, value in enumerate(values)]
+    spark.createDataFrame(rows, TOPIC_SCHEMA).write.parquet(f"{tmp_path}/topic_messages.parquet")
+    for table in ("territory_csv", "product_entries", "agent_rules", "browser_members", "os_members"):
+        spark.read.parquet(f"{folder}/{table}.parquet").write.parquet(f"{tmp_path}/{table}.parquet")
+    got = loads.late_fact_corrections(spark, str(tmp_path)).collect()
+    assert [tuple(r) for r in got] == [(day.date(), 3, 2, 1, day.date())]
+
+
 def test_repeated_values(spark, folder):
     rows = [(r.first_partition, r.first_offset, r.copies) for r in jobs.repeated_message_report(spark, folder).collect()]
     assert rows == [(0, 7, 3)]
