@@ -81,6 +81,14 @@ def test_small_memory_and_blocks_change_nothing(monkeypatch):
     assert [small.links(texts[k : k + 7])[1] for k in range(0, len(texts), 7)] == [want[1][k : k + 7] for k in range(0, len(texts), 7)]
 
 
+def test_long_words_are_not_remembered_without_end(monkeypatch):
+    monkeypatch.setattr(token_alignment, "MAX_REMEMBERED", 1000)
+    aligner, pick = token_alignment.Aligner(*FILES), random.Random(5)
+    for _ in range(20):
+        figures = aligner.links(["".join(pick.choices("abcdefghij", k=900)), "the end"])[0]
+        assert len(aligner.linked) <= 1000 + figures[:, 3].sum()
+
+
 def test_pairs_and_empty_tables(spark):
     docs = spark.createDataFrame([(1, "the the"), (2, "the"), (None, "the"), (3, None)], "doc_id long, text string")
     _, pairs = token_links(docs, *FILES)
