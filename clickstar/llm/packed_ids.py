@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 import zlib
 from array import array
+from codecs import charmap_decode
 from collections.abc import Iterator
 from functools import cache
 
@@ -24,14 +25,20 @@ from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
 from clickstar.llm.text import arrow_map, document_bytes
-from clickstar.llm.vocabulary import Remembered, WordPieces
+from clickstar.llm.vocabulary import MARKS, Remembered, byte_letters
 
 BLOCK_IDS = 1 << 20
 SCHEMA = "part int, part_ids long, width int, n_ids long, doc_ids array<long>, offsets array<long>, bits binary"
 
 WHITE = "\t-\r \x85\xa0  -     　"
-# A word with the blank before it, or white space that belongs to no word.
-_PIECE = re.compile(f" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
+_LETTERS, _MARKS = "[A-Za-zÀ-ÖØ-öø-ÿ]", f"[{re.escape(MARKS)}]"
+# A plain word with the blank before it, the marks behind one, any other word, or white space that belongs to no word.
+_PIECE = re.compile(
+    f" ?{_LETTERS}+(?={_MARKS}*(?:[{WHITE}]|\\Z))|(?<={_LETTERS}){_MARKS}+(?=[{WHITE}]|\\Z)"
+    f"| ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+"
+)
+# What the tokenizer never cuts before it looks up tokens.
+_UNCUT = re.compile(f" ?{_LETTERS}+|{_MARKS}+").fullmatch
 
 
 def pack(ids: np.ndarray, width: int) -> bytes:
@@ -70,9 +77,13 @@ class IdEncoder:
         self.tokenizer.no_padding()
         self.specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.width = max(self.tokenizer.get_vocab_size() - 1, 1).bit_length()
-        self.known = Remembered(
-            WordPieces(self.tokenizer, self._whole, lambda tokens: array("I", [t.id for t in tokens]).tobytes())
-        )
+        self.tokens, self.letters = self.tokenizer.model.tokenize, byte_letters()
+        self.known = Remembered(self._piece)
+
+    def _piece(self, piece: str) -> bytes:
+        if not _UNCUT(piece):
+            return self._whole(piece)
+        return array("I", [t.id for t in self.tokens(charmap_decode(piece.encode(), "strict", self.letters)[0])]).tobytes()
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()

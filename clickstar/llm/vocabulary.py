@@ -68,7 +68,7 @@ class RememberedBatches:
 
 
 # Marks that byte-level tokenizers cut off behind a word; an apostrophe may begin a contraction.
-_MARKS = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum() and chr(c) != "'")
+MARKS = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum() and chr(c) != "'")
 _LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 
@@ -93,7 +93,7 @@ class WordPieces:
         self.parts = Remembered(lambda p: part(model.tokenize(charmap_decode(p.encode(), "strict", letters)[0])))
 
     def __call__(self, piece: str):
-        word = piece.rstrip(_MARKS)
+        word = piece.rstrip(MARKS)
         letters = word[1:] if word[:1] == " " else word
         if not letters.isalpha() or not (letters.isascii() or _LATIN.fullmatch(letters)):
             return self.whole(piece)

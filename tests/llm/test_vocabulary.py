@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from array import array
+
 from clickstar.llm import vocabulary
 from clickstar.llm.packed_ids import IdEncoder
 from clickstar.llm.sentencepiece_codec import Codec
@@ -25,6 +27,13 @@ def test_a_tiny_store_gives_the_same_ids(monkeypatch):
     assert [counter.chunk_map(t.encode()) for t in texts] == counts
 
 
+def test_a_word_is_stored_once_whatever_marks_follow_it():
+    encoder = IdEncoder(tokenizer("byte_bpe_50k.json"))
+    text = "the end, (the) end. that's the end?! end;x end,\n--end-- été, end"
+    assert encoder.encode(text) == array("I", encoder.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+    assert {piece for piece in encoder.known if piece.startswith(" end")} == {" end", " end;x"}
+
+
 def test_pieces_in_use_are_encoded_once(monkeypatch):
     monkeypatch.setattr(vocabulary, "MAX_PIECES", 10)
     asked = []
